@@ -50,16 +50,16 @@ def hashids_encode(n: Column) -> Column:
     powers = F.array(*[F.lit(p).cast("bigint") for p in _POWERS])
     n_powers = len(_POWERS)
     k = ((n % 100) % _BASE).cast("int")
-    table = F.element_at(_digit_tables(), k + 1)
+    table = F.try_element_at(_digit_tables(), k + 1)
     n_digits = F.greatest(F.lit(1), F.size(F.filter(powers, lambda p: p <= n)))
     positions = F.sequence(n_digits - 1, F.lit(0), F.lit(-1))
 
     def digit_char(i: Column) -> Column:
         # digit_i * 44^i = (n mod 44^(i+1)) - (n mod 44^i); exact in double
         # because 44^i = 4^i * 11^i and digit * 11^i < 2^53.
-        upper = F.when(i + 1 < n_powers, n % F.element_at(powers, F.least(i + 2, F.lit(n_powers)))).otherwise(n)
-        lower = n % F.element_at(powers, i + 1)
-        digit = ((upper - lower) / F.element_at(powers, i + 1)).cast("int")
+        upper = F.when(i + 1 < n_powers, n % F.try_element_at(powers, F.least(i + 2, F.lit(n_powers)))).otherwise(n)
+        lower = n % F.try_element_at(powers, i + 1)
+        digit = ((upper - lower) / F.try_element_at(powers, i + 1)).cast("int")
         return F.substr(table, digit + 1, F.lit(1))
 
     chars = F.transform(positions, digit_char)
@@ -71,7 +71,7 @@ def hashids_encode(n: Column) -> Column:
 def hashids_decode(code: Column) -> Column:
     """Inverse of :func:`hashids_encode`; null when the text is not a valid code."""
     lottery_pos = F.instr(F.lit(HASHIDS_ALPHABET), F.substring(code, 1, 1))
-    table = F.element_at(_digit_tables(), F.when(lottery_pos > 0, lottery_pos))
+    table = F.try_element_at(_digit_tables(), F.when(lottery_pos > 0, lottery_pos))
     body = F.substring(code, 2, 1 << 30)
     chars = F.split(body, "")
     valid = (lottery_pos > 0) & (F.length(body) > 0) & F.forall(chars, lambda ch: F.instr(table, ch) > 0)

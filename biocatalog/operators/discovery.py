@@ -83,24 +83,34 @@ class DiscoveredTables:
     demographics: DataFrame
 
 
-def discover(responses: DataFrame, cases: DataFrame) -> DiscoveredTables:
+def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTables:
     """Build the discovery tables of the listed ``cases`` from saved lookups.
 
     Aliquots come from both sample layouts; read groups from lookups of those
     aliquots (same case); submitted files from their read groups by route;
     harmonized files from submitted ids; methylation from DNA aliquots. A case
     without read groups contributes no files at all, methylation included.
+
+    ``save(df, name) -> DataFrame``, when given, persists each table as soon
+    as it is built and returns the persisted copy, which the next hop reads:
+    every hop then runs once, and a lost executor costs only its own hop.
     """
+    keep = save or (lambda df, name: df)
     listed = cases.select("case")
-    aliquots = R.decode_aliquots(responses).join(listed, "case", "left_semi")
-    read_groups = R.decode_read_groups(responses).join(
-        aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
+    aliquots = keep(R.decode_aliquots(responses).join(listed, "case", "left_semi"), "aliquots")
+    read_groups = keep(
+        R.decode_read_groups(responses).join(
+            aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
+        ),
+        "read_groups",
     )
-    submitted = decode_submitted_reads(responses, read_groups)
-    harmonized = decode_harmonized_reads(responses, submitted)
+    submitted = keep(decode_submitted_reads(responses, read_groups), "submitted_reads")
+    harmonized = keep(decode_harmonized_reads(responses, submitted), "harmonized_reads")
     with_read_groups = read_groups.select("case").distinct()
-    methylation = decode_methylation(responses, aliquots).join(with_read_groups, "case", "left_semi")
-    demographics = decode_demographics(responses, cases)
+    methylation = keep(
+        decode_methylation(responses, aliquots).join(with_read_groups, "case", "left_semi"), "methylation_array"
+    )
+    demographics = keep(decode_demographics(responses, cases), "demographics")
     return DiscoveredTables(aliquots, read_groups, submitted, harmonized, methylation, demographics)
 
 

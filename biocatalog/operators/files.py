@@ -150,11 +150,11 @@ def derive_result_type(files: DataFrame) -> DataFrame:
 
 
 def strategy_v3(strategy: Column) -> Column:
-    return F.coalesce(F.element_at(literal_map(vocab.STRATEGY_V3.items()), strategy), strategy)
+    return F.coalesce(F.try_element_at(literal_map(vocab.STRATEGY_V3.items()), strategy), strategy)
 
 
 def strategy_name_part(strategy: Column) -> Column:
-    return F.coalesce(F.element_at(literal_map(vocab.STRATEGY_NAME_PART.items()), strategy), strategy)
+    return F.coalesce(F.try_element_at(literal_map(vocab.STRATEGY_NAME_PART.items()), strategy), strategy)
 
 
 def normalize_strategy(files: DataFrame) -> DataFrame:

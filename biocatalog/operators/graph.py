@@ -17,21 +17,39 @@ MAX_DEPTH = 7
 
 
 def nodes_with_path_to(
-    nodes: DataFrame, edges: DataFrame, anchors: DataFrame, target_type: str, max_depth: int = MAX_DEPTH
+    nodes: DataFrame,
+    edges: DataFrame,
+    anchors: DataFrame,
+    target_type: str,
+    max_depth: int = MAX_DEPTH,
+    save=None,
 ) -> DataFrame:
     """``(anchor, id, type, submitter_id)``: distinct nodes of ``target_type``
     that descend from each anchor. An anchor (column `anchor`) matches a node
-    by id or by submitter id."""
+    by id or by submitter id.
+
+    ``save(df, name) -> DataFrame``, when given, persists each hop's frontier
+    and the hits so far; later hops then read them instead of re-deriving the
+    whole walk, and the walk stops early once a frontier is empty.
+    """
+    keep = save or (lambda df, name: df)
     node_keys = nodes.select("id", "submitter_id").distinct()
-    start_by_id = anchors.join(node_keys.select(F.col("id").alias("anchor")), "anchor").select("anchor", F.col("anchor").alias("node"))
+    start_by_id = anchors.join(node_keys.select(F.col("id").alias("anchor")).distinct(), "anchor").select(
+        "anchor", F.col("anchor").alias("node")
+    )
     start_by_name = anchors.join(
         node_keys.filter(F.col("submitter_id").isNotNull()).select(F.col("submitter_id").alias("anchor"), "id"), "anchor"
     ).select("anchor", F.col("id").alias("node"))
-    frontier = start_by_id.unionByName(start_by_name).distinct()
+    frontier = keep(start_by_id.unionByName(start_by_name).distinct(), "hop0")
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("child")).distinct()
-    reached = None
-    for _ in range(max_depth):
-        frontier = frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct()
-        reached = frontier if reached is None else reached.unionByName(frontier)
     targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()
+    hits = []
+    for depth in range(1, max_depth + 1):
+        frontier = keep(frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct(), f"hop{depth}")
+        hits.append(frontier.join(targets.select("node"), "node", "left_semi"))
+        if save is not None and frontier.limit(1).count() == 0:
+            break
+    reached = hits[0]
+    for h in hits[1:]:
+        reached = reached.unionByName(h)
     return reached.distinct().join(targets, "node").select("anchor", F.col("node").alias("id"), "type", "submitter_id")

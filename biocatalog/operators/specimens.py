@@ -48,8 +48,8 @@ def sample_code_columns(sample_type: Column, version: str) -> tuple[Column, Colu
     """(short name, code) of a sample type in the v3 or v2 vocabulary; null
     for unknown text (exact, case-sensitive match)."""
     table = vocab.SAMPLE_TYPES_V3 if version == "v3" else vocab.SAMPLE_TYPES_V2
-    short = F.element_at(literal_map((t, s) for t, s, _ in table), sample_type)
-    code = F.element_at(literal_map((t, c) for t, _, c in table), sample_type)
+    short = F.try_element_at(literal_map((t, s) for t, s, _ in table), sample_type)
+    code = F.try_element_at(literal_map((t, c) for t, _, c in table), sample_type)
     return short, code
 
 
@@ -71,7 +71,7 @@ def is_blank(text: Column) -> Column:
 def annotation_code_v2(annotation: Column) -> Column:
     """Legacy code of an annotation: exact match of the text without leading
     and trailing spaces against the built-in dictionary; `UNK` otherwise."""
-    code = F.element_at(literal_map(vocab.ANNOTATION_CODES_V2), F.trim(annotation))
+    code = F.try_element_at(literal_map(vocab.ANNOTATION_CODES_V2), F.trim(annotation))
     return F.coalesce(code, F.lit(vocab.UNKNOWN_ANNOTATION_CODE))
 
 

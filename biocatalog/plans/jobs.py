@@ -152,28 +152,24 @@ def discover_files_from_responses(spark: SparkSession, root: str, out: str | Non
     listed cases under ``out`` (a fresh folder under the shared checkpoint
     folder by default) and returns all discovered files, read back."""
     out = out or fresh_output_path(spark, "discovery")
-    cases = _cases(spark, root)
-    tables = D.discover(_responses(spark, root), cases)
-    for name in ("aliquots", "read_groups", "submitted_reads", "harmonized_reads", "methylation_array", "demographics"):
-        getattr(tables, name).write.mode("overwrite").parquet(f"{out}/{name}")
-    written = D.DiscoveredTables(
-        *[
-            spark.read.parquet(f"{out}/{n}")
-            for n in ("aliquots", "read_groups", "submitted_reads", "harmonized_reads", "methylation_array", "demographics")
-        ]
-    )
-    empty = Q.check_case_coverage(
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    cases = save(_cases(spark, root), "cases")
+    tables = D.discover(_responses(spark, root), cases, save)
+    coverage = Q.check_case_coverage(
         cases,
-        written.aliquots,
-        written.read_groups,
-        written.submitted_reads,
-        written.harmonized_reads,
-        FL.union_file_sources(written.submitted_reads, written.harmonized_reads, written.methylation_array),
-        written.demographics,
+        tables.aliquots,
+        tables.read_groups,
+        tables.submitted_reads,
+        tables.harmonized_reads,
+        FL.union_file_sources(tables.submitted_reads, tables.harmonized_reads, tables.methylation_array),
+        tables.demographics,
     ).filter(F.col("check").isin("no_aliquots", "no_read_groups"))
-    empty.write.mode("overwrite").parquet(f"{out}/coverage_report")
-    D.discovered_files(written).write.mode("overwrite").parquet(f"{out}/files")
-    return spark.read.parquet(f"{out}/files")
+    save(coverage, "coverage_report")
+    return save(D.discovered_files(tables), "files")
 
 
 # --- specimens ---
@@ -511,7 +507,7 @@ def case_availability_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per case, how many tumor (T), normal (N) and tissue-normal (A) files
     each data type has, from the v2 view of the catalog."""
     catalog = catalog_v2(spark, root)
-    code = F.element_at(
+    code = F.try_element_at(
         F.create_map(*[F.lit(x) for pair in [("tumor", "T"), ("blood_normal", "N"), ("tissue_normal", "A")] for x in pair]),
         F.col("short_sample_type"),
     )
@@ -549,12 +545,20 @@ def distinct_log_messages(spark: SparkSession, root: str) -> DataFrame:
 # --- graph and streaming ---
 
 
-def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "aligned_reads") -> DataFrame:
+def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "aligned_reads", out: str | None = None) -> DataFrame:
     """For every case in the saved lookups, the distinct nodes of
-    ``target_type`` (by default harmonized files) reachable below it."""
+    ``target_type`` (by default harmonized files) reachable below it. The
+    graph tables and each hop of the walk are written once under ``out``."""
+    out = out or fresh_output_path(spark, "graph")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     nodes, edges = SG.graph_from_responses(_responses(spark, root))
+    nodes, edges = save(nodes, "nodes"), save(edges, "edges")
     anchors = nodes.filter(F.col("type") == "case").select(F.col("id").alias("anchor")).distinct()
-    return G.nodes_with_path_to(nodes, edges, anchors, target_type)
+    return G.nodes_with_path_to(nodes, edges, anchors, target_type, save=save)
 
 
 def stream_lookup_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
@@ -102,7 +102,7 @@ RUN_LOGS = StructType(
 )
 API_RESPONSES = StructType(
     _strings("case", "entity", "anchor_type", "anchor")
-    + [StructField("attempt", IntegerType()), StructField("fetched_at", TimestampType())]
+    + [StructField("attempt", IntegerType()), StructField("fetched_at", TimestampNTZType())]
     + _strings("body")
 )
 SUFFIX_RULES = StructType([StructField("rule_order", LongType()), StructField("line", StringType())])

@@ -20,10 +20,10 @@ def kept_case_lines(case_list: DataFrame) -> DataFrame:
     starting with `#` are skipped; a line splits on tab into case and disease,
     extra fields are ignored and a missing or empty disease is `unknown`."""
     fields = F.split(F.col("line"), "\t")
-    disease = F.element_at(fields, 2)
+    disease = F.try_element_at(fields, F.lit(2))
     return case_list.filter((F.col("line") != "") & ~F.col("line").startswith("#")).select(
         "line_no",
-        F.element_at(fields, 1).alias("case"),
+        F.try_element_at(fields, F.lit(1)).alias("case"),
         F.when(F.coalesce(disease, F.lit("")) == "", F.lit(UNKNOWN_DISEASE)).otherwise(disease).alias("disease"),
     )
 
@@ -67,11 +67,11 @@ def scan_suffix_rules(suffix_rules: DataFrame) -> DataFrame:
     return (
         suffix_rules.withColumn("_tokens", tokens)
         .filter(~F.col("line").startswith("#"))
-        .filter((F.size("_tokens") >= 2) & (F.element_at("_tokens", 1) != ""))
+        .filter((F.size("_tokens") >= 2) & (F.try_element_at("_tokens", F.lit(1)) != ""))
         .select(
             "rule_order",
-            F.element_at("_tokens", 1).alias("key"),
+            F.try_element_at("_tokens", F.lit(1)).alias("key"),
             F.when(n >= 3, middle).alias("experimental_strategy"),
-            F.element_at("_tokens", -1).alias("suffix"),
+            F.try_element_at("_tokens", F.lit(-1)).alias("suffix"),
         )
     )

@@ -46,7 +46,7 @@ def status_of(parsed: Column, body: Column) -> Column:
     has_errors = errors.isNotNull() | (
         body.contains('"errors"') & F.coalesce(F.array_contains(F.json_object_keys(body), "errors"), F.lit(False))
     )
-    fatal = (F.size(errors) == 1) & (F.element_at(errors, 1) == FATAL_ERROR)
+    fatal = (F.size(errors) == 1) & (F.try_element_at(errors, F.lit(1)) == FATAL_ERROR)
     return (
         F.when(~valid, F.lit("retry"))
         .when(~has_errors, F.lit("ok"))
@@ -66,7 +66,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     rows = responses.select(*RESPONSE_KEY, "body", F.md5("body").alias("_digest"))
     rows = rows.withColumn("_parsed", parsed)
     status = status_of(F.col("_parsed"), F.col("body"))
-    n_elements = F.size(F.element_at(F.col("_parsed.data"), F.col("entity")))
+    n_elements = F.size(F.try_element_at(F.col("_parsed.data"), F.col("entity")))
     return (
         rows.select(
             *RESPONSE_KEY,

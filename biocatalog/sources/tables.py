@@ -20,8 +20,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """The table ``name`` of the folder ``root``, read with its declared
+    schema when it has one (no footer has to be read to plan the query)."""
+    schema = schemas.TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
