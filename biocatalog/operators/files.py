@@ -111,10 +111,20 @@ def classify_rna_bams(reads: DataFrame, version: str) -> DataFrame:
     return rows.distinct().withColumn("label", rna_bam_label(F.col("file_name"), version))
 
 
-def data_variety(source: Column, channel: Column, file_name: Column, data_format: Column, alignment: Column, strategy: Column) -> Column:
+def data_variety(
+    source: Column,
+    channel: Column,
+    file_name: Column,
+    data_format: Column,
+    alignment: Column,
+    strategy: Column,
+    token_columns: list[Column] | None = None,
+) -> Column:
     """v3 data variety: methylation channel; sequencer tokens joined by `_`;
-    RNA-Seq BAM label; else ''. Never null."""
-    tokens = F.concat_ws("_", *[name_token(file_name, t) for t in TOKEN_PATTERNS])
+    RNA-Seq BAM label; else ''. Never null. ``token_columns`` reuses tokens
+    already extracted (sample, lane, read, index) instead of matching again."""
+    parts = token_columns if token_columns is not None else [name_token(file_name, t) for t in TOKEN_PATTERNS]
+    tokens = F.concat_ws("_", *parts)
     return (
         F.when(source == "methylation", F.coalesce(channel, F.lit("")))
         .when(has_name_tokens(data_format, alignment), tokens)

@@ -28,10 +28,12 @@ ALIQUOT_KEY = ["case", "aliquot_submitter_id"]
 CLEANED_ALIQUOT_COLUMNS = ["sample_type", "preservation_method", "analyte_type", "aliquot_annotation"]
 
 
-def clean_aliquots(aliquot_rows: DataFrame) -> DataFrame:
-    """Distinct aliquot rows with `None`, `null` and empty text read as null in
-    the sample type, preservation, analyte type and annotation columns."""
-    return clean_nulls(aliquot_rows.select(*ALIQUOT_COLUMNS), CLEANED_ALIQUOT_COLUMNS).distinct()
+def clean_aliquots(aliquot_rows: DataFrame, distinct: bool = True) -> DataFrame:
+    """Aliquot rows with `None`, `null` and empty text read as null in the
+    sample type, preservation, analyte type and annotation columns; distinct
+    unless the caller de-duplicates a narrower projection itself."""
+    cleaned = clean_nulls(aliquot_rows.select(*ALIQUOT_COLUMNS), CLEANED_ALIQUOT_COLUMNS)
+    return cleaned.distinct() if distinct else cleaned
 
 
 def aliquots_of_cases(aliquots: DataFrame, cases: DataFrame) -> DataFrame:

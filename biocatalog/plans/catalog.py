@@ -126,15 +126,52 @@ def v3_aliquot_facts(aliquots: DataFrame) -> DataFrame:
     )
 
 
-def catalog_v3_rows(files: DataFrame, aliquots: DataFrame) -> DataFrame:
-    """Files joined to aliquot facts with every v3 derivation, one row per
-    (file row, distinct aliquot facts); includes rows with unknown codes."""
-    joined = files.join(v3_aliquot_facts(aliquots), ALIQUOT_KEY, "inner")
+def with_v3_derivations(rows: DataFrame) -> DataFrame:
+    """Add the filename tokens (sample, lane, read, index) and data variety;
+    each token is extracted once and the variety is built from them."""
     tokens = FL.filename_token_columns(F.col("file_name"), F.col("data_format"), F.col("alignment"))
+    with_tokens = rows.select("*", *tokens)
     variety = FL.data_variety(
-        F.col("source"), F.col("channel"), F.col("file_name"), F.col("data_format"), F.col("alignment"), F.col("experimental_strategy")
+        F.col("source"),
+        F.col("channel"),
+        F.col("file_name"),
+        F.col("data_format"),
+        F.col("alignment"),
+        F.col("experimental_strategy"),
+        token_columns=[F.col(t) for t in FL.TOKEN_PATTERNS],
     )
-    return joined.select("*", *tokens, variety.alias("data_variety"))
+    return with_tokens.withColumn("data_variety", variety)
+
+
+def catalog_v3_rows(files: DataFrame, aliquots: DataFrame) -> DataFrame:
+    """Files joined to aliquot facts with every v3 derivation, one row per
+    (file row, distinct aliquot facts); includes rows with unknown codes."""
+    return with_v3_derivations(files.join(v3_aliquot_facts(aliquots), ALIQUOT_KEY, "inner"))
+
+
+# Columns a v3 catalog row is computed from.
+_V3_INPUTS = [
+    "case",
+    "disease",
+    "source",
+    "channel",
+    "aliquot_submitter_id",
+    "file_name",
+    "file_size",
+    "data_format",
+    "alignment",
+    "experimental_strategy",
+    "uuid",
+    "md5sum",
+    "state",
+    "sample_type",
+    "preservation_method",
+    "aliquot_annotation",
+    "ann_class",
+    "aliquot_tag",
+    "short_name",
+    "code",
+]
 
 
 def catalog_v3(
@@ -152,16 +189,17 @@ def catalog_v3(
     type among catalogued aliquots raises :class:`DataQualityError`; otherwise
     those files are left out (and reported by ``check_vocabulary``).
     """
-    live = catalogued_cases(cases, aliquots, read_groups)
-    live_aliquots = aliquots.join(live.select("case"), "case", "left_semi")
+    # Listed cases with read groups; joining the (small) aliquot facts to them
+    # both restricts the aliquots to catalogued cases and brings the disease.
+    live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
+    facts = v3_aliquot_facts(aliquots).join(live, "case")
     if strict:
-        _, code = sample_code_columns(F.col("sample_type"), "v3")
-        bad = live_aliquots.filter(code.isNull()).select(
+        bad = facts.filter(F.col("code").isNull()).select(
             F.lit("unknown_sample_type_v3").alias("check"), F.lit("error").alias("severity"), "case", "sample_type"
         )
         Q.raise_on_errors(bad, "catalog v3")
-    rows = catalog_v3_rows(files, live_aliquots).filter(F.col("code").isNotNull())
-    rows = rows.join(live, "case")
+    inputs = files.join(facts.filter(F.col("code").isNotNull()), ALIQUOT_KEY, "inner").select(*_V3_INPUTS)
+    rows = with_v3_derivations(inputs)
     name = dataset_name_v3(
         F.col("case"),
         F.col("ann_class"),

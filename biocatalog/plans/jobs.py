@@ -449,9 +449,14 @@ def check_files(spark: SparkSession, root: str) -> DataFrame:
 # --- catalogs and reports ---
 
 
+def _catalog_aliquots(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned aliquot rows; the catalogs de-duplicate their own projection."""
+    return SP.clean_aliquots(_raw_aliquots(spark, root), distinct=False)
+
+
 def catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAULT_PROJECT, strict: bool = False) -> DataFrame:
     return C.catalog_v3(
-        _cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), _files(spark, root), project, strict
+        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), _files(spark, root), project, strict
     )
 
 
@@ -463,7 +468,7 @@ def submitted_catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAUL
         spark.createDataFrame([], read_optional_table(spark, root, "methylation_files").schema),
     )
     return C.catalog_v3(
-        _cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, project, strict=False
+        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), files, project, strict=False
     )
 
 
