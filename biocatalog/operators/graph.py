@@ -28,9 +28,10 @@ def nodes_with_path_to(
     that descend from each anchor. An anchor (column `anchor`) matches a node
     by id or by submitter id.
 
-    ``save(df, name) -> DataFrame``, when given, persists each hop's frontier
-    and the hits so far; later hops then read them instead of re-deriving the
-    whole walk, and the walk stops early once a frontier is empty.
+    Each hop joins the previous hop's nodes to their children. With ``save(df,
+    name) -> DataFrame`` every hop is persisted and read back, so the next hop
+    starts from a short plan; without it the walk is one query whose plan grows with the square of the
+    depth (fine for a few levels only).
     """
     keep = save or (lambda df, name: df)
     node_keys = nodes.select("id", "submitter_id").distinct()
@@ -43,13 +44,11 @@ def nodes_with_path_to(
     frontier = keep(start_by_id.unionByName(start_by_name).distinct(), "hop0")
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("child")).distinct()
     targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()
-    hits = []
+    hops = []
     for depth in range(1, max_depth + 1):
         frontier = keep(frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct(), f"hop{depth}")
-        hits.append(frontier.join(targets.select("node"), "node", "left_semi"))
-        if save is not None and frontier.limit(1).count() == 0:
-            break
-    reached = hits[0]
-    for h in hits[1:]:
-        reached = reached.unionByName(h)
+        hops.append(frontier)
+    reached = hops[0]
+    for hop in hops[1:]:
+        reached = reached.unionByName(hop)
     return reached.distinct().join(targets, "node").select("anchor", F.col("node").alias("id"), "type", "submitter_id")

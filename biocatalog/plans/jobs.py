@@ -157,7 +157,7 @@ def discover_files_from_responses(spark: SparkSession, root: str, out: str | Non
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    cases = save(_cases(spark, root), "cases")
+    cases = _cases(spark, root)
     tables = D.discover(_responses(spark, root), cases, save)
     coverage = Q.check_case_coverage(
         cases,
@@ -553,15 +553,14 @@ def distinct_log_messages(spark: SparkSession, root: str) -> DataFrame:
 def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "aligned_reads", out: str | None = None) -> DataFrame:
     """For every case in the saved lookups, the distinct nodes of
     ``target_type`` (by default harmonized files) reachable below it. The
-    graph tables and each hop of the walk are written once under ``out``."""
+    graph rows and each hop of the walk are written once under ``out``."""
     out = out or fresh_output_path(spark, "graph")
 
     def save(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    nodes, edges = SG.graph_from_responses(_responses(spark, root))
-    nodes, edges = save(nodes, "nodes"), save(edges, "edges")
+    nodes, edges = SG.nodes_and_edges(save(SG.graph_rows(_responses(spark, root)), "graph_rows"))
     anchors = nodes.filter(F.col("type") == "case").select(F.col("id").alias("anchor")).distinct()
     return G.nodes_with_path_to(nodes, edges, anchors, target_type, save=save)
 

@@ -1,80 +1,162 @@
-"""The metadata graph as two tables, ``nodes(id, type, submitter_id)`` and
-``edges(parent_id, child_id)``, built from saved lookups.
-
-Entity ids come from the service where it gives them; a read group is known
-by its submitter id, and portions and demographic records, which carry no id
-in a lookup, get one derived from their parent and position. Lookups that
-were anchored on a name (an aliquot name, a read-group name) are attached to
-the node of that name within the same case.
+"""The metadata graph as two tables, ``nodes(id, type, submitter_id, case)``
+and ``edges(parent_id, child_id)``, built from saved lookups.
+
+Each entity's bodies are parsed once and exploded once into "graph rows"
+``(case, parent_id, parent_name, child_id, type, submitter_id)``: a sample
+body yields its whole subtree (sample, portions, analytes, aliquots) in one
+array built with higher-order functions. Entity ids come from the service
+where it gives them; a read group is known by its submitter id, and portions
+and demographic records, which carry no id, get one derived from their parent
+(and position). Lookups anchored on an aliquot *name* (read groups, arrays)
+record ``parent_name``; it is resolved to the aliquot's id within the same
+case when edges are derived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.sources import responses as R
 
+_ROW = "struct<parent_id:string,child_id:string,type:string,submitter_id:string>"
 
-def _node(id_: F.Column, type_: str, submitter: F.Column, case: F.Column) -> list[F.Column]:
-    return [id_.alias("id"), F.lit(type_).alias("type"), submitter.alias("submitter_id"), case.alias("case")]
 
+def _row(parent: Column, child: Column, type_: str, submitter: Column) -> Column:
+    return F.struct(
+        parent.alias("parent_id"), child.alias("child_id"), F.lit(type_).alias("type"), submitter.cast("string").alias("submitter_id")
+    )
+
+
+def _rows_or_empty(array: Column) -> Column:
+    return F.coalesce(array, F.array().cast(f"array<{_ROW}>"))
+
+
+def _sample_subtree(case: Column, e: Column) -> Column:
+    """All rows below one sample element, the sample itself included."""
+    sample_id = e["id"]
+
+    def portion_id(i: Column) -> Column:
+        return F.concat(sample_id, F.lit("/portion/"), i.cast("string"))
+
+    direct = _rows_or_empty(F.transform(e["aliquots"], lambda a: _row(sample_id, a["id"], "aliquot", a["submitter_id"])))
+    portions = _rows_or_empty(
+        F.transform(e["portions"], lambda p, i: _row(sample_id, portion_id(i), "portion", F.lit(None)))
+    )
+    analytes = _rows_or_empty(
+        F.flatten(
+            F.transform(
+                e["portions"],
+                lambda p, i: _rows_or_empty(
+                    F.transform(p["analytes"], lambda an: _row(portion_id(i), an["id"], "analyte", an["submitter_id"]))
+                ),
+            )
+        )
+    )
+    nested = _rows_or_empty(
+        F.flatten(
+            F.transform(
+                e["portions"],
+                lambda p, i: _rows_or_empty(
+                    F.flatten(
+                        F.transform(
+                            p["analytes"],
+                            lambda an: _rows_or_empty(
+                                F.transform(an["aliquots"], lambda a: _row(an["id"], a["id"], "aliquot", a["submitter_id"]))
+                            ),
+                        )
+                    )
+                ),
+            )
+        )
+    )
+    return F.concat(F.array(_row(case, sample_id, "sample", e["submitter_id"])), direct, portions, analytes, nested)
+
+
+def graph_rows(responses: DataFrame) -> DataFrame:
+    """One row per (parent, child) link of every ok lookup, plus case nodes."""
+    cols = ["case", "parent_id", "parent_name", "child_id", "type", "submitter_id"]
 
-def graph_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges) of every ok lookup. Nodes carry their case, used only to
-    resolve name-anchored lookups."""
     samples = R.ok_elements(responses, "sample", "case")
-    case_nodes = samples.select(*_node(F.col("anchor"), "case", F.col("anchor"), F.col("anchor")))
-    sample_nodes = samples.select(*_node(F.col("e.id"), "sample", F.col("e.submitter_id"), F.col("anchor")))
-    sample_edges = samples.select(F.col("anchor").alias("parent_id"), F.col("e.id").alias("child_id"))
-
-    direct = samples.select("anchor", F.col("e.id").alias("sample_id"), F.explode("e.aliquots").alias("a"))
-    direct_nodes = direct.select(*_node(F.col("a.id"), "aliquot", F.col("a.submitter_id"), F.col("anchor")))
-    direct_edges = direct.select(F.col("sample_id").alias("parent_id"), F.col("a.id").alias("child_id"))
-
-    portions = samples.select("anchor", F.col("e.id").alias("sample_id"), F.posexplode("e.portions").alias("pos", "p"))
-    portion_id = F.concat(F.col("sample_id"), F.lit("/portion/"), F.col("pos").cast("string"))
-    portion_nodes = portions.select(*_node(portion_id, "portion", F.lit(None).cast("string"), F.col("anchor")))
-    portion_edges = portions.select(F.col("sample_id").alias("parent_id"), portion_id.alias("child_id"))
-    analytes = portions.select("anchor", portion_id.alias("portion_id"), F.explode("p.analytes").alias("an"))
-    analyte_nodes = analytes.select(*_node(F.col("an.id"), "analyte", F.col("an.submitter_id"), F.col("anchor")))
-    analyte_edges = analytes.select(F.col("portion_id").alias("parent_id"), F.col("an.id").alias("child_id"))
-    nested = analytes.select("anchor", F.col("an.id").alias("analyte_id"), F.explode("an.aliquots").alias("a"))
-    nested_nodes = nested.select(*_node(F.col("a.id"), "aliquot", F.col("a.submitter_id"), F.col("anchor")))
-    nested_edges = nested.select(F.col("analyte_id").alias("parent_id"), F.col("a.id").alias("child_id"))
-
-    aliquot_nodes = direct_nodes.unionByName(nested_nodes).distinct()
-    aliquot_by_name = aliquot_nodes.select(F.col("id").alias("parent_id"), "case", F.col("submitter_id").alias("anchor"))
-
-    read_groups = R.decode_read_groups(responses)
-    rg_nodes = read_groups.select(*_node(F.col("read_group_submitter_id"), "read_group", F.col("read_group_submitter_id"), F.col("case")))
-    rg_edges = read_groups.select("case", F.col("aliquot_submitter_id").alias("anchor"), F.col("read_group_submitter_id").alias("child_id")).join(
-        aliquot_by_name, ["case", "anchor"]
-    ).select("parent_id", "child_id")
-
-    file_nodes, file_edges = [], []
+    sample_rows = samples.select(F.col("anchor").alias("case"), F.explode(_sample_subtree(F.col("anchor"), F.col("e"))).alias("r"))
+    sample_rows = sample_rows.select("case", "r.parent_id", F.lit(None).cast("string").alias("parent_name"), "r.child_id", "r.type", "r.submitter_id")
+    case_rows = (
+        responses.filter((F.col("anchor_type") == "case") & F.col("entity").isin("sample", "demographic"))
+        .select(
+            F.col("anchor").alias("case"),
+            F.lit(None).cast("string").alias("parent_id"),
+            F.lit(None).cast("string").alias("parent_name"),
+            F.col("anchor").alias("child_id"),
+            F.lit("case").alias("type"),
+            F.col("anchor").alias("submitter_id"),
+        )
+        .join(samples.select(F.col("anchor").alias("case")).distinct(), "case", "left_semi")
+    )
+
+    read_groups = R.decode_read_groups(responses).select(
+        "case",
+        F.lit(None).cast("string").alias("parent_id"),
+        F.col("aliquot_submitter_id").alias("parent_name"),
+        F.col("read_group_submitter_id").alias("child_id"),
+        F.lit("read_group").alias("type"),
+        F.col("read_group_submitter_id").alias("submitter_id"),
+    )
+    parts = [sample_rows, case_rows.select(*cols), read_groups]
     for entity in ("submitted_aligned_reads", "submitted_unaligned_reads", "aligned_reads"):
         files = R.ok_elements(responses, entity)
-        file_nodes.append(files.select(*_node(F.col("e.id"), entity, F.col("e.file_name"), F.col("case"))))
-        file_edges.append(files.select(F.col("anchor").alias("parent_id"), F.col("e.id").alias("child_id")))
-
+        parts.append(
+            files.select(
+                "case",
+                F.col("anchor").alias("parent_id"),
+                F.lit(None).cast("string").alias("parent_name"),
+                F.col("e.id").alias("child_id"),
+                F.lit(entity).alias("type"),
+                F.col("e.file_name").alias("submitter_id"),
+            )
+        )
     arrays = R.ok_elements(responses, "raw_methylation_array", "aliquot")
-    file_nodes.append(arrays.select(*_node(F.col("e.id"), "raw_methylation_array", F.col("e.submitter_id"), F.col("case"))))
-    file_edges.append(
-        arrays.select("case", "anchor", F.col("e.id").alias("child_id")).join(aliquot_by_name, ["case", "anchor"]).select("parent_id", "child_id")
+    parts.append(
+        arrays.select(
+            "case",
+            F.lit(None).cast("string").alias("parent_id"),
+            F.col("anchor").alias("parent_name"),
+            F.col("e.id").alias("child_id"),
+            F.lit("raw_methylation_array").alias("type"),
+            F.col("e.submitter_id").alias("submitter_id"),
+        )
     )
-
     demographics = R.ok_elements(responses, "demographic", "case")
-    demo_id = F.concat(F.col("anchor"), F.lit("/demographic/"), F.md5(F.to_json("e")))
-    demo_nodes = demographics.select(*_node(demo_id, "demographic", F.lit(None).cast("string"), F.col("anchor")))
-    demo_edges = demographics.select(F.col("anchor").alias("parent_id"), demo_id.alias("child_id"))
-
-    node_parts = [case_nodes, sample_nodes, portion_nodes, analyte_nodes, aliquot_nodes, rg_nodes, *file_nodes, demo_nodes]
-    edge_parts = [sample_edges, direct_edges, portion_edges, analyte_edges, nested_edges, rg_edges, *file_edges, demo_edges]
-    nodes = node_parts[0]
-    for part in node_parts[1:]:
-        nodes = nodes.unionByName(part)
-    edges = edge_parts[0]
-    for part in edge_parts[1:]:
-        edges = edges.unionByName(part)
-    return nodes.distinct(), edges.distinct()
+    parts.append(
+        demographics.select(
+            F.col("anchor").alias("case"),
+            F.col("anchor").alias("parent_id"),
+            F.lit(None).cast("string").alias("parent_name"),
+            F.concat(F.col("anchor"), F.lit("/demographic/"), F.md5(F.to_json("e"))).alias("child_id"),
+            F.lit("demographic").alias("type"),
+            F.lit(None).cast("string").alias("submitter_id"),
+        )
+    )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.distinct()
+
+
+def nodes_and_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of graph rows; name-anchored links are resolved to the
+    aliquot of that name in the same case."""
+    nodes = rows.select(F.col("child_id").alias("id"), "type", "submitter_id", "case").distinct()
+    aliquots = nodes.filter(F.col("type") == "aliquot").select(
+        "case", F.col("submitter_id").alias("parent_name"), F.col("id").alias("parent_id")
+    )
+    by_id = rows.filter(F.col("parent_id").isNotNull()).select("parent_id", "child_id")
+    by_name = rows.filter(F.col("parent_name").isNotNull()).select("case", "parent_name", "child_id").join(
+        aliquots, ["case", "parent_name"]
+    )
+    edges = by_id.unionByName(by_name.select("parent_id", "child_id")).distinct()
+    return nodes, edges
+
+
+def graph_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of every ok lookup."""
+    return nodes_and_edges(graph_rows(responses))
