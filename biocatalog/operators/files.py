@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from biocatalog import vocab
 from biocatalog.functions import literal_map
-from biocatalog.operators.joins import join_small
+from biocatalog.operators.joins import is_small
 from biocatalog.schemas import FILE_COLUMNS
 
 SOURCES = ("submitted", "harmonized", "methylation")
@@ -240,7 +240,8 @@ def match_suffix_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Suffix of each file uuid from parsed rules ``(rule_order, key,
     experimental_strategy, suffix)``: every uuid rule on the file's uuid, then
     every aliquot rule whose strategy is the file's or `*`, each in rule
-    order, concatenated. Only files with a match get a row."""
+    order, concatenated. Only files with a match get a row. The rules are
+    broadcast when a count proves them small, joined normally otherwise."""
     keys = files.select("uuid", "aliquot_submitter_id", "experimental_strategy").distinct()
     uuid_rules = rules.filter(F.col("experimental_strategy").isNull()).select(
         F.col("key").alias("uuid"), F.lit(0).alias("_kind"), "rule_order", "suffix"
@@ -252,9 +253,10 @@ def match_suffix_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_order",
         "suffix",
     )
-    by_uuid = join_small(keys.select("uuid").distinct(), uuid_rules, "uuid")
+    small = is_small(rules)
+    by_uuid = keys.select("uuid").distinct().join(F.broadcast(uuid_rules) if small else uuid_rules, "uuid")
     by_aliquot = (
-        join_small(keys, aliquot_rules, "aliquot_submitter_id")
+        keys.join(F.broadcast(aliquot_rules) if small else aliquot_rules, "aliquot_submitter_id")
         .filter((F.col("_rule_strategy") == F.col("experimental_strategy")) | (F.col("_rule_strategy") == "*"))
         .select("uuid", "_kind", "rule_order", "suffix")
     )

@@ -68,16 +68,6 @@ CATALOG_V2_COLUMNS = [
 ]
 
 
-def catalogued_cases(cases: DataFrame, aliquots: DataFrame, read_groups: DataFrame) -> DataFrame:
-    """Listed cases ``(case, disease)`` that have aliquots and read groups;
-    the others are reported by the coverage check and left out."""
-    return (
-        cases.select("case", "disease")
-        .join(aliquots.select("case").distinct(), "case", "left_semi")
-        .join(read_groups.select("case").distinct(), "case", "left_semi")
-    )
-
-
 def nonempty(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
@@ -293,21 +283,24 @@ def catalog_v2(
     name, unknown v2 sample type, unreadable file name, wrong methylation
     strategy) raises; otherwise the offending files are left out.
     """
-    live = catalogued_cases(cases, aliquots, read_groups)
-    live_files = files.join(live.select("case"), "case", "left_semi")
+    live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
+    facts = v2_aliquot_facts(aliquots.join(live.select("case"), "case", "left_semi"))
     if strict:
+        live_files = files.join(live.select("case"), "case", "left_semi")
         problems = Q.check_aliquot_consistency(live_files, aliquots).select("check", "severity", "case")
         file_problems = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
-        Q.raise_on_errors(problems.unionByName(file_problems), "catalog v2")
-    facts = v2_aliquot_facts(aliquots.join(live.select("case"), "case", "left_semi"))
+        unknown = facts.filter(F.col("code").isNull()).select(
+            F.lit("unknown_sample_type_v2").alias("check"), F.lit("error").alias("severity"), "case"
+        )
+        Q.raise_on_errors(problems.unionByName(file_problems).unionByName(unknown), "catalog v2")
     facts = facts.filter(
         (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name") & F.col("code").isNotNull()
-    )
+    ).join(live, "case")
     name = F.col("file_name")
     fmt = F.col("data_format")
     strategy = F.col("experimental_strategy")
     rtype = FL.result_type(F.col("source"), F.col("channel"), name, fmt, strategy)
-    rows = live_files.select(
+    rows = files.select(
         "*",
         rtype.alias("result_type"),
         F.when(fmt == "FASTQ", fastq_read(name)).when((fmt == "IDAT") | FL.is_rna_bam(strategy, fmt), rtype).alias("part"),
@@ -318,7 +311,7 @@ def catalog_v2(
         & ~(FL.is_rna_bam(strategy, fmt) & F.col("result_type").isNull())
         & ~((F.col("source") == "methylation") & ~F.coalesce(strategy == "Methylation Array", F.lit(False)))
     )
-    rows = rows.filter(valid_file).join(facts, ALIQUOT_KEY, "inner").join(live, "case")
+    rows = rows.filter(valid_file).join(facts, ALIQUOT_KEY, "inner")
     if suffixes is not None:
         rows = rows.join(suffixes.select("uuid", F.col("suffix").alias("_suffix")), "uuid", "left")
     else:

@@ -610,7 +610,7 @@ j AS (
 ), v3 AS (
     SELECT j.*, {_ANN_CLASS} AS ann_class,
            {_ANN_CLASS} || '_' || {_CRC32_HEX.format(text='aliquot_submitter_id')} AS aliquot_tag,
-           st3.code, {_VARIETY} AS data_variety,
+           st3.code, st3.short_name, {_VARIETY} AS data_variety,
            {', '.join(f'CASE WHEN {_HAS_TOKENS} THEN {expr} END AS "{name}"' for name, expr in _TOKENS.items())},
            CASE experimental_strategy {' '.join(f'WHEN {_q(k)} THEN {_q(v)}' for k, v in vocab.STRATEGY_NAME_PART.items())}
                 ELSE experimental_strategy END AS name_part
@@ -634,6 +634,34 @@ SELECT source, uuid, sample_submitter_id,
 FROM v3"""
 
 
+_STRATEGY_V3 = (
+    "CASE experimental_strategy "
+    + " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in vocab.STRATEGY_V3.items())
+    + " ELSE experimental_strategy END"
+)
+
+
+def _catalog_v3(source_filter: str) -> str:
+    return f"""WITH {LISTED}, {_V3_JOIN}
+SELECT DISTINCT
+       concat_ws('.', v3."case", CASE WHEN ann_class <> 'ALQ' THEN aliquot_tag END, name_part,
+                 nullif(data_variety, ''), code, CASE WHEN alignment = 'harmonized' THEN 'hg38' END) AS dataset_name,
+       v3."case", l.disease, {_STRATEGY_V3} AS experimental_strategy, short_name AS sample_type,
+       aliquot_submitter_id AS specimen_name, file_name AS filename, file_size AS filesize, data_format,
+       data_variety, alignment, 'PROJECT' AS project, uuid, md5sum AS md5,
+       json_merge_patch('{{}}', json_object(
+           'aliquot_tag', nullif(aliquot_tag, ''), 'aliquot_annotation', nullif(aliquot_annotation, ''),
+           'sample', nullif("sample", ''), 'lane', nullif(lane, ''), 'read', nullif("read", ''),
+           'index', nullif("index", ''), 'gdc_sample_type', nullif(sample_type, ''), 'state', nullif(state, ''),
+           'preservation_method', nullif(preservation_method, '')))::VARCHAR AS metadata
+FROM v3 JOIN listed l ON v3."case" = l."case"
+WHERE code IS NOT NULL AND v3."case" IN (SELECT "case" FROM read_group_rows) {source_filter}"""
+
+
+CATALOG_V3_SQL = _catalog_v3("")
+SUBMITTED_CATALOG_V3_SQL = _catalog_v3("AND source = 'submitted'")
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL by job name, for every constant named ``<JOB>_SQL``."""
     return {

@@ -51,9 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="biocatalog-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_output_path(spark: SparkSession, label: str) -> str:

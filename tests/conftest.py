@@ -27,9 +27,7 @@ def spark():
     session = build_session(app_name="biocatalog-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get(CHECKPOINT_CONF, None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="biocatalog-tests-")
-        session.conf.set(CHECKPOINT_CONF, folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="biocatalog-tests-"))
     yield session
 
 
