@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,20 @@ from biocatalog.session import fresh_output_path
 from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, _GENERIC_BODY, _PARSE_OPTIONS, status_of
 
 
-def response_stream(spark: SparkSession, folder: str, file_name: str = "api_responses.parquet") -> DataFrame:
+OUTCOME_SCHEMA = (
+    "entity string, anchor_type string, anchor string, outcome string, first_ok_at timestamp_ntz, responses bigint"
+)
+
+
+def response_stream(
+    spark: SparkSession, folder: str, file_name: str = "api_responses.parquet", files_per_batch: int = 64
+) -> DataFrame:
     """Saved responses of ``folder`` as a stream (new parquet files matching
     ``file_name`` are picked up as they appear)."""
     return (
         spark.readStream.schema(schemas.API_RESPONSES)
         .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", 64)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 
@@ -58,17 +66,30 @@ def lookup_outcome_updates(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_lookup_outcomes(spark: SparkSession, folder: str, out: str | None = None, file_name: str = "api_responses.parquet") -> DataFrame:
+def run_lookup_outcomes(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    file_name: str = "api_responses.parquet",
+    files_per_batch: int = 64,
+) -> DataFrame:
     """Process every response available in ``folder`` and return the final
     outcome table (read back from ``out``)."""
     out = out or fresh_output_path(spark, "lookup-outcomes")
     result = os.path.join(out, "outcomes")
+    # De-duplication keeps one entry per distinct response for good (late
+    # copies must still be recognised), so the state lives in RocksDB, on
+    # local disk of the executors and checkpointed with the query.
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
     query = (
-        lookup_outcome_updates(response_stream(spark, folder, file_name))
+        lookup_outcome_updates(response_stream(spark, folder, file_name, files_per_batch))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .foreachBatch(write_batch)
@@ -76,4 +97,7 @@ def run_lookup_outcomes(spark: SparkSession, folder: str, out: str | None = None
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(result)
+    try:
+        return spark.read.parquet(result)
+    except AnalysisException:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
