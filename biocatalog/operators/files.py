@@ -18,15 +18,17 @@ from biocatalog.schemas import FILE_COLUMNS
 SOURCES = ("submitted", "harmonized", "methylation")
 
 
-def union_file_sources(submitted: DataFrame, harmonized: DataFrame, methylation: DataFrame) -> DataFrame:
+def union_file_sources(
+    submitted: DataFrame, harmonized: DataFrame, methylation: DataFrame, na_alignment: bool = True
+) -> DataFrame:
     """All rows of the three file tables (repeats kept) with a `source`
     column; `channel` and `submitter_id` only for methylation. A null
-    alignment reads as the text `NA`."""
+    alignment reads as the text `NA` unless ``na_alignment`` is false."""
 
     def column(name: str, source: str, present: set[str]) -> Column:
         if name == "source":
             return F.lit(source).alias("source")
-        if name == "alignment":
+        if name == "alignment" and na_alignment:
             return F.coalesce(F.col("alignment"), F.lit("NA")).alias("alignment")
         if name in present:
             return F.col(name)

@@ -312,8 +312,15 @@ def preview_first_case(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _joined_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct file rows joined to (cleaned) aliquot rows on case and aliquot."""
-    return FL.join_files_to_aliquots(_files(spark, root).distinct(), _aliquots(spark, root))
+    """Distinct file rows, as stored, joined to (cleaned) aliquot rows on case
+    and aliquot."""
+    files = FL.union_file_sources(
+        read_optional_table(spark, root, "submitted_files"),
+        read_optional_table(spark, root, "harmonized_files"),
+        read_optional_table(spark, root, "methylation_files"),
+        na_alignment=False,
+    )
+    return FL.join_files_to_aliquots(files.distinct(), _aliquots(spark, root))
 
 
 def join_files_to_aliquots(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,20 @@ CLEAN_ALIQUOTS = f"""clean AS (
     FROM aliquot_rows
 )"""
 
+RAW_FILES = """raw_files AS (
+    SELECT 'submitted' AS source, "case", aliquot_submitter_id, alignment, NULL::VARCHAR AS submitter_id,
+           experimental_strategy, data_format, NULL::VARCHAR AS channel, file_name, file_size, uuid, md5sum, state
+    FROM submitted_files
+    UNION ALL
+    SELECT 'harmonized', "case", aliquot_submitter_id, alignment, NULL, experimental_strategy, data_format, NULL,
+           file_name, file_size, uuid, md5sum, state
+    FROM harmonized_files
+    UNION ALL
+    SELECT 'methylation', "case", aliquot_submitter_id, alignment, submitter_id, experimental_strategy, data_format,
+           channel, file_name, file_size, uuid, md5sum, state
+    FROM methylation_files
+)"""
+
 FILES = """files AS (
     SELECT 'submitted' AS source, "case", aliquot_submitter_id, coalesce(alignment, 'NA') AS alignment,
            NULL::VARCHAR AS submitter_id, experimental_strategy, data_format, NULL::VARCHAR AS channel,
@@ -312,12 +326,12 @@ rows AS (
 )
 SELECT row_number() OVER (ORDER BY case_order, line) AS position, "case", uuid, line FROM lines"""
 
-JOIN_FILES_TO_ALIQUOTS_SQL = f"""WITH {CLEAN_ALIQUOTS}, {FILES},
+JOIN_FILES_TO_ALIQUOTS_SQL = f"""WITH {CLEAN_ALIQUOTS}, {RAW_FILES},
 spec AS (SELECT DISTINCT "case", aliquot_submitter_id, sample_submitter_id, sample_type, preservation_method,
                 aliquot_annotation FROM clean)
 SELECT f.source, f."case", f.aliquot_submitter_id, f.uuid, f.file_name, f.experimental_strategy, f.alignment,
        f.channel, s.sample_submitter_id, s.sample_type, s.preservation_method, s.aliquot_annotation
-FROM (SELECT DISTINCT * FROM files) f JOIN spec s USING ("case", aliquot_submitter_id)"""
+FROM (SELECT DISTINCT * FROM raw_files) f JOIN spec s USING ("case", aliquot_submitter_id)"""
 
 CHECK_UUID_UNIQUE_SQL = f"""WITH j AS ({JOIN_FILES_TO_ALIQUOTS_SQL})
 SELECT uuid, count(*) AS n_rows FROM (SELECT DISTINCT * FROM j) GROUP BY uuid
@@ -601,10 +615,11 @@ SELECT DISTINCT * FROM (
 
 # --- catalog-level, v3 ---
 
-_V3_JOIN = f"""{CLEAN_ALIQUOTS}, {FILES}, {SAMPLE_V3},
+def _v3_join(files: str, name: str) -> str:
+    return f"""{CLEAN_ALIQUOTS}, {files}, {SAMPLE_V3},
 j AS (
     SELECT f.*, s.sample_submitter_id, s.sample_type, s.preservation_method, s.aliquot_annotation
-    FROM (SELECT DISTINCT * FROM files) f
+    FROM (SELECT DISTINCT * FROM {name}) f
     JOIN (SELECT DISTINCT "case", aliquot_submitter_id, sample_submitter_id, sample_type, preservation_method,
                  aliquot_annotation FROM clean) s USING ("case", aliquot_submitter_id)
 ), v3 AS (
@@ -617,6 +632,12 @@ j AS (
     FROM j LEFT JOIN st3 USING (sample_type)
 )"""
 
+
+# Per-row views of the join use the files as stored; catalogs read `NA` for
+# a missing alignment.
+_V3_JOIN = _v3_join(RAW_FILES, "raw_files")
+_V3_CATALOG_JOIN = _v3_join(FILES, "files")
+
 NAME_DATASETS_V3_SQL = f"""WITH {_V3_JOIN}
 SELECT source, "case", aliquot_submitter_id, sample_submitter_id, uuid,
        CASE WHEN code IS NOT NULL THEN concat_ws('.', "case", CASE WHEN ann_class <> 'ALQ' THEN aliquot_tag END,
@@ -642,7 +663,7 @@ _STRATEGY_V3 = (
 
 
 def _catalog_v3(source_filter: str) -> str:
-    return f"""WITH {LISTED}, {_V3_JOIN}
+    return f"""WITH {LISTED}, {_V3_CATALOG_JOIN}
 SELECT DISTINCT
        concat_ws('.', v3."case", CASE WHEN ann_class <> 'ALQ' THEN aliquot_tag END, name_part,
                  nullif(data_variety, ''), code, CASE WHEN alignment = 'harmonized' THEN 'hg38' END) AS dataset_name,
