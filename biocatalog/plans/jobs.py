@@ -485,6 +485,17 @@ def catalog_v2(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     return C.catalog_v2(_cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, suffixes, strict)
 
 
+def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None = None, project: str = C.DEFAULT_PROJECT) -> DataFrame:
+    """The v3 catalog of the listed cases built end to end from saved lookups:
+    discovery writes the per-case tables, the catalog reads them."""
+    out = out or fresh_output_path(spark, "discovery")
+    discover_files_from_responses(spark, root, out)
+    tables = {n: spark.read.parquet(f"{out}/{n}") for n in ("aliquots", "read_groups", "submitted_reads", "harmonized_reads", "methylation_array")}
+    files = FL.union_file_sources(tables["submitted_reads"], tables["harmonized_reads"], tables["methylation_array"])
+    aliquots = SP.clean_aliquots(tables["aliquots"], distinct=False)
+    return C.catalog_v3(_cases(spark, root), aliquots, tables["read_groups"], files, project, strict=False)
+
+
 def export_catalog_tsv(spark: SparkSession, root: str, out: str | None = None, version: str = "v3") -> DataFrame:
     """Write a catalog as unquoted TSV, cases in list order and then rows by
     whole-line text, with the version's header line (v2's starts with `# `);
