@@ -6,6 +6,12 @@ walk is a fixed chain of equi-joins against the edge table, one per level,
 each followed by ``distinct`` so that diamond paths (pooled aliquots, files
 shared by read groups) do not multiply rows. A recursive CTE would return a
 node once per path, which is exactly what the ``distinct`` avoids.
+
+The whole walk is one query. Every hop joins its frontier to the same
+edge table on the child's parent id, so Spark shuffles the edge table once
+and reuses that exchange in every hop; only the frontier moves per hop. Each
+hop keeps just the rows that reach a target, so the final union is no larger
+than the result.
 """
 
 from __future__ import annotations
@@ -22,18 +28,14 @@ def nodes_with_path_to(
     anchors: DataFrame,
     target_type: str,
     max_depth: int = MAX_DEPTH,
-    save=None,
 ) -> DataFrame:
     """``(anchor, id, type, submitter_id)``: distinct nodes of ``target_type``
-    that descend from each anchor. An anchor (column `anchor`) matches a node
-    by id or by submitter id.
+    that descend from each anchor within ``max_depth`` edges. An anchor
+    (column `anchor`) matches a node by id or by submitter id; the anchor
+    node itself is not its own descendant.
 
-    Each hop joins the previous hop's nodes to their children. With ``save(df,
-    name) -> DataFrame`` every hop is persisted and read back, so the next hop
-    starts from a short plan; without it the walk is one query whose plan grows with the square of the
-    depth (fine for a few levels only).
+    ``nodes``: (id, type, submitter_id); ``edges``: (parent_id, child_id).
     """
-    keep = save or (lambda df, name: df)
     node_keys = nodes.select("id", "submitter_id").distinct()
     start_by_id = anchors.join(node_keys.select(F.col("id").alias("anchor")).distinct(), "anchor").select(
         "anchor", F.col("anchor").alias("node")
@@ -41,14 +43,13 @@ def nodes_with_path_to(
     start_by_name = anchors.join(
         node_keys.filter(F.col("submitter_id").isNotNull()).select(F.col("submitter_id").alias("anchor"), "id"), "anchor"
     ).select("anchor", F.col("id").alias("node"))
-    frontier = keep(start_by_id.unionByName(start_by_name).distinct(), "hop0")
+    frontier = start_by_id.unionByName(start_by_name).distinct()
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("child")).distinct()
-    targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()
-    hops = []
-    for depth in range(1, max_depth + 1):
-        frontier = keep(frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct(), f"hop{depth}")
-        hops.append(frontier)
-    reached = hops[0]
-    for hop in hops[1:]:
-        reached = reached.unionByName(hop)
-    return reached.distinct().join(targets, "node").select("anchor", F.col("node").alias("id"), "type", "submitter_id")
+    targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node")).distinct()
+    found = None
+    for _ in range(max_depth):
+        frontier = frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct()
+        hit = frontier.join(targets, "node", "left_semi")
+        found = hit if found is None else found.unionByName(hit)
+    details = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()
+    return found.distinct().join(details, "node").select("anchor", F.col("node").alias("id"), "type", "submitter_id")

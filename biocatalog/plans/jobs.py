@@ -570,17 +570,16 @@ def distinct_log_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "aligned_reads", out: str | None = None) -> DataFrame:
     """For every case in the saved lookups, the distinct nodes of
-    ``target_type`` (by default harmonized files) reachable below it. The
-    graph rows and each hop of the walk are written once under ``out``."""
-    out = out or fresh_output_path(spark, "graph")
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
+    ``target_type`` (by default harmonized files) reachable below it.
 
-    nodes, edges = SG.nodes_and_edges(save(SG.graph_rows(_responses(spark, root)), "graph_rows"))
+    The graph rows (every lookup body parsed once) are written under ``out``
+    and the walk reads them back, so the walk's lineage starts from durable
+    files and the JSON is never parsed twice."""
+    out = out or fresh_output_path(spark, "graph")
+    SG.graph_rows(_responses(spark, root)).write.mode("overwrite").parquet(f"{out}/graph_rows")
+    nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows"))
     anchors = nodes.filter(F.col("type") == "case").select(F.col("id").alias("anchor")).distinct()
-    return G.nodes_with_path_to(nodes, edges, anchors, target_type, save=save)
+    return G.nodes_with_path_to(nodes, edges, anchors, target_type)
 
 
 def stream_lookup_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
