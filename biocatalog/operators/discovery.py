@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from biocatalog.operators.files import route
 from biocatalog.operators.specimens import filter_dna_aliquots
 from biocatalog.schemas import METHYLATION_COLUMNS, READS_COLUMNS
+from biocatalog.session import run_concurrently
 from biocatalog.sources import responses as R
 
 READS_ENTITY = {"aligned": "submitted_aligned_reads", "unaligned": "submitted_unaligned_reads"}
@@ -94,24 +95,35 @@ def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTab
     ``save(df, name) -> DataFrame``, when given, persists each table as soon
     as it is built and returns the persisted copy, which the next hop reads:
     every hop then runs once, and a lost executor costs only its own hop.
+    Tables that do not depend on each other are saved at the same time, in
+    four waves: aliquots and demographics; read groups; submitted files and
+    methylation arrays; harmonized files.
     """
-    keep = save or (lambda df, name: df)
+
+    def wave(**tables: DataFrame) -> dict[str, DataFrame]:
+        if save is None:
+            return tables
+        return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
+
     listed = cases.select("case")
-    aliquots = keep(R.decode_aliquots(responses).join(listed, "case", "left_semi"), "aliquots")
-    read_groups = keep(
-        R.decode_read_groups(responses).join(
-            aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
-        ),
-        "read_groups",
+    first = wave(
+        aliquots=R.decode_aliquots(responses).join(listed, "case", "left_semi"),
+        demographics=decode_demographics(responses, cases),
     )
-    submitted = keep(decode_submitted_reads(responses, read_groups), "submitted_reads")
-    harmonized = keep(decode_harmonized_reads(responses, submitted), "harmonized_reads")
+    aliquots = first["aliquots"]
+    read_groups = wave(
+        read_groups=R.decode_read_groups(responses).join(
+            aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
+        )
+    )["read_groups"]
     with_read_groups = read_groups.select("case").distinct()
-    methylation = keep(
-        decode_methylation(responses, aliquots).join(with_read_groups, "case", "left_semi"), "methylation_array"
+    third = wave(
+        submitted_reads=decode_submitted_reads(responses, read_groups),
+        methylation_array=decode_methylation(responses, aliquots).join(with_read_groups, "case", "left_semi"),
     )
-    demographics = keep(decode_demographics(responses, cases), "demographics")
-    return DiscoveredTables(aliquots, read_groups, submitted, harmonized, methylation, demographics)
+    submitted = third["submitted_reads"]
+    harmonized = wave(harmonized_reads=decode_harmonized_reads(responses, submitted))["harmonized_reads"]
+    return DiscoveredTables(aliquots, read_groups, submitted, harmonized, third["methylation_array"], first["demographics"])
 
 
 DISCOVERED_FILE_COLUMNS = [

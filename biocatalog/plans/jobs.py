@@ -22,7 +22,7 @@ from biocatalog.operators import reports as RP
 from biocatalog.operators import specimens as SP
 from biocatalog.operators.ordering import number_rows
 from biocatalog.plans import catalog as C
-from biocatalog.session import fresh_output_path
+from biocatalog.session import fresh_output_path, run_concurrently
 from biocatalog.streaming import lookup_outcomes as ST
 from biocatalog.sources import case_list as CL
 from biocatalog.sources import flat_files as FF
@@ -168,8 +168,10 @@ def discover_files_from_responses(spark: SparkSession, root: str, out: str | Non
         FL.union_file_sources(tables.submitted_reads, tables.harmonized_reads, tables.methylation_array),
         tables.demographics,
     ).filter(F.col("check").isin("no_aliquots", "no_read_groups"))
-    save(coverage, "coverage_report")
-    return save(D.discovered_files(tables), "files")
+    written = run_concurrently(
+        {"coverage_report": lambda: save(coverage, "coverage_report"), "files": lambda: save(D.discovered_files(tables), "files")}
+    )
+    return written["files"]
 
 
 # --- specimens ---

@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def build_session(
     app_name: str = "biocatalog",
@@ -58,3 +63,15 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_output_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one job's output."""
     return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(calls: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions (each writes one table) from driver
+    threads at once, so their jobs share the free task slots instead of
+    waiting for each other; returns each call's result by name. An error in
+    any call is raised after all have finished."""
+    if len(calls) <= 1:
+        return {name: call() for name, call in calls.items()}
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        futures = {name: pool.submit(call) for name, call in calls.items()}
+        return {name: future.result() for name, future in futures.items()}
