@@ -133,12 +133,14 @@ def collect_sample_ids(aliquots: DataFrame) -> DataFrame:
 
 def resolve_aliquots(aliquots: DataFrame) -> DataFrame:
     """One row per aliquot with its least sample type and annotation and the
-    number of distinct values of each (more than one signals a conflict)."""
+    number of distinct values of each (more than one signals a conflict).
+    The counts are sizes of per-aliquot sets, so the job is one aggregation
+    with a map-side partial step and a single shuffle."""
     return aliquots.groupBy(*ALIQUOT_KEY).agg(
         F.min("sample_type").alias("sample_type"),
         F.min("aliquot_annotation").alias("aliquot_annotation"),
-        F.count_distinct("sample_type").cast("int").alias("n_sample_types"),
-        F.count_distinct("aliquot_annotation").cast("int").alias("n_annotations"),
+        F.size(F.collect_set("sample_type")).alias("n_sample_types"),
+        F.size(F.collect_set("aliquot_annotation")).alias("n_annotations"),
     )
 
 

@@ -235,12 +235,15 @@ def catalog_v3(
 def v2_aliquot_facts(aliquots: DataFrame) -> DataFrame:
     """One row per aliquot: its sample type and annotation (with the number
     of distinct values of each, to detect conflicts), its sorted sample ids,
-    legacy code, short name, annotation code and tag. One grouped aggregation."""
+    legacy code, short name, annotation code and tag. One grouped aggregation
+    with one shuffle: distinct values are counted as the sizes of small
+    per-aliquot sets, which, unlike ``count_distinct``, needs no expanded
+    second aggregation."""
     resolved = aliquots.groupBy(*ALIQUOT_KEY).agg(
         F.min("sample_type").alias("sample_type"),
         F.min("aliquot_annotation").alias("aliquot_annotation"),
-        F.count_distinct("sample_type").alias("n_sample_types"),
-        F.count_distinct("aliquot_annotation").alias("n_annotations"),
+        F.size(F.collect_set("sample_type")).alias("n_sample_types"),
+        F.size(F.collect_set("aliquot_annotation")).alias("n_annotations"),
         F.array_join(F.array_sort(F.collect_set("sample_submitter_id")), ",").alias("sample_id"),
     )
     short, code = sample_code_columns(F.col("sample_type"), "v2")
