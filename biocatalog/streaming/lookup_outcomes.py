@@ -9,9 +9,13 @@ first ok time and the number of distinct responses. Late rows are folded in
 whenever they arrive: every quantity is an order-insensitive max/min/count,
 so arrival order and batching do not change the final result.
 
-Each micro-batch rewrites the complete result table under the output folder
-(``foreachBatch``), so the result is written by the executors, never
-gathered on the driver.
+The query runs in update mode: each micro-batch writes only the lookups
+whose outcome changed in it, to a folder named by its batch id (a batch
+replayed after a failure overwrites its own folder, so writes are
+idempotent). The current table is the latest version of each lookup across
+those folders, one grouped aggregation when read. Writes therefore grow with
+the changes of a batch, not with the whole table, and nothing is gathered on
+the driver.
 """
 
 from __future__ import annotations
@@ -66,6 +70,14 @@ def lookup_outcome_updates(responses: DataFrame) -> DataFrame:
     )
 
 
+def current_outcomes(versions: DataFrame) -> DataFrame:
+    """The latest version of each lookup among the per-batch updates
+    (``versions`` carries ``batch_id`` from the folder names)."""
+    columns = ["outcome", "first_ok_at", "responses"]
+    latest = versions.groupBy(*LOOKUP_KEY).agg(F.max_by(F.struct(*columns), "batch_id").alias("_v"))
+    return latest.select(*LOOKUP_KEY, *[F.col(f"_v.{c}").alias(c) for c in columns])
+
+
 def run_lookup_outcomes(
     spark: SparkSession,
     folder: str,
@@ -73,10 +85,10 @@ def run_lookup_outcomes(
     file_name: str = "api_responses.parquet",
     files_per_batch: int = 64,
 ) -> DataFrame:
-    """Process every response available in ``folder`` and return the final
-    outcome table (read back from ``out``)."""
+    """Process every response available in ``folder`` and return the current
+    outcome table, read back from the updates written under ``out``."""
     out = out or fresh_output_path(spark, "lookup-outcomes")
-    result = os.path.join(out, "outcomes")
+    updates = os.path.join(out, "updates")
     # De-duplication keeps one entry per distinct response for good (late
     # copies must still be recognised), so the state lives in RocksDB, on
     # local disk of the executors and checkpointed with the query.
@@ -86,11 +98,11 @@ def run_lookup_outcomes(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
 
     query = (
         lookup_outcome_updates(response_stream(spark, folder, file_name, files_per_batch))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
@@ -98,6 +110,7 @@ def run_lookup_outcomes(
     )
     query.awaitTermination()
     try:
-        return spark.read.parquet(result)
+        versions = spark.read.option("basePath", updates).parquet(updates)
     except AnalysisException:
         return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return current_outcomes(versions)
