@@ -36,6 +36,12 @@ def _with_corrupt(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(_CORRUPT, StringType())])
 
 
+def reported_time(name: str) -> Column:
+    """A fetch time as reported: saved responses store wall-clock time
+    without a zone; reports give it as a timestamp of the session's zone."""
+    return F.col(name).cast("timestamp").alias(name)
+
+
 def status_of(parsed: Column, body: Column) -> Column:
     """`ok`: a JSON object without an `errors` member; `fatal`: its only error
     is `Unauthorized query.`; `retry`: anything else, including non-JSON."""
@@ -69,7 +75,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     n_elements = F.size(F.try_element_at(F.col("_parsed.data"), F.col("entity")))
     return (
         rows.select(
-            *RESPONSE_KEY,
+            *[reported_time(c) if c == "fetched_at" else c for c in RESPONSE_KEY],
             "_digest",
             status.alias("status"),
             F.when(status == "ok", F.when(n_elements >= 0, n_elements)).cast("int").alias("n_elements"),

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from biocatalog import schemas
 from biocatalog.session import fresh_output_path
-from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, _GENERIC_BODY, _PARSE_OPTIONS, status_of
+from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, _GENERIC_BODY, _PARSE_OPTIONS, reported_time, status_of
 
 
 OUTCOME_SCHEMA = (
-    "entity string, anchor_type string, anchor string, outcome string, first_ok_at timestamp_ntz, responses bigint"
+    "entity string, anchor_type string, anchor string, outcome string, first_ok_at timestamp, responses bigint"
 )
 
 
@@ -65,7 +65,7 @@ def lookup_outcome_updates(responses: DataFrame) -> DataFrame:
     return agg.select(
         *LOOKUP_KEY,
         F.when(F.col("_any_ok") == 1, F.lit("ok")).otherwise(F.col("_latest.status")).alias("outcome"),
-        "first_ok_at",
+        reported_time("first_ok_at"),
         "responses",
     )
 
