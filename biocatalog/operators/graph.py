@@ -9,9 +9,10 @@ node once per path, which is exactly what the ``distinct`` avoids.
 
 The whole walk is one query. Every hop joins its frontier to the same
 edge table on the child's parent id, so Spark shuffles the edge table once
-and reuses that exchange in every hop; only the frontier moves per hop. Each
-hop keeps just the rows that reach a target, so the final union is no larger
-than the result.
+and reuses that exchange in every hop; only the frontier moves per hop, and
+only once: it is hash-partitioned by node, which serves both its ``distinct``
+on (anchor, node) and the next join on node. Each hop keeps just the rows
+that reach a target, so the final union is no larger than the result.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ def nodes_with_path_to(
     start_by_name = anchors.join(
         node_keys.filter(F.col("submitter_id").isNotNull()).select(F.col("submitter_id").alias("anchor"), "id"), "anchor"
     ).select("anchor", F.col("id").alias("node"))
-    frontier = start_by_id.unionByName(start_by_name).distinct()
+    frontier = start_by_id.unionByName(start_by_name).repartition("node").distinct()
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("child")).distinct()
     targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node")).distinct()
     found = None
     for _ in range(max_depth):
-        frontier = frontier.join(links, "node").select("anchor", F.col("child").alias("node")).distinct()
+        frontier = frontier.join(links, "node").select("anchor", F.col("child").alias("node")).repartition("node").distinct()
         hit = frontier.join(targets, "node", "left_semi")
         found = hit if found is None else found.unionByName(hit)
     details = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()

@@ -16,30 +16,40 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 T = TypeVar("T")
 
 
+# Settings the jobs are tuned for; each is applied only where the cluster's
+# configuration leaves it unset.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def build_session(
     app_name: str = "biocatalog",
     master: str | None = None,
     shuffle_partitions: int | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC, no UI).
+    """A session with the settings the jobs are tuned for (AQE with skew-join
+    splitting, UTC, no web UI).
 
-    Settings already present in the environment (cluster defaults) win; only
-    what is unset is filled in.
+    Settings the cluster already configures (``spark-defaults.conf``,
+    ``--conf``) win; only what is unset is filled in. ``shuffle_partitions``,
+    when given, is set explicitly (tests and local runs).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = (
-        builder.config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    spark = builder.getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from biocatalog.plans import jobs
+from biocatalog.plans.reference_sql import all_reference_sql
 
 JOBS = sorted(
     name
@@ -30,3 +31,14 @@ def test_job_plan_and_run(spark, data_dir, name):
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
     df.write.format("noop").mode("overwrite").save()
+
+
+UNCHECKED_BY_SQL = sorted(set(JOBS) - set(all_reference_sql()))
+
+
+@pytest.mark.parametrize("name", UNCHECKED_BY_SQL)
+def test_job_without_reference_sql_runs_on_odd_rows(spark, data_dir, name):
+    """Jobs whose result no SQL states still run over the tables full of
+    nulls, copies and repeated keys, and return whole, non-empty results."""
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "odd"))
+    assert df.count() > 0, name
