@@ -150,7 +150,8 @@ def decode_harmonized_read_responses(spark: SparkSession, root: str) -> DataFram
 def discover_files_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole discovery: writes the six tables and the coverage report of the
     listed cases under ``out`` (a fresh folder under the shared checkpoint
-    folder by default) and returns all discovered files, read back."""
+    folder by default) and returns all discovered files, read back. The
+    lookups are first staged by entity, so each hop reads only its own."""
     out = out or fresh_output_path(spark, "discovery")
 
     def save(df: DataFrame, name: str) -> DataFrame:
@@ -158,7 +159,7 @@ def discover_files_from_responses(spark: SparkSession, root: str, out: str | Non
         return spark.read.parquet(f"{out}/{name}")
 
     cases = _cases(spark, root)
-    tables = D.discover(_responses(spark, root), cases, save)
+    tables = D.discover(R.stage_by_entity(_responses(spark, root), f"{out}/responses"), cases, save)
     coverage = Q.check_case_coverage(
         cases,
         tables.aliquots,
@@ -574,11 +575,12 @@ def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "align
     """For every case in the saved lookups, the distinct nodes of
     ``target_type`` (by default harmonized files) reachable below it.
 
-    The graph rows (every lookup body parsed once) are written under ``out``
-    and the walk reads them back, so the walk's lineage starts from durable
-    files and the JSON is never parsed twice."""
+    The lookups are staged by entity, the graph rows (every lookup body
+    parsed once) are written under ``out``, and the walk reads them back, so
+    its lineage starts from durable files and the JSON is never parsed twice."""
     out = out or fresh_output_path(spark, "graph")
-    SG.graph_rows(_responses(spark, root)).write.mode("overwrite").parquet(f"{out}/graph_rows")
+    responses = R.stage_by_entity(_responses(spark, root), f"{out}/responses")
+    SG.graph_rows(responses).write.mode("overwrite").parquet(f"{out}/graph_rows")
     nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows"))
     anchors = nodes.filter(F.col("type") == "case").select(F.col("id").alias("anchor")).distinct()
     return G.nodes_with_path_to(nodes, edges, anchors, target_type)

@@ -85,6 +85,17 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def stage_by_entity(responses: DataFrame, path: str) -> DataFrame:
+    """Write the saved lookups once, partitioned by entity, and read them back.
+
+    Every decoding step reads one entity. Rows of all entities share the
+    input's row groups, so over the input each step would read every body;
+    after this single pass an entity filter prunes to that entity's folder,
+    and the steps together read the bodies once more in total."""
+    responses.write.mode("overwrite").partitionBy("entity").parquet(path)
+    return responses.sparkSession.read.schema(schemas.API_RESPONSES).parquet(path).select(*responses.columns)
+
+
 def ok_elements(responses: DataFrame, entity: str, anchor_type: str | None = None) -> DataFrame:
     """``(case, anchor, e)``: one row per element of ``data.<entity>`` of every
     ok response of that entity (optionally only for one anchor type)."""
