@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table (rows) that is broadcast to every executor.
+# Largest side table that is broadcast to every executor: rows and bytes of text.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when the table has at most ``limit`` rows; reads at most limit+1."""
-    return df.limit(limit + 1).count() <= limit
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when the table has at most ``limit`` rows whose values, as text,
+    take at most ``byte_limit`` bytes. One pass over at most limit+1 rows."""
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= limit and size <= byte_limit
 
 
 def join_small(
@@ -24,7 +28,8 @@ def join_small(
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join a side table that is normally small (a user dictionary or rule
-    list). It is broadcast when a count proves it has at most ``limit`` rows;
-    beyond that the join is planned normally (shuffle, or AQE's own choice)."""
+    list). It is broadcast when one pass proves it has at most ``limit`` rows
+    and ``BROADCAST_BYTE_LIMIT`` bytes; beyond that the join is planned
+    normally (shuffle, or AQE's own choice)."""
     side = F.broadcast(small) if is_small(small, limit) else small
     return big.join(side, on, how)

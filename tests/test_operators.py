@@ -270,3 +270,16 @@ def test_catalog_v2_strict_mode_raises_on_orphan_file(spark):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
     with pytest.raises(DataQualityError):
         C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None, strict=True)
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from biocatalog.operators.joins import is_small
+
+    few = spark.createDataFrame([("a", "x"), ("b", None), (None, "é")], "key string, value string")
+    assert is_small(few, limit=3)
+    assert not is_small(few, limit=2)
+    # Three rows, but long text: over a 1 KB byte bound.
+    wide = spark.range(3).select(F.repeat(F.lit("n"), 1000).alias("note"))
+    assert is_small(wide, limit=3, byte_limit=3000)
+    assert not is_small(wide, limit=3, byte_limit=2999)
+    assert is_small(spark.createDataFrame([], "key string"), limit=0)
