@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.operators.files import route
+from biocatalog.operators.joins import case_side
 from biocatalog.operators.specimens import filter_dna_aliquots
 from biocatalog.schemas import METHYLATION_COLUMNS, READS_COLUMNS
 from biocatalog.session import run_concurrently
@@ -66,7 +67,7 @@ def decode_demographics(responses: DataFrame, cases: DataFrame) -> DataFrame:
     """Demographic records of listed cases, with the disease of the case list."""
     records = R.demographic_elements(responses)
     return (
-        records.join(cases.select("case", "disease"), "case")
+        records.join(case_side(cases.select("case", "disease"), cases), "case")
         .select("case", "disease", "ethnicity", "gender", "race", "days_to_birth")
         .distinct()
     )
@@ -105,7 +106,7 @@ def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTab
             return tables
         return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
 
-    listed = cases.select("case")
+    listed = case_side(cases.select("case"), cases)
     first = wave(
         aliquots=R.decode_aliquots(responses).join(listed, "case", "left_semi"),
         demographics=decode_demographics(responses, cases),

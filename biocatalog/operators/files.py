@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from biocatalog import vocab
 from biocatalog.functions import literal_map
-from biocatalog.operators.joins import is_small
+from biocatalog.operators.joins import case_side, is_small
 from biocatalog.schemas import FILE_COLUMNS
 
 SOURCES = ("submitted", "harmonized", "methylation")
@@ -58,7 +58,7 @@ def scan_file_tables(files: DataFrame) -> DataFrame:
 
 
 def files_of_cases(files: DataFrame, cases: DataFrame) -> DataFrame:
-    return files.join(cases.select("case"), "case", "left_semi")
+    return files.join(case_side(cases.select("case"), cases), "case", "left_semi")
 
 
 # --- file-name derivations ---
@@ -265,3 +265,37 @@ def match_suffix_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     matches = by_uuid.unionByName(by_aliquot)
     ordered = F.array_sort(F.collect_list(F.struct("_kind", "rule_order", "suffix")))
     return matches.groupBy("uuid").agg(F.array_join(F.transform(ordered, lambda r: r["suffix"]), "").alias("suffix"))
+
+
+def with_rule_suffix(rows: DataFrame, rules: DataFrame, name: str = "suffix") -> DataFrame:
+    """``rows`` (with uuid, aliquot_submitter_id, experimental_strategy) plus
+    the column ``name``: the suffixes of the rules matching each row, as in
+    :func:`match_suffix_rules` (uuid rules, then aliquot rules whose strategy
+    is the row's or `*`, each in rule order), null when none matches.
+
+    The rules are aggregated per key first (one text per uuid, one sorted
+    array per aliquot) and joined to the rows by two left joins, broadcast
+    when the rules are proven small; the matching is then a per-row filter.
+    The rows are never shuffled or grouped for it."""
+    by_uuid = (
+        rules.filter(F.col("experimental_strategy").isNull())
+        .groupBy(F.col("key").alias("uuid"))
+        .agg(F.array_sort(F.collect_list(F.struct("rule_order", "suffix"))).alias("_uuid_rules"))
+        .select("uuid", F.array_join(F.transform("_uuid_rules", lambda r: r["suffix"]), "").alias("_uuid_suffix"))
+    )
+    by_aliquot = (
+        rules.filter(F.col("experimental_strategy").isNotNull())
+        .groupBy(F.col("key").alias("aliquot_submitter_id"))
+        .agg(F.array_sort(F.collect_list(F.struct("rule_order", "experimental_strategy", "suffix"))).alias("_aliquot_rules"))
+    )
+    if is_small(rules):
+        by_uuid, by_aliquot = F.broadcast(by_uuid), F.broadcast(by_aliquot)
+    joined = rows.join(by_uuid, "uuid", "left").join(by_aliquot, "aliquot_submitter_id", "left")
+    strategy = F.col("experimental_strategy")
+    matched = F.filter(
+        F.coalesce(F.col("_aliquot_rules"), F.array().cast("array<struct<rule_order:bigint,experimental_strategy:string,suffix:string>>")),
+        lambda r: (r["experimental_strategy"] == strategy) | (r["experimental_strategy"] == F.lit("*")),
+    )
+    suffix = F.concat(F.coalesce(F.col("_uuid_suffix"), F.lit("")), F.array_join(F.transform(matched, lambda r: r["suffix"]), ""))
+    has_match = F.col("_uuid_suffix").isNotNull() | (F.size(matched) > 0)
+    return joined.withColumn(name, F.when(has_match, suffix)).drop("_uuid_suffix", "_aliquot_rules").select(*rows.columns, name)

@@ -1,4 +1,5 @@
-"""Joins against user-supplied side tables, broadcast only behind a size check."""
+"""Joins against small side tables (user dictionaries and rules, per-case
+tables), broadcast only behind a check that proves their size."""
 
 from __future__ import annotations
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Largest side table that is broadcast to every executor: rows and bytes of text.
 BROADCAST_ROW_LIMIT = 100_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Per-case tables (one short row per listed case) may have more rows.
+CASE_TABLE_ROW_LIMIT = 2_000_000
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
@@ -33,3 +36,28 @@ def join_small(
     normally (shuffle, or AQE's own choice)."""
     side = F.broadcast(small) if is_small(small, limit) else small
     return big.join(side, on, how)
+
+
+def broadcast_if_small(
+    side: DataFrame,
+    proof: DataFrame | None = None,
+    limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
+    """``side`` hinted for broadcast when ``proof`` (``side`` itself, or a
+    table whose rows include all of ``side``'s, cheaper to check) is proven
+    small; otherwise ``side`` unchanged.
+
+    Used for per-case tables joined on ``case`` alone: broadcast, the large
+    side is not shuffled by case at all, so a case holding a large share of
+    all rows never lands in one task."""
+    check = proof if proof is not None else side
+    return F.broadcast(side) if is_small(check, limit, byte_limit) else side
+
+
+def case_side(side: DataFrame, cases: DataFrame) -> DataFrame:
+    """A per-case table derived from the case list ``cases``, broadcast when
+    the case list is proven small (see :func:`broadcast_if_small`)."""
+    if set(side.columns) <= set(cases.columns):
+        return broadcast_if_small(side, cases.select(*side.columns), CASE_TABLE_ROW_LIMIT)
+    return broadcast_if_small(side, None, CASE_TABLE_ROW_LIMIT)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.functions import clean_nulls
+from biocatalog.operators.joins import case_side
 
 
 def demographics_report(cases: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def storage_by_strategy(files: DataFrame, cases: DataFrame) -> DataFrame:
     """Bytes and files per (disease, strategy, alignment), each (source, uuid)
     counted once at its largest size. Two grouped aggregations, both partial
     (map-side) before their shuffle."""
-    listed = files.join(cases.select("case", "disease"), "case")
+    listed = files.join(case_side(cases.select("case", "disease"), cases), "case")
     per_file = listed.groupBy("source", "uuid").agg(
         F.max("file_size").alias("file_size"),
         F.min(F.struct("case", "disease", "experimental_strategy", "alignment")).alias("_f"),

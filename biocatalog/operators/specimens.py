@@ -21,7 +21,7 @@ from biocatalog.functions import (
     literal_map,
     split_notes,
 )
-from biocatalog.operators.joins import join_small
+from biocatalog.operators.joins import case_side, join_small
 from biocatalog.schemas import ALIQUOT_COLUMNS
 
 ALIQUOT_KEY = ["case", "aliquot_submitter_id"]
@@ -38,7 +38,7 @@ def clean_aliquots(aliquot_rows: DataFrame, distinct: bool = True) -> DataFrame:
 
 def aliquots_of_cases(aliquots: DataFrame, cases: DataFrame) -> DataFrame:
     """Aliquot rows whose case is among ``cases`` (a table with a `case` column)."""
-    return aliquots.join(cases.select("case"), "case", "left_semi")
+    return aliquots.join(case_side(cases.select("case"), cases), "case", "left_semi")
 
 
 def filter_dna_aliquots(aliquots: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from biocatalog.operators import files as FL
 from biocatalog.operators import quality as Q
+from biocatalog.operators.joins import case_side
 from biocatalog.operators.specimens import (
     ALIQUOT_KEY,
     aliquot_hash_v2,
@@ -182,7 +183,7 @@ def catalog_v3(
     # Listed cases with read groups; joining the (small) aliquot facts to them
     # both restricts the aliquots to catalogued cases and brings the disease.
     live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
-    facts = v3_aliquot_facts(aliquots).join(live, "case")
+    facts = v3_aliquot_facts(aliquots).join(case_side(live, cases), "case")
     if strict:
         bad = facts.filter(F.col("code").isNull()).select(
             F.lit("unknown_sample_type_v3").alias("check"), F.lit("error").alias("severity"), "case", "sample_type"
@@ -276,20 +277,21 @@ def catalog_v2(
     aliquots: DataFrame,
     read_groups: DataFrame,
     files: DataFrame,
-    suffixes: DataFrame | None = None,
+    suffix_rules: DataFrame | None = None,
     strict: bool = True,
 ) -> DataFrame:
     """The 17-column legacy catalog.
 
-    ``suffixes``: (uuid, suffix) from ``match_suffix_rules``, or None. With
+    ``suffix_rules``: parsed user suffix rules (``scan_suffix_rules``), or
+    None; each file's suffix is matched row by row against them. With
     ``strict`` any legacy error (missing or conflicting aliquot, unhashable
     name, unknown v2 sample type, unreadable file name, wrong methylation
     strategy) raises; otherwise the offending files are left out.
     """
     live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
-    facts = v2_aliquot_facts(aliquots.join(live.select("case"), "case", "left_semi"))
+    facts = v2_aliquot_facts(aliquots.join(case_side(live.select("case"), cases), "case", "left_semi"))
     if strict:
-        live_files = files.join(live.select("case"), "case", "left_semi")
+        live_files = files.join(case_side(live.select("case"), cases), "case", "left_semi")
         problems = Q.check_aliquot_consistency(live_files, aliquots).select("check", "severity", "case")
         file_problems = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
         unknown = facts.filter(F.col("code").isNull()).select(
@@ -298,7 +300,7 @@ def catalog_v2(
         Q.raise_on_errors(problems.unionByName(file_problems).unionByName(unknown), "catalog v2")
     facts = facts.filter(
         (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name") & F.col("code").isNotNull()
-    ).join(live, "case")
+    ).join(case_side(live, cases), "case")
     name = F.col("file_name")
     fmt = F.col("data_format")
     strategy = F.col("experimental_strategy")
@@ -315,8 +317,8 @@ def catalog_v2(
         & ~((F.col("source") == "methylation") & ~F.coalesce(strategy == "Methylation Array", F.lit(False)))
     )
     rows = rows.filter(valid_file).join(facts, ALIQUOT_KEY, "inner")
-    if suffixes is not None:
-        rows = rows.join(suffixes.select("uuid", F.col("suffix").alias("_suffix")), "uuid", "left")
+    if suffix_rules is not None:
+        rows = FL.with_rule_suffix(rows, suffix_rules, "_suffix")
     else:
         rows = rows.withColumn("_suffix", F.lit(None).cast("string"))
     sample_name = sample_name_v2(

@@ -21,6 +21,7 @@ from biocatalog.operators import quality as Q
 from biocatalog.operators import reports as RP
 from biocatalog.operators import specimens as SP
 from biocatalog.operators.ordering import number_rows
+from biocatalog.operators.joins import case_side
 from biocatalog.plans import catalog as C
 from biocatalog.session import fresh_output_path, run_concurrently
 from biocatalog.streaming import lookup_outcomes as ST
@@ -289,7 +290,8 @@ def storage_by_strategy(spark: SparkSession, root: str) -> DataFrame:
 def order_files_by_case_list(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated files of listed cases numbered as the catalog is written:
     by the case's list position, then by the row's whole-line text."""
-    rows = _files(spark, root).distinct().join(_cases(spark, root).select("case", "first_line_no"), "case")
+    cases = _cases(spark, root)
+    rows = _files(spark, root).distinct().join(case_side(cases.select("case", "first_line_no"), cases), "case")
     text_cols = [c for c in rows.columns if c not in ("source", "first_line_no")]
     text_cols = [c for c in ["case", "aliquot_submitter_id", "alignment", "submitter_id", "experimental_strategy", "data_format", "channel", "file_name", "file_size", "uuid", "md5sum", "state"] if c in text_cols]
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_cols])
@@ -392,8 +394,7 @@ def build_metadata_json(spark: SparkSession, root: str) -> DataFrame:
 
 def _v2_named_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = _joined_rows(spark, root)
-    suffixes = FL.match_suffix_rules(_files(spark, root), _suffix_rules(spark, root))
-    rows = rows.join(suffixes.select("uuid", F.col("suffix").alias("_suffix")), "uuid", "left")
+    rows = FL.with_rule_suffix(rows, _suffix_rules(spark, root), "_suffix")
     _, code = SP.sample_code_columns(F.col("sample_type"), "v2")
     annotated = ~SP.is_blank(F.col("aliquot_annotation"))
     tag = F.when(annotated, F.concat(SP.annotation_code_v2(F.col("aliquot_annotation")), F.lit("_"), SP.aliquot_hash_v2(F.col("aliquot_submitter_id"))))
@@ -484,8 +485,9 @@ def submitted_catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAUL
 
 def catalog_v2(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     files = _files(spark, root)
-    suffixes = FL.match_suffix_rules(files, _suffix_rules(spark, root))
-    return C.catalog_v2(_cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, suffixes, strict)
+    return C.catalog_v2(
+        _cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, _suffix_rules(spark, root), strict
+    )
 
 
 def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None = None, project: str = C.DEFAULT_PROJECT) -> DataFrame:
@@ -506,7 +508,8 @@ def export_catalog_tsv(spark: SparkSession, root: str, out: str | None = None, v
     out = out or fresh_output_path(spark, f"catalog{version[1:]}")
     catalog = catalog_v3(spark, root) if version == "v3" else catalog_v2(spark, root)
     columns = catalog.columns
-    ordered = catalog.join(_cases(spark, root).select("case", "first_line_no"), "case")
+    cases = _cases(spark, root)
+    ordered = catalog.join(case_side(cases.select("case", "first_line_no"), cases), "case")
     FF.write_tsv(
         ordered,
         out,

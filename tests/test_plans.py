@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
 from biocatalog.plans import jobs
 from biocatalog.plans.reference_sql import all_reference_sql
+from tests.helpers import rows
 
 JOBS = sorted(
     name
@@ -42,3 +44,33 @@ def test_job_without_reference_sql_runs_on_odd_rows(spark, data_dir, name):
     nulls, copies and repeated keys, and return whole, non-empty results."""
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "odd"))
     assert df.count() > 0, name
+
+
+CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files"]
+
+
+@pytest.mark.parametrize("name", CASE_KEYED)
+def test_large_tables_never_shuffle_by_case_alone(spark, data_dir, name):
+    """With automatic broadcasts off, as for tables too large for them, a
+    join of a large table with a per-case table on `case` alone is still a
+    broadcast (the case list is proven small), so one case holding many rows
+    is never gathered into one task; results do not change."""
+    root = os.path.join(data_dir, "sf0.01")
+    expected = rows(getattr(jobs, name)(spark, root).collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = getattr(jobs, name)(spark, root)
+        got = rows(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
+    assert re.search(r"BroadcastHashJoin \[case#\d+\], \[case#\d+\], (Inner|LeftSemi)", plan), name
+    assert not re.search(r"SortMergeJoin \[case#\d+\], \[case#\d+\], Inner", plan), name
