@@ -31,6 +31,9 @@ from biocatalog.session import fresh_output_path
 from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, _GENERIC_BODY, _PARSE_OPTIONS, reported_time, status_of
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 OUTCOME_SCHEMA = (
     "entity string, anchor_type string, anchor string, outcome string, first_ok_at timestamp, responses bigint"
 )
@@ -90,12 +93,11 @@ def run_lookup_outcomes(
     out = out or fresh_output_path(spark, "lookup-outcomes")
     updates = os.path.join(out, "updates")
     # De-duplication keeps one entry per distinct response for good (late
-    # copies must still be recognised), so the state lives in RocksDB, on
-    # local disk of the executors and checkpointed with the query.
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    # copies must still be recognised), so unless the cluster picks a state
+    # store itself, the state lives in RocksDB, on local disk of the
+    # executors and checkpointed with the query.
+    if not spark.sparkContext.getConf().contains(STATE_STORE_CONF):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
