@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 
-# Sample types known to the current (v3) catalog: GDC sample type text,
-# short name, one-letter-ish sample code. Exact, case-sensitive text.
+# Sample types known to the current (v3) catalog: sample type text as the metadata service
+# writes it, short name, one-letter-ish sample code. Exact, case-sensitive text.
 SAMPLE_TYPES_V3: list[tuple[str, str, str]] = [
     ("Blood Derived Normal", "blood_normal", "N"),
     ("Solid Tissue Normal", "tissue_normal", "A"),
@@ -46,7 +46,7 @@ SAMPLE_TYPES_V2: list[tuple[str, str, str]] = [
     ("Recurrent Tumor", "recurrent_tumor", "R"),
 ]
 
-# Legacy annotation codes: exact (trimmed) GDC aliquot annotation text and
+# Legacy annotation codes: exact (trimmed) aliquot annotation text of the metadata service and
 # its code, in the order the legacy catalog tests them.
 ANNOTATION_CODES_V2: list[tuple[str, str]] = [
     ("Duplicate item: CCRCC Tumor heterogeneity study aliquot", "HET"),
