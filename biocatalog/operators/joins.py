@@ -61,3 +61,43 @@ def case_side(side: DataFrame, cases: DataFrame) -> DataFrame:
     if set(side.columns) <= set(cases.columns):
         return broadcast_if_small(side, cases.select(*side.columns), CASE_TABLE_ROW_LIMIT)
     return broadcast_if_small(side, None, CASE_TABLE_ROW_LIMIT)
+
+
+# A key with more rows than this on the large side of a join is split.
+HOT_KEY_ROWS = 1_000_000
+# Number of sub-keys a hot key is split into.
+HOT_KEY_BUCKETS = 64
+# Most hot keys split in one join (the largest first); any others join unsplit.
+MAX_HOT_KEYS = 10_000
+
+
+def join_splitting_hot_keys(
+    big: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+    buckets: int = HOT_KEY_BUCKETS,
+) -> DataFrame:
+    """Equi-join of a large table with ``facts`` (at most a few rows per key),
+    where one key may hold a large share of the large table's rows.
+
+    A first pass counts the large table's rows per key (partial aggregation
+    before its shuffle) and keeps the keys above ``hot_rows``, at most the
+    ``MAX_HOT_KEYS`` largest (a global top-k, so the broadcast table has a
+    fixed bound; keys beyond it join exactly, only unsplit). Rows of a hot
+    key get a salt in [0, ``buckets``) from a hash of their own values (so a
+    recomputed task gives the same salt), and the facts of that key are
+    repeated once per salt; every other key has salt 0. The join on key and
+    salt then spreads a hot key over ``buckets`` tasks, whatever the plan
+    around it."""
+    keys = list(keys)
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+    hot = F.broadcast(
+        counts.orderBy(F.col("_n").desc(), *keys).limit(MAX_HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
+    )
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
+    salted_big = big.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_facts = facts.join(hot, keys, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    return salted_big.join(salted_facts, [*keys, "_salt"], how).drop("_salt")

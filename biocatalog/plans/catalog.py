@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from biocatalog.operators import files as FL
 from biocatalog.operators import quality as Q
-from biocatalog.operators.joins import case_side
+from biocatalog.operators.joins import HOT_KEY_ROWS, case_side, join_splitting_hot_keys
 from biocatalog.operators.specimens import (
     ALIQUOT_KEY,
     aliquot_hash_v2,
@@ -279,6 +279,7 @@ def catalog_v2(
     files: DataFrame,
     suffix_rules: DataFrame | None = None,
     strict: bool = True,
+    hot_aliquot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The 17-column legacy catalog.
 
@@ -286,7 +287,9 @@ def catalog_v2(
     None; each file's suffix is matched row by row against them. With
     ``strict`` any legacy error (missing or conflicting aliquot, unhashable
     name, unknown v2 sample type, unreadable file name, wrong methylation
-    strategy) raises; otherwise the offending files are left out.
+    strategy) raises; otherwise the offending files are left out. Files of an
+    aliquot with more than ``hot_aliquot_rows`` file rows are joined to its
+    facts split over several tasks.
     """
     live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
     facts = v2_aliquot_facts(aliquots.join(case_side(live.select("case"), cases), "case", "left_semi"))
@@ -316,7 +319,7 @@ def catalog_v2(
         & ~(FL.is_rna_bam(strategy, fmt) & F.col("result_type").isNull())
         & ~((F.col("source") == "methylation") & ~F.coalesce(strategy == "Methylation Array", F.lit(False)))
     )
-    rows = rows.filter(valid_file).join(facts, ALIQUOT_KEY, "inner")
+    rows = join_splitting_hot_keys(rows.filter(valid_file), facts, ALIQUOT_KEY, "inner", hot_rows=hot_aliquot_rows)
     if suffix_rules is not None:
         rows = FL.with_rule_suffix(rows, suffix_rules, "_suffix")
     else:
