@@ -283,3 +283,17 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert is_small(wide, limit=3, byte_limit=3000)
     assert not is_small(wide, limit=3, byte_limit=2999)
     assert is_small(spark.createDataFrame([], "key string"), limit=0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_splitting_hot_keys_equals_plain_join(spark, how):
+    from biocatalog.operators.joins import join_splitting_hot_keys
+
+    # Key "a" holds most rows (copies included), "z" has no facts, one key is null.
+    big_rows = [("a", i % 50) for i in range(400)] + [("b", 1), ("b", 2), ("z", 3), (None, 4), ("c", 5)]
+    big = spark.createDataFrame(big_rows, "k string, v int")
+    facts = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "w"), ("c", "w2"), (None, "n")], "k string, f string")
+    plain = sorted(map(tuple, big.join(facts, ["k"], how).collect()), key=repr)
+    split = join_splitting_hot_keys(big, facts, ["k"], how, hot_rows=10, buckets=7)
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+    assert split.columns == big.join(facts, ["k"], how).columns
