@@ -81,3 +81,37 @@ def test_per_case_tsv_folders_read_back(spark, scratch):
     reads = FF.scan_reads(spark, root, "submitted_reads").collect()
     assert [(r.alignment, r.file_size) for r in reads] == [("NA", 200000000000)]
     assert FF.scan_reads(spark, root, "harmonized_reads").count() == 0
+
+
+def test_availability_summary_counts_every_catalog_file(spark, data_dir):
+    """The summary over a whole data folder equals a plain count of the legacy
+    catalog's rows: per case, tumor (T), blood normal (N) and tissue normal
+    (A) files of each data type, runs in that order joined by a space."""
+    root = os.path.join(data_dir, "sf0.01")
+    catalog = jobs.catalog_v2(spark, root).collect()
+    codes = {"tumor": "T", "blood_normal": "N", "tissue_normal": "A"}
+    columns = ["WGS.hg19", "WXS.hg19", "RNA.fq", "miRNA.fq", "WGS.hg38", "WXS.hg38", "RNA.hg38", "miRNA.hg38", "MethArray"]
+    short = {"WGS": "WGS", "WXS": "WXS", "RNA-Seq": "RNA", "miRNA-Seq": "miRNA"}
+    counts: dict = {}
+    for r in catalog:
+        key = (r["case"], r["disease"])
+        per_case = counts.setdefault(key, {})
+        if r["data_format"] == "IDAT":
+            column = "MethArray"
+        elif r["experimental_strategy"] in short and r["reference"] in ("hg19", "hg38"):
+            column = f"{short[r['experimental_strategy']]}.{r['reference']}"
+        elif r["experimental_strategy"] in ("RNA-Seq", "miRNA-Seq") and r["reference"] == "NA":
+            column = f"{short[r['experimental_strategy']]}.fq"
+        else:
+            continue
+        code = codes.get(r["short_sample_type"])
+        if column in columns and code:
+            per_case.setdefault(column, {}).setdefault(code, 0)
+            per_case[column][code] += 1
+    expected = {
+        key: {c: " ".join(code * cells.get(c, {}).get(code, 0) for code in "TNA" if cells.get(c, {}).get(code)) for c in columns}
+        for key, cells in counts.items()
+    }
+    got = {(r["case"], r["disease"]): {c: r[c] for c in columns} for r in jobs.case_availability_summary(spark, root).collect()}
+    assert got == expected
+    assert any(v for cells in got.values() for v in cells.values())
