@@ -55,6 +55,15 @@ def broadcast_if_small(
     return F.broadcast(side) if is_small(check, limit, byte_limit) else side
 
 
+def case_sides(cases: DataFrame, *sides: DataFrame) -> list[DataFrame]:
+    """Several per-case tables derived from the case list ``cases`` (their
+    columns all among its columns), broadcast together when one pass proves
+    the case list small."""
+    columns = [c for c in cases.columns if any(c in side.columns for side in sides)]
+    small = is_small(cases.select(*columns), CASE_TABLE_ROW_LIMIT)
+    return [F.broadcast(side) if small else side for side in sides]
+
+
 def case_side(side: DataFrame, cases: DataFrame) -> DataFrame:
     """A per-case table derived from the case list ``cases``, broadcast when
     the case list is proven small (see :func:`broadcast_if_small`)."""

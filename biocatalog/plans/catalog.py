@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from biocatalog.operators import files as FL
 from biocatalog.operators import quality as Q
-from biocatalog.operators.joins import HOT_KEY_ROWS, case_side, join_splitting_hot_keys
+from biocatalog.operators.joins import HOT_KEY_ROWS, case_side, case_sides, join_splitting_hot_keys
 from biocatalog.operators.specimens import (
     ALIQUOT_KEY,
     aliquot_hash_v2,
@@ -292,9 +292,10 @@ def catalog_v2(
     facts split over several tasks.
     """
     live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
-    facts = v2_aliquot_facts(aliquots.join(case_side(live.select("case"), cases), "case", "left_semi"))
+    live_with_disease, live_cases = case_sides(cases, live, live.select("case"))
+    facts = v2_aliquot_facts(aliquots.join(live_cases, "case", "left_semi"))
     if strict:
-        live_files = files.join(case_side(live.select("case"), cases), "case", "left_semi")
+        live_files = files.join(live_cases, "case", "left_semi")
         problems = Q.check_aliquot_consistency(live_files, aliquots).select("check", "severity", "case")
         file_problems = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
         unknown = facts.filter(F.col("code").isNull()).select(
@@ -303,7 +304,7 @@ def catalog_v2(
         Q.raise_on_errors(problems.unionByName(file_problems).unionByName(unknown), "catalog v2")
     facts = facts.filter(
         (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name") & F.col("code").isNotNull()
-    ).join(case_side(live, cases), "case")
+    ).join(live_with_disease, "case")
     name = F.col("file_name")
     fmt = F.col("data_format")
     strategy = F.col("experimental_strategy")
