@@ -7,8 +7,10 @@ that have read groups), then joined once to the unioned file table on
 ``(case, aliquot_submitter_id)``. All naming is column expressions after that
 join, and one final ``distinct`` removes rows equal in every output column
 (repeated file rows and pooled aliquots whose samples agree). Cases are
-restricted by semi joins against small per-case tables, which AQE turns into
-broadcasts at run time when their measured size allows.
+restricted by joins against per-case tables, broadcast when the case list is
+proven small, so the file and aliquot tables are never shuffled by case
+alone; the file join itself is keyed by (case, aliquot) and can be split by
+adaptive execution (v3) or by salting hot aliquots (v2).
 """
 
 from __future__ import annotations
