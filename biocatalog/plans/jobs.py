@@ -574,9 +574,12 @@ def distinct_log_messages(spark: SparkSession, root: str) -> DataFrame:
 # --- graph and streaming ---
 
 
-def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "aligned_reads", out: str | None = None) -> DataFrame:
-    """For every case in the saved lookups, the distinct nodes of
-    ``target_type`` (by default harmonized files) reachable below it.
+def nodes_with_path_to(
+    spark: SparkSession, root: str, target_type: str = "aligned_reads", out: str | None = None, anchor_type: str = "case"
+) -> DataFrame:
+    """For every node of ``anchor_type`` (by default every case) in the saved
+    lookups, the distinct nodes of ``target_type`` (by default harmonized
+    files) reachable below it.
 
     The lookups are staged by entity, the graph rows (every lookup body
     parsed once) are written under ``out``, and the walk reads them back, so
@@ -585,7 +588,7 @@ def nodes_with_path_to(spark: SparkSession, root: str, target_type: str = "align
     responses = R.stage_by_entity(_responses(spark, root), f"{out}/responses")
     SG.graph_rows(responses).write.mode("overwrite").parquet(f"{out}/graph_rows")
     nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows"))
-    anchors = nodes.filter(F.col("type") == "case").select(F.col("id").alias("anchor")).distinct()
+    anchors = nodes.filter(F.col("type") == anchor_type).select(F.col("id").alias("anchor")).distinct()
     return G.nodes_with_path_to(nodes, edges, anchors, target_type)
 
 

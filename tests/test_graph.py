@@ -108,3 +108,15 @@ def test_walk_over_saved_lookups_matches_breadth_first_search(spark, data_dir):
         files = {tuple(r) for r in jobs.nodes_with_path_to(spark, root, "submitted_unaligned_reads").collect()}
         assert files == brute_force(nodes, edges, cases, "submitted_unaligned_reads")
         assert all(row[2] == "submitted_unaligned_reads" for row in files)
+
+
+def test_walk_from_aliquots_matches_breadth_first_search(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    nodes_df, edges_df = SG.graph_from_responses(read_table(spark, root, "api_responses"))
+    nodes = [tuple(r) for r in nodes_df.select("id", "type", "submitter_id").distinct().collect()]
+    edges = [tuple(r) for r in edges_df.select("parent_id", "child_id").collect()]
+    aliquots = sorted({i for i, t, _ in nodes if t == "aliquot"})
+    expected = brute_force(nodes, edges, aliquots, "aligned_reads")
+    got = {tuple(r) for r in jobs.nodes_with_path_to(spark, root, anchor_type="aliquot").collect()}
+    assert got == expected
+    assert expected, "some aliquot leads to a harmonized file"
