@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.operators.files import route
-from biocatalog.operators.joins import case_side
+from biocatalog.operators.joins import case_side, case_sides
 from biocatalog.operators.specimens import filter_dna_aliquots
 from biocatalog.schemas import METHYLATION_COLUMNS, READS_COLUMNS
 from biocatalog.session import run_concurrently
@@ -65,9 +65,15 @@ def decode_methylation(responses: DataFrame, aliquots: DataFrame) -> DataFrame:
 
 def decode_demographics(responses: DataFrame, cases: DataFrame) -> DataFrame:
     """Demographic records of listed cases, with the disease of the case list."""
+    return demographics_of_cases(responses, case_side(cases.select("case", "disease"), cases))
+
+
+def demographics_of_cases(responses: DataFrame, case_diseases: DataFrame) -> DataFrame:
+    """Demographic records of the cases of ``case_diseases`` (case, disease),
+    with that disease."""
     records = R.demographic_elements(responses)
     return (
-        records.join(case_side(cases.select("case", "disease"), cases), "case")
+        records.join(case_diseases, "case")
         .select("case", "disease", "ethnicity", "gender", "race", "days_to_birth")
         .distinct()
     )
@@ -106,10 +112,10 @@ def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTab
             return tables
         return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
 
-    listed = case_side(cases.select("case"), cases)
+    listed, case_diseases = case_sides(cases, cases.select("case"), cases.select("case", "disease"))
     first = wave(
         aliquots=R.decode_aliquots(responses).join(listed, "case", "left_semi"),
-        demographics=decode_demographics(responses, cases),
+        demographics=demographics_of_cases(responses, case_diseases),
     )
     aliquots = first["aliquots"]
     read_groups = wave(
