@@ -20,12 +20,14 @@ def _latest_status() -> Column:
 
 def lookup_outcomes(triaged: DataFrame) -> DataFrame:
     """Per lookup: outcome, attempts (distinct attempt numbers), first ok time,
-    last fetch time, greatest attempt and number of distinct responses."""
+    last fetch time, greatest attempt and number of distinct responses. A
+    lookup has a handful of attempts, so they are counted as the size of a
+    small set: one aggregation, one shuffle."""
     is_ok = F.col("status") == "ok"
     agg = triaged.groupBy(*LOOKUP_KEY).agg(
         F.max(is_ok.cast("int")).alias("_any_ok"),
         _latest_status().alias("_latest"),
-        F.count_distinct("attempt").alias("attempts"),
+        F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"),
         F.min(F.when(is_ok, F.col("fetched_at"))).alias("first_ok_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max("attempt").alias("max_attempt"),
