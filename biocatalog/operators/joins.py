@@ -110,3 +110,43 @@ def join_splitting_hot_keys(
     spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_facts = facts.join(hot, keys, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
     return salted_big.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
+
+
+# A key holding more than this share of a table's rows is always split.
+HOT_SHARE = 1 / 256
+# Number of parts a hot key is split into.
+HOT_PARTS = 64
+
+
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, share: float = HOT_SHARE) -> list[int]:
+    """Hashes of the ``1 / share`` keys with the most rows, from a table of row
+    counts per key. At most that many keys can hold more than ``share`` of all
+    rows each, so every such key is among them, at any table size."""
+    top = counts.select(F.xxhash64(*keys).alias("key"), F.col(rows).alias("n"))
+    return [r.key for r in top.orderBy(F.col("n").desc(), "key").limit(int(1 / share)).collect()]
+
+
+def join_facts(
+    big: DataFrame,
+    facts: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Equi-join of a large table with a table of few rows per key, where one
+    key may hold any share of the large table.
+
+    The rows of a hot key are spread over ``HOT_PARTS`` parts by a hash of
+    ``spread_by`` (default: all columns), so a recomputed task deals them the
+    same way, and the key's facts are repeated once per part. ``hot`` takes the
+    result of :func:`hot_keys` when row counts are at hand; otherwise the large
+    table is counted here first."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if hot is None:
+        hot = hot_keys(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n")
+    is_hot = F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in spread_by or big.columns]), F.lit(HOT_PARTS)).cast("int")
+    parts = F.when(is_hot, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = big.withColumn("_part", F.when(is_hot, part).otherwise(F.lit(0)))
+    return dealt.join(facts.withColumn("_part", F.explode(parts)), [*keys, "_part"], how).drop("_part")
