@@ -27,6 +27,11 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def digest(text: Column) -> Column:
+    """SHA-256 of a normalised text."""
+    return F.sha2(normalised(text), 256)
+
+
 def leading_bits(key: Column, bits: int) -> Column:
     """The first ``bits`` bits of a 64-bit hash, as a number."""
     return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("bigint")

@@ -72,11 +72,10 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, float], size: float = 1.0
     text are dealt to the others in proportion. Equal rows draw the same number.
     A column of the input named ``copy`` is replaced."""
     rates = repetition_rates(docs, targets, size)
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    count = poisson_count(rates[REST], F.col("_key"))
+    drawn = docs.drop("copy").select(F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    count = poisson_count(rates[REST], F.col("key"))
     for source in targets:
-        count = F.when(F.col("source") == source, poisson_count(rates[source], F.col("_key"))).otherwise(count)
-    drawn = docs.withColumn("_key", key).withColumn("_count", count).filter("_count > 0")
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    place = F.xxhash64(F.lit(seed + 1), "_key", "copy")
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_key", "_count", "_place")
+        count = F.when(F.col("doc.source") == source, poisson_count(rates[source], F.col("key"))).otherwise(count)
+    copies = drawn.withColumn("n", count).filter("n > 0").select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    dealt = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy"))
+    return dealt.repartition("place").sortWithinPartitions("place").select("doc.*", "copy")

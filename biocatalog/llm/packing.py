@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +29,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END = (0).to_bytes(4, "little")
 # Words whose tokens a task remembers.
 REMEMBERED = 400_000
-_BLANK_RUN = re.compile(r"\s |^ ")
+_BLANKS = re.compile(r"\s\s|^\s")
 _encoders: dict[int, "Encoder"] = {}
 
 
 class Encoder(dict):
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    The vocabulary never merges across a single blank after a visible
-    character, so a text is encoded blank by blank and the ids of words seen
-    before are looked up."""
+    Where white space stands alone, the vocabulary never merges across its left
+    edge. Such texts are encoded word by word, each with the blank or line feed
+    before it, and words seen before are looked up."""
 
     def __init__(self, ranks: bytes):
         super().__init__()
@@ -44,20 +46,23 @@ class Encoder(dict):
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        found = array("I", self.encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self.ids(" " + word)
+        found = self.ids(word if word.startswith("\n") else " " + word)
         if len(word) <= 64:
             self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        if not text or _BLANK_RUN.search(text):
+        if not text or _BLANKS.search(text):
             return self.ids(text)
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 

@@ -3,9 +3,8 @@
 A text's features are the distinct unigrams and bigrams of its tokens (runs of
 letters, of digits or of other visible characters), and trigrams of one token
 three times over, which any token shares with a sixteenth of the others. Each is
-scaled by the log
-ratio of its frequency in good and in poor texts, and a linear hinge-loss model
-is fitted to the scaled features by dual coordinate descent.
+scaled by the log ratio of its frequency in good and in poor texts, and a linear
+hinge-loss model is fitted to the scaled features by dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from biocatalog.llm.batches import BASE, IS_SPACE, by_slices, mix, span_hashes, spans
 
@@ -106,17 +106,17 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(float(found[0]), 1e-3), float(found[1])
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 42) -> QualityModel:
-    """A model from documents with ``text`` and ``quality`` (1 good, 0 poor; rows
-    with another value or none are left out).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 42) -> QualityModel:
+    """A model from documents (``doc_id, text``) and ``labels`` (``doc_id`` and
+    ``quality``: 1 good, 0 poor; rows with another value or none are left out).
 
-    About ``sample`` documents are used, picked by a hash of their text; a fifth
-    of them sets the score curve. With one class only, every text scores as
-    that class, and 0.5 without labels."""
-    labelled = labelled.filter(F.col("quality").isin(0, 1)).select("text", "quality")
-    total = labelled.count()
-    share = min(1.0, sample / max(1, total))
-    picked = labelled.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(1_000_000 * share))
+    About ``sample`` labels are used, picked by a hash of their id; a fifth of
+    their documents sets the score curve. With one class only, every text scores
+    as that class, and 0.5 without labels."""
+    labels = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    share = min(1.0, sample / max(1, labels.count()))
+    few = labels.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    picked = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "quality")
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         at, found = features(data, offsets)
@@ -146,10 +146,10 @@ def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFr
     null text counts as empty and gets the score of a text without features. An
     input column of the same name is replaced."""
     docs = docs.drop(column)
+    schema = StructType([*docs.schema.fields, StructField(column, DoubleType())])
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found = model.scores(*features(data, offsets), rows.num_rows)
         return pa.record_batch([*rows.columns, pa.array(found)], [*rows.schema.names, column])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(by_slices("text", work), f"{fields}, `{column}` double")
+    return docs.mapInArrow(by_slices("text", work), schema)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biocatalog.llm.storage import stored
@@ -48,12 +48,17 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     found = join_facts(records, same.drop("n"), keys, "left", hot=hot_keys(same, keys, "n"), spread_by=["page_id"])
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
     return found.select(
-        _name("page_id").alias("record_id"), "url", F.when(refers.isNull(), F.col("payload")).alias("payload"), "payload_bytes", "sha1", F.when(refers.isNotNull(), _name(refers)).alias("refers_to")
+        _name(F.col("page_id")).alias("record_id"), "url", F.when(refers.isNull(), F.col("payload")).alias("payload"), "payload_bytes", "sha1", F.when(refers.isNotNull(), _name(refers)).alias("refers_to")
     )
 
 
-def _name(page_id) -> F.Column:
-    return F.concat(F.lit("urn:page:"), F.coalesce((F.col(page_id) if isinstance(page_id, str) else page_id).cast("string"), F.lit("")))
+def _name(page_id: Column) -> Column:
+    return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")))
+
+
+def page_of(record: str) -> Column:
+    """The page id in a record's name; null for a page without one."""
+    return F.nullif(F.substring_index(record, ":", -1), F.lit("")).cast("bigint")
 
 
 def _base32(sha1: bytes) -> str:
