@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.operators.files import route
-from biocatalog.operators.joins import case_side, case_sides
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.operators.specimens import filter_dna_aliquots
 from biocatalog.schemas import METHYLATION_COLUMNS, READS_COLUMNS
 from biocatalog.session import run_concurrently
@@ -28,9 +28,9 @@ ALIGNMENT_OF_ENTITY = {
 }
 
 
-def decode_submitted_reads(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
-    """Submitted files of each read group, from lookups of the entity its
-    library strategy routes to; a file shared by read groups appears once."""
+def submitted_by_read_group(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Submitted files of each read group (column ``anchor``), from lookups of
+    the entity its library strategy routes to."""
     routed = read_groups.select(
         "case", "aliquot_submitter_id", F.col("read_group_submitter_id").alias("anchor"), route(F.col("library_strategy")).alias("route")
     ).filter(F.col("route").isNotNull())
@@ -38,10 +38,15 @@ def decode_submitted_reads(responses: DataFrame, read_groups: DataFrame) -> Data
     for route_name, entity in READS_ENTITY.items():
         files = R.reads_elements(responses, entity)
         matched = routed.filter(F.col("route") == route_name).join(files, "anchor")
-        parts.append(matched.withColumn("alignment", F.lit(ALIGNMENT_OF_ENTITY[entity])).select(*READS_COLUMNS))
+        parts.append(matched.withColumn("alignment", F.lit(ALIGNMENT_OF_ENTITY[entity])).select("anchor", *READS_COLUMNS))
     return parts[0].unionByName(parts[1]).distinct()
 
 
+def decode_submitted_reads(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Submitted files of all read groups; a file that several share appears once."""
+    return submitted_by_read_group(responses, read_groups).select(*READS_COLUMNS).distinct()
+
+
 def decode_harmonized_reads(responses: DataFrame, submitted: DataFrame) -> DataFrame:
     """Harmonized files derived from each submitted file (lookups anchored on
     the submitted file's uuid); case and aliquot come from the submitted file."""
@@ -65,15 +70,9 @@ def decode_methylation(responses: DataFrame, aliquots: DataFrame) -> DataFrame:
 
 def decode_demographics(responses: DataFrame, cases: DataFrame) -> DataFrame:
     """Demographic records of listed cases, with the disease of the case list."""
-    return demographics_of_cases(responses, case_side(cases.select("case", "disease"), cases))
-
-
-def demographics_of_cases(responses: DataFrame, case_diseases: DataFrame) -> DataFrame:
-    """Demographic records of the cases of ``case_diseases`` (case, disease),
-    with that disease."""
     records = R.demographic_elements(responses)
     return (
-        records.join(case_diseases, "case")
+        records.join(cases.select("case", "disease"), "case")
         .select("case", "disease", "ethnicity", "gender", "race", "days_to_birth")
         .distinct()
     )
@@ -112,21 +111,19 @@ def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTab
             return tables
         return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
 
-    listed, case_diseases = case_sides(cases, cases.select("case"), cases.select("case", "disease"))
-    first = wave(
-        aliquots=R.decode_aliquots(responses).join(listed, "case", "left_semi"),
-        demographics=demographics_of_cases(responses, case_diseases),
-    )
+    # A case has few sample lookups, however many aliquots they hold.
+    listed = responses.filter(F.col("entity") == "sample").join(cases.select(F.col("case").alias("anchor")), "anchor", "left_semi")
+    first = wave(aliquots=R.decode_aliquots(listed), demographics=decode_demographics(responses, cases))
     aliquots = first["aliquots"]
     read_groups = wave(
         read_groups=R.decode_read_groups(responses).join(
             aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
         )
     )["read_groups"]
-    with_read_groups = read_groups.select("case").distinct()
+    in_use = join_facts(aliquots, read_groups.select("case").distinct(), "case", "left_semi", hot=frequent_keys(aliquots.select("case"), "case"))
     third = wave(
         submitted_reads=decode_submitted_reads(responses, read_groups),
-        methylation_array=decode_methylation(responses, aliquots).join(with_read_groups, "case", "left_semi"),
+        methylation_array=decode_methylation(responses, in_use),
     )
     submitted = third["submitted_reads"]
     harmonized = wave(harmonized_reads=decode_harmonized_reads(responses, submitted))["harmonized_reads"]
@@ -166,3 +163,37 @@ def discovered_files(tables: DiscoveredTables) -> DataFrame:
     )
     picked = files.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_row"))
     return picked.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in DISCOVERED_FILE_COLUMNS])
+
+
+def preview_rows(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Every path from a read group over its submitted files to the harmonized
+    files derived from them; null where a path ends early."""
+    submitted = submitted_by_read_group(responses, read_groups).withColumnsRenamed({"anchor": "read_group_submitter_id", "uuid": "submitted_uuid"})
+    derived = R.reads_elements(responses, "aligned_reads").select(F.col("anchor").alias("submitted_uuid"), F.col("uuid").alias("harmonized_uuid")).distinct()
+    files = submitted.join(derived, "submitted_uuid", "left")
+    key = ["case", "aliquot_submitter_id", "read_group_submitter_id"]
+    return read_groups.select(*key).distinct().join(files, key, "left")
+
+
+def mark_preview(rows: DataFrame, aliquots: DataFrame, cases: DataFrame) -> DataFrame:
+    """The paths of :func:`preview_rows` with their case's list position and two
+    marks: ``first_read_group`` on all rows of the case's first read group (by
+    its aliquot's least sample, then by name), ``first_harmonized`` on those of
+    its first submitted file that has harmonized files. ``rows`` is read twice."""
+    samples = aliquots.groupBy("case", "aliquot_submitter_id").agg(F.min("sample_submitter_id").alias("_sample"))
+    rows = rows.join(samples, ["case", "aliquot_submitter_id"], "left")
+    group = F.struct("_sample", "aliquot_submitter_id", "read_group_submitter_id")
+    file = F.struct("aliquot_submitter_id", "alignment", "experimental_strategy", "data_format", "file_name", "submitted_uuid")
+    firsts = rows.groupBy("case").agg(F.min(group).alias("_group"), F.min(F.when(F.col("harmonized_uuid").isNotNull(), file)).alias("_file"))
+    per_case = cases.select("case", "case_order").join(firsts, "case")
+    marked = join_facts(rows, per_case, "case", hot=frequent_keys(rows.select("case"), "case"))
+    return marked.select(
+        "case_order",
+        "case",
+        "aliquot_submitter_id",
+        "read_group_submitter_id",
+        "submitted_uuid",
+        "harmonized_uuid",
+        group.eqNullSafe(F.col("_group")).alias("first_read_group"),
+        (F.col("submitted_uuid").isNotNull() & F.col("submitted_uuid").eqNullSafe(F.col("_file.submitted_uuid"))).alias("first_harmonized"),
+    ).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from biocatalog import vocab
 from biocatalog.functions import literal_map
-from biocatalog.operators.joins import case_side, is_small
+from biocatalog.operators.joins import join_facts
 from biocatalog.schemas import FILE_COLUMNS
 
 SOURCES = ("submitted", "harmonized", "methylation")
@@ -57,10 +57,6 @@ def scan_file_tables(files: DataFrame) -> DataFrame:
     return files.select(*cols).distinct()
 
 
-def files_of_cases(files: DataFrame, cases: DataFrame) -> DataFrame:
-    return files.join(case_side(cases.select("case"), cases), "case", "left_semi")
-
-
 # --- file-name derivations ---
 
 TOKEN_PATTERNS = {
@@ -242,8 +238,7 @@ def match_suffix_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
     """Suffix of each file uuid from parsed rules ``(rule_order, key,
     experimental_strategy, suffix)``: every uuid rule on the file's uuid, then
     every aliquot rule whose strategy is the file's or `*`, each in rule
-    order, concatenated. Only files with a match get a row. The rules are
-    broadcast when a count proves them small, joined normally otherwise."""
+    order, concatenated. Only files with a match get a row."""
     keys = files.select("uuid", "aliquot_submitter_id", "experimental_strategy").distinct()
     uuid_rules = rules.filter(F.col("experimental_strategy").isNull()).select(
         F.col("key").alias("uuid"), F.lit(0).alias("_kind"), "rule_order", "suffix"
@@ -255,10 +250,9 @@ def match_suffix_rules(files: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_order",
         "suffix",
     )
-    small = is_small(rules)
-    by_uuid = keys.select("uuid").distinct().join(F.broadcast(uuid_rules) if small else uuid_rules, "uuid")
+    by_uuid = keys.select("uuid").distinct().join(uuid_rules, "uuid")
     by_aliquot = (
-        keys.join(F.broadcast(aliquot_rules) if small else aliquot_rules, "aliquot_submitter_id")
+        keys.join(aliquot_rules, "aliquot_submitter_id")
         .filter((F.col("_rule_strategy") == F.col("experimental_strategy")) | (F.col("_rule_strategy") == "*"))
         .select("uuid", "_kind", "rule_order", "suffix")
     )
@@ -274,9 +268,8 @@ def with_rule_suffix(rows: DataFrame, rules: DataFrame, name: str = "suffix") ->
     is the row's or `*`, each in rule order), null when none matches.
 
     The rules are aggregated per key first (one text per uuid, one sorted
-    array per aliquot) and joined to the rows by two left joins, broadcast
-    when the rules are proven small; the matching is then a per-row filter.
-    The rows are never shuffled or grouped for it."""
+    array per aliquot) and joined to the rows by two left joins; the matching
+    is then a per-row filter."""
     by_uuid = (
         rules.filter(F.col("experimental_strategy").isNull())
         .groupBy(F.col("key").alias("uuid"))
@@ -288,8 +281,6 @@ def with_rule_suffix(rows: DataFrame, rules: DataFrame, name: str = "suffix") ->
         .groupBy(F.col("key").alias("aliquot_submitter_id"))
         .agg(F.array_sort(F.collect_list(F.struct("rule_order", "experimental_strategy", "suffix"))).alias("_aliquot_rules"))
     )
-    if is_small(rules):
-        by_uuid, by_aliquot = F.broadcast(by_uuid), F.broadcast(by_aliquot)
     joined = rows.join(by_uuid, "uuid", "left").join(by_aliquot, "aliquot_submitter_id", "left")
     strategy = F.col("experimental_strategy")
     matched = F.filter(
@@ -299,3 +290,40 @@ def with_rule_suffix(rows: DataFrame, rules: DataFrame, name: str = "suffix") ->
     suffix = F.concat(F.coalesce(F.col("_uuid_suffix"), F.lit("")), F.array_join(F.transform(matched, lambda r: r["suffix"]), ""))
     has_match = F.col("_uuid_suffix").isNotNull() | (F.size(matched) > 0)
     return joined.withColumn(name, F.when(has_match, suffix)).drop("_uuid_suffix", "_aliquot_rules").select(*rows.columns, name)
+
+
+# --- capture regions ---
+
+EXOME_STRATEGIES = ["WXS", "Targeted Sequencing"]
+NO_REGION = ["", "null", "None", "Not Applicable"]
+
+
+def exome_capture_inputs(files: DataFrame, read_groups: DataFrame, cases: DataFrame) -> DataFrame:
+    """Capture target regions of every exome or targeted sequencing file of the
+    listed ``cases``: those of the read groups with its case, aliquot and
+    strategy, and how many of these have none.
+
+    More than one region means that no single target fits the file."""
+    chosen = files.filter(F.col("experimental_strategy").isin(EXOME_STRATEGIES))
+    one = chosen.groupBy("source", "uuid").agg(F.min(F.struct("case", "aliquot_submitter_id", "experimental_strategy")).alias("_f"))
+    one = join_facts(one.select("source", "uuid", "_f.*"), cases.select("case"), "case", "left_semi")
+    region = F.col("target_capture_kit_target_region")
+    groups = (
+        read_groups.filter(F.col("library_strategy").isin(EXOME_STRATEGIES))
+        .groupBy("case", "aliquot_submitter_id", F.col("library_strategy").alias("experimental_strategy"), "read_group_submitter_id")
+        .agg(F.collect_set(F.when(~region.isin(NO_REGION), region)).alias("_regions"))
+    )
+    key = ["case", "aliquot_submitter_id", "experimental_strategy"]
+    targets = groups.groupBy(*key).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_regions")))).alias("_regions"),
+        F.count(F.lit(1)).alias("_groups"),
+        F.count_if(F.size("_regions") == 0).alias("_without"),
+    )
+    return one.join(targets, key, "left").select(
+        "source",
+        "uuid",
+        *key,
+        F.coalesce("_regions", F.array().cast("array<string>")).alias("capture_regions"),
+        F.coalesce("_groups", F.lit(0)).cast("bigint").alias("n_read_groups"),
+        F.coalesce("_without", F.lit(0)).cast("bigint").alias("n_without_region"),
+    )

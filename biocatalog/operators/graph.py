@@ -1,18 +1,16 @@
 """Graph walk: for each anchor, the distinct nodes of a type below it.
 
 The entity graph is a shallow DAG (case, sample, portion, analyte, aliquot,
-read group, submitted file, harmonized file: at most 7 edges deep), so the
-walk is a fixed chain of equi-joins against the edge table, one per level,
-each followed by ``distinct`` so that diamond paths (pooled aliquots, files
-shared by read groups) do not multiply rows. A recursive CTE would return a
-node once per path, which is exactly what the ``distinct`` avoids.
-
-The whole walk is one query. Every hop joins its frontier to the same
-edge table on the child's parent id, so Spark shuffles the edge table once
-and reuses that exchange in every hop; only the frontier moves per hop, and
-only once: it is hash-partitioned by node, which serves both its ``distinct``
-on (anchor, node) and the next join on node. Each hop keeps just the rows
-that reach a target, so the final union is no larger than the result.
+read group, submitted file, harmonized file), so the walk is a fixed chain of
+equi-joins against the edge table, one per level, each followed by ``distinct``
+so that diamond paths (pooled aliquots, files shared by read groups) do not
+multiply rows. A recursive CTE would return a node once per path, which is
+exactly what the ``distinct`` avoids.
+
+The whole walk is one query: every hop joins its frontier to the same edge
+table, whose exchange is reused. A parent with a large share of all edges is
+split over several tasks. Each hop keeps just the rows that reach a target, so
+the final union is no larger than the result.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 7
+from biocatalog.operators.joins import frequent_keys, join_facts
 
 
 def nodes_with_path_to(
@@ -28,7 +26,7 @@ def nodes_with_path_to(
     edges: DataFrame,
     anchors: DataFrame,
     target_type: str,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int,
 ) -> DataFrame:
     """``(anchor, id, type, submitter_id)``: distinct nodes of ``target_type``
     that descend from each anchor within ``max_depth`` edges. An anchor
@@ -44,12 +42,13 @@ def nodes_with_path_to(
     start_by_name = anchors.join(
         node_keys.filter(F.col("submitter_id").isNotNull()).select(F.col("submitter_id").alias("anchor"), "id"), "anchor"
     ).select("anchor", F.col("id").alias("node"))
-    frontier = start_by_id.unionByName(start_by_name).repartition("node").distinct()
+    frontier = start_by_id.unionByName(start_by_name).distinct()
     links = edges.select(F.col("parent_id").alias("node"), F.col("child_id").alias("child")).distinct()
     targets = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node")).distinct()
+    hot = frequent_keys(links, "node")
     found = None
     for _ in range(max_depth):
-        frontier = frontier.join(links, "node").select("anchor", F.col("child").alias("node")).repartition("node").distinct()
+        frontier = join_facts(links, frontier, "node", hot=hot).select("anchor", F.col("child").alias("node")).distinct()
         hit = frontier.join(targets, "node", "left_semi")
         found = hit if found is None else found.unionByName(hit)
     details = nodes.filter(F.col("type") == target_type).select(F.col("id").alias("node"), "type", "submitter_id").distinct()

@@ -1,5 +1,8 @@
-"""Joins against small side tables (user dictionaries and rules, per-case
-tables), broadcast only behind a check that proves their size."""
+"""Joins in which one key may hold any share of the large table's rows.
+
+One study case, and one sample, may hold a large part of all files. Rows of such
+keys are spread over several tasks; all other keys are joined as usual.
+"""
 
 from __future__ import annotations
 
@@ -8,110 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table that is broadcast to every executor: rows and bytes of text.
-BROADCAST_ROW_LIMIT = 100_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-# Per-case tables (one short row per listed case) may have more rows.
-CASE_TABLE_ROW_LIMIT = 2_000_000
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when the table has at most ``limit`` rows whose values, as text,
-    take at most ``byte_limit`` bytes. One pass over at most limit+1 rows."""
-    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
-    rows, size = df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
-    return rows <= limit and size <= byte_limit
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a side table that is normally small (a user dictionary or rule
-    list). It is broadcast when one pass proves it has at most ``limit`` rows
-    and ``BROADCAST_BYTE_LIMIT`` bytes; beyond that the join is planned
-    normally (shuffle, or AQE's own choice)."""
-    side = F.broadcast(small) if is_small(small, limit) else small
-    return big.join(side, on, how)
-
-
-def broadcast_if_small(
-    side: DataFrame,
-    proof: DataFrame | None = None,
-    limit: int = BROADCAST_ROW_LIMIT,
-    byte_limit: int = BROADCAST_BYTE_LIMIT,
-) -> DataFrame:
-    """``side`` hinted for broadcast when ``proof`` (``side`` itself, or a
-    table whose rows include all of ``side``'s, cheaper to check) is proven
-    small; otherwise ``side`` unchanged.
-
-    Used for per-case tables joined on ``case`` alone: broadcast, the large
-    side is not shuffled by case at all, so a case holding a large share of
-    all rows never lands in one task."""
-    check = proof if proof is not None else side
-    return F.broadcast(side) if is_small(check, limit, byte_limit) else side
-
-
-def case_sides(cases: DataFrame, *sides: DataFrame) -> list[DataFrame]:
-    """Several per-case tables derived from the case list ``cases`` (their
-    columns all among its columns), broadcast together when one pass proves
-    the case list small."""
-    columns = [c for c in cases.columns if any(c in side.columns for side in sides)]
-    small = is_small(cases.select(*columns), CASE_TABLE_ROW_LIMIT)
-    return [F.broadcast(side) if small else side for side in sides]
-
-
-def case_side(side: DataFrame, cases: DataFrame) -> DataFrame:
-    """A per-case table derived from the case list ``cases``, broadcast when
-    the case list is proven small (see :func:`broadcast_if_small`)."""
-    if set(side.columns) <= set(cases.columns):
-        return broadcast_if_small(side, cases.select(*side.columns), CASE_TABLE_ROW_LIMIT)
-    return broadcast_if_small(side, None, CASE_TABLE_ROW_LIMIT)
-
-
-# A key with more rows than this on the large side of a join is split.
-HOT_KEY_ROWS = 1_000_000
-# Number of sub-keys a hot key is split into.
-HOT_KEY_BUCKETS = 64
-# Most hot keys split in one join (the largest first); any others join unsplit.
-MAX_HOT_KEYS = 10_000
-
-
-def join_splitting_hot_keys(
-    big: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
-    buckets: int = HOT_KEY_BUCKETS,
-) -> DataFrame:
-    """Equi-join of a large table with ``facts`` (at most a few rows per key),
-    where one key may hold a large share of the large table's rows.
-
-    A first pass counts the large table's rows per key (partial aggregation
-    before its shuffle) and keeps the keys above ``hot_rows``, at most the
-    ``MAX_HOT_KEYS`` largest (a global top-k, so the broadcast table has a
-    fixed bound; keys beyond it join exactly, only unsplit). Rows of a hot
-    key get a salt in [0, ``buckets``) from a hash of their own values (so a
-    recomputed task gives the same salt), and the facts of that key are
-    repeated once per salt; every other key has salt 0. The join on key and
-    salt then spreads a hot key over ``buckets`` tasks, whatever the plan
-    around it."""
-    keys = list(keys)
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-    hot = F.broadcast(
-        counts.orderBy(F.col("_n").desc(), *keys).limit(MAX_HOT_KEYS).select(*keys, F.lit(True).alias("_hot"))
-    )
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
-    salted_big = big.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_facts = facts.join(hot, keys, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
-    return salted_big.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
-
-
 # A key holding more than this share of a table's rows is always split.
 HOT_SHARE = 1 / 256
 # Number of parts a hot key is split into.
@@ -126,6 +25,12 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, share: float = H
     return [r.key for r in top.orderBy(F.col("n").desc(), "key").limit(int(1 / share)).collect()]
 
 
+def frequent_keys(table: DataFrame, keys: str | Sequence[str]) -> list[int]:
+    """:func:`hot_keys` of a table, counted in one pass over its key columns."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return hot_keys(table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n")
+
+
 def join_facts(
     big: DataFrame,
     facts: DataFrame,
@@ -140,11 +45,11 @@ def join_facts(
     The rows of a hot key are spread over ``HOT_PARTS`` parts by a hash of
     ``spread_by`` (default: all columns), so a recomputed task deals them the
     same way, and the key's facts are repeated once per part. ``hot`` takes the
-    result of :func:`hot_keys` when row counts are at hand; otherwise the large
-    table is counted here first."""
+    result of :func:`hot_keys` or :func:`frequent_keys` of a table with the same
+    distribution; otherwise the large table is counted here first."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     if hot is None:
-        hot = hot_keys(big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n")
+        hot = frequent_keys(big, keys)
     is_hot = F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
     part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in spread_by or big.columns]), F.lit(HOT_PARTS)).cast("int")
     parts = F.when(is_hot, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))

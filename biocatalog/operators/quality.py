@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.operators.files import is_rna_bam, rna_bam_label, route
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.operators.specimens import (
     ALIQUOT_KEY,
     annotation_code_v2,
@@ -19,7 +20,7 @@ from biocatalog.operators.specimens import (
     resolve_aliquots,
     sample_code_columns,
 )
-from biocatalog.vocab import UNKNOWN_ANNOTATION_CODE
+from biocatalog.vocab import UNKNOWN_ANNOTATION_CODE, UNKNOWN_SAMPLE_TYPE
 
 
 class DataQualityError(ValueError):
@@ -74,14 +75,12 @@ def check_vocabulary(
     aliquots with read groups (error), sample types unknown to v2 for aliquots
     with files (error), and annotations without a v2 code (warning)."""
     listed = cases.select("case").distinct()
-    rg = read_groups.join(listed, "case", "left_semi")
-    bad_strategy = rg.filter(route(F.col("library_strategy")).isNull()).select(
-        "case", F.col("library_strategy").alias("value")
-    )
-    live_aliquots = aliquots.join(listed, "case", "left_semi")
-    with_rg = live_aliquots.join(rg.select("case").distinct(), "case", "left_semi")
+    # Distinct problem values come first: a case has few, however many rows it holds.
+    strategies = read_groups.filter(route(F.col("library_strategy")).isNull()).select("case", F.col("library_strategy").alias("value"))
+    bad_strategy = strategies.distinct().join(listed, "case", "left_semi")
     _, code_v3 = sample_code_columns(F.col("sample_type"), "v3")
-    bad_v3 = with_rg.filter(code_v3.isNull()).select("case", F.col("sample_type").alias("value"))
+    types = aliquots.filter(code_v3.isNull()).select("case", F.col("sample_type").alias("value")).distinct()
+    bad_v3 = types.join(listed, "case", "left_semi").join(read_groups.select("case").distinct(), "case", "left_semi")
     with_files = aliquots.join(files.select(*ALIQUOT_KEY).distinct(), ALIQUOT_KEY, "left_semi")
     _, code_v2 = sample_code_columns(F.col("sample_type"), "v2")
     bad_v2 = with_files.filter(code_v2.isNull()).select("case", F.col("sample_type").alias("value"))
@@ -128,13 +127,13 @@ def check_aliquot_consistency(files: DataFrame, aliquots: DataFrame) -> DataFram
     return out
 
 
-def file_check_problems(files: DataFrame) -> DataFrame:
-    """Per-file legacy errors as rows ``(check, severity, source, uuid, detail)``:
-    FASTQ without `_R1`/`_R2`, unclassifiable RNA-Seq BAM, methylation row
-    with another strategy. One pass over the table, one array per row."""
+def file_problems() -> Column:
+    """Legacy errors of a file row as an array of ``(check, detail)``: FASTQ
+    without `_R1`/`_R2`, unclassifiable RNA-Seq BAM, methylation row with
+    another strategy."""
     name = F.col("file_name")
     strategy = F.col("experimental_strategy")
-    problems = F.array_compact(
+    return F.array_compact(
         F.array(
             F.when(
                 (F.col("data_format") == "FASTQ") & ~name.contains("_R1") & ~name.contains("_R2"),
@@ -150,8 +149,12 @@ def file_check_problems(files: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def file_check_problems(files: DataFrame) -> DataFrame:
+    """Per-file legacy errors as rows ``(check, severity, source, uuid, detail)``."""
     return (
-        files.select("source", "uuid", F.explode(problems).alias("p"))
+        files.select("source", "uuid", F.explode(file_problems()).alias("p"))
         .select(F.col("p.check").alias("check"), F.lit("error").alias("severity"), "source", "uuid", F.col("p.detail").alias("detail"))
     )
 
@@ -160,6 +163,43 @@ def check_files(files: DataFrame) -> DataFrame:
     return file_check_problems(files).dropDuplicates(["check", "source", "uuid"])
 
 
+def catalog_problem_files(files: DataFrame, cases: DataFrame, aliquots: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Why a catalog leaves a file out or cannot name it: one row per distinct
+    (version, source, uuid, reason) of the listed cases with read groups.
+
+    Both versions leave out files without an aliquot; every other file listed
+    here has a row without a name in that version's catalog."""
+    live = cases.select("case").join(read_groups.select("case").distinct(), "case", "left_semi")
+    own = files.select("source", "uuid", *ALIQUOT_KEY, F.transform(file_problems(), lambda p: p["check"]).alias("_checks")).distinct()
+    own = join_facts(own, live, "case", "left_semi", hot=frequent_keys(files.select("case"), "case"))
+    _, code_v3 = sample_code_columns(F.coalesce("sample_type", F.lit(UNKNOWN_SAMPLE_TYPE)), "v3")
+    no_code = aliquots.groupBy(*ALIQUOT_KEY).agg(F.max(code_v3.isNull()).alias("_no_code_v3"))
+    facts = resolve_aliquots(aliquots).join(no_code, ALIQUOT_KEY)
+    _, code_v2 = sample_code_columns(F.col("sample_type"), "v2")
+    unhashable = ~is_blank(F.col("aliquot_annotation")) & bad_cpt_name(F.col("aliquot_submitter_id"))
+    rows = own.join(facts, ALIQUOT_KEY, "left")
+
+    def reason(version: str, name: str, fires: Column) -> Column:
+        return F.when(fires, F.struct(F.lit(version).alias("version"), F.lit(name).alias("reason")))
+
+    missing = F.col("n_sample_types").isNull()
+    reasons = F.array_compact(
+        F.array(
+            reason("v3", "missing_aliquot", missing),
+            reason("v3", "unknown_sample_type", F.col("_no_code_v3")),
+            reason("v2", "missing_aliquot", missing),
+            reason("v2", "several_sample_types", F.col("n_sample_types") > 1),
+            reason("v2", "several_annotations", F.col("n_annotations") > 1),
+            reason("v2", "bad_cpt_name", unhashable & ~missing),
+            reason("v2", "unknown_sample_type", (F.col("n_sample_types") <= 1) & code_v2.isNull()),
+        )
+    )
+    checks = F.transform("_checks", lambda c: F.struct(F.lit("v2").alias("version"), c.alias("reason")))
+    found = rows.select("source", "uuid", *ALIQUOT_KEY, F.explode(F.concat(reasons, checks)).alias("r"))
+    one = found.groupBy("r.version", "source", "uuid", "r.reason").agg(F.min(F.struct(*ALIQUOT_KEY)).alias("_a"))
+    return one.select("version", "source", "uuid", "reason", "_a.*")
+
+
 def check_uuid_unique(catalog_rows: DataFrame) -> DataFrame:
     """uuids that are null or carry more than one distinct row."""
     rows = catalog_rows.distinct()

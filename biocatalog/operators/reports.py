@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biocatalog.functions import clean_nulls
-from biocatalog.operators.joins import case_side
+from biocatalog.operators.joins import frequent_keys, join_facts
 
 
 def demographics_report(cases: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -21,6 +21,11 @@ def demographics_report(cases: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
+def cases_without_demographics(cases: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Listed cases that have no demographic record."""
+    return cases.join(demographics.select("case").distinct(), "case", "left_anti").select("case_order", "case", "disease")
+
+
 def project_case_counts(cases: DataFrame) -> DataFrame:
     """Per disease (project): its number of listed cases and their sorted names."""
     return cases.groupBy("disease").agg(
@@ -32,7 +37,7 @@ def storage_by_strategy(files: DataFrame, cases: DataFrame) -> DataFrame:
     """Bytes and files per (disease, strategy, alignment), each (source, uuid)
     counted once at its largest size. Two grouped aggregations, both partial
     (map-side) before their shuffle."""
-    listed = files.join(case_side(cases.select("case", "disease"), cases), "case")
+    listed = join_facts(files, cases.select("case", "disease"), "case", hot=frequent_keys(files.select("case"), "case"))
     per_file = listed.groupBy("source", "uuid").agg(
         F.max("file_size").alias("file_size"),
         F.min(F.struct("case", "disease", "experimental_strategy", "alignment")).alias("_f"),

@@ -21,7 +21,7 @@ from biocatalog.functions import (
     literal_map,
     split_notes,
 )
-from biocatalog.operators.joins import case_side, join_small
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.schemas import ALIQUOT_COLUMNS
 
 ALIQUOT_KEY = ["case", "aliquot_submitter_id"]
@@ -38,7 +38,7 @@ def clean_aliquots(aliquot_rows: DataFrame, distinct: bool = True) -> DataFrame:
 
 def aliquots_of_cases(aliquots: DataFrame, cases: DataFrame) -> DataFrame:
     """Aliquot rows whose case is among ``cases`` (a table with a `case` column)."""
-    return aliquots.join(case_side(cases.select("case"), cases), "case", "left_semi")
+    return join_facts(aliquots, cases.select("case"), "case", "left_semi", hot=frequent_keys(aliquots.select("case"), "case"))
 
 
 def filter_dna_aliquots(aliquots: DataFrame) -> DataFrame:
@@ -94,14 +94,16 @@ def lookup_annotation_codes_user(aliquots: DataFrame, codes: DataFrame) -> DataF
     """Annotation codes from a user dictionary ``(aliquot_annotation, ann_code)``.
 
     The trimmed annotation must equal a dictionary entry exactly; no match
-    gives `UNK`. The dictionary is joined behind a size check.
+    gives `UNK`.
     """
-    dictionary = codes.select(F.col("aliquot_annotation").alias("_text"), "ann_code")
-    annotated = annotated_aliquots(aliquots).withColumn("_text", F.trim("aliquot_annotation"))
-    return (
-        join_small(annotated, dictionary, "_text", "left")
-        .select(*ALIQUOT_KEY, "aliquot_annotation", F.coalesce("ann_code", F.lit(vocab.UNKNOWN_ANNOTATION_CODE)).alias("ann_code"))
-    )
+    return with_user_codes(annotated_aliquots(aliquots), codes).select(*ALIQUOT_KEY, "aliquot_annotation", "ann_code")
+
+
+def with_user_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """``rows`` with the code ``ann_code`` of their annotation in a user dictionary."""
+    dictionary = codes.select(F.col("aliquot_annotation").alias("_text"), F.col("ann_code").alias("_code"))
+    matched = rows.withColumn("_text", F.trim("aliquot_annotation")).join(dictionary, "_text", "left")
+    return matched.withColumn("ann_code", F.coalesce("_code", F.lit(vocab.UNKNOWN_ANNOTATION_CODE))).drop("_text", "_code")
 
 
 def merge_annotation_notes(aliquots: DataFrame) -> DataFrame:

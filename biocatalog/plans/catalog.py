@@ -2,15 +2,15 @@
 name and metadata record.
 
 Plan shape (both versions): the aliquot side is reduced first (cleaned,
-projected to the facts a catalog uses, de-duplicated, restricted to cases
-that have read groups), then joined once to the unioned file table on
+projected to the facts a catalog uses, de-duplicated, restricted to listed
+cases that have read groups), then joined once to the unioned file table on
 ``(case, aliquot_submitter_id)``. All naming is column expressions after that
 join, and one final ``distinct`` removes rows equal in every output column
-(repeated file rows and pooled aliquots whose samples agree). Cases are
-restricted by joins against per-case tables, broadcast when the case list is
-proven small, so the file and aliquot tables are never shuffled by case
-alone; the file join itself is keyed by (case, aliquot) and can be split by
-adaptive execution (v3) or by salting hot aliquots (v2).
+(repeated file rows and pooled aliquots whose samples agree). In the join on
+``case`` alone, cases with a large share of all aliquots are split.
+
+Every file of these cases with a matching aliquot has a row. A file that fails
+a check or has an unknown sample type has no name there.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from biocatalog.operators import files as FL
 from biocatalog.operators import quality as Q
-from biocatalog.operators.joins import HOT_KEY_ROWS, case_side, case_sides, join_splitting_hot_keys
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.operators.specimens import (
     ALIQUOT_KEY,
     aliquot_hash_v2,
@@ -29,7 +29,9 @@ from biocatalog.operators.specimens import (
     annotation_code_v2,
     is_blank,
     sample_code_columns,
+    with_user_codes,
 )
+from biocatalog.vocab import UNKNOWN_SAMPLE_TYPE
 
 DEFAULT_PROJECT = "PROJECT"
 
@@ -107,8 +109,10 @@ def metadata_json(tag: Column, annotation: Column, sample: Column, lane: Column,
 
 
 def v3_aliquot_facts(aliquots: DataFrame) -> DataFrame:
-    """Distinct per-aliquot facts a v3 row uses, with tag, class and codes."""
-    facts = aliquots.select(*ALIQUOT_KEY, "sample_type", "preservation_method", "aliquot_annotation").distinct()
+    """Distinct per-aliquot facts a v3 row uses, with tag, class and codes. A
+    missing sample type reads as `unknown`."""
+    sample_type = F.coalesce("sample_type", F.lit(UNKNOWN_SAMPLE_TYPE)).alias("sample_type")
+    facts = aliquots.select(*ALIQUOT_KEY, sample_type, "preservation_method", "aliquot_annotation").distinct()
     short, code = sample_code_columns(F.col("sample_type"), "v3")
     return facts.select(
         "*",
@@ -136,12 +140,6 @@ def with_v3_derivations(rows: DataFrame) -> DataFrame:
     return with_tokens.withColumn("data_variety", variety)
 
 
-def catalog_v3_rows(files: DataFrame, aliquots: DataFrame) -> DataFrame:
-    """Files joined to aliquot facts with every v3 derivation, one row per
-    (file row, distinct aliquot facts); includes rows with unknown codes."""
-    return with_v3_derivations(files.join(v3_aliquot_facts(aliquots), ALIQUOT_KEY, "inner"))
-
-
 # Columns a v3 catalog row is computed from.
 _V3_INPUTS = [
     "case",
@@ -167,6 +165,12 @@ _V3_INPUTS = [
 ]
 
 
+def _of_live_cases(facts: DataFrame, aliquots: DataFrame, cases: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Aliquot facts of the listed cases with read groups, with their disease."""
+    live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
+    return join_facts(facts, live, "case", hot=frequent_keys(aliquots.select("case"), "case"))
+
+
 def catalog_v3(
     cases: DataFrame,
     aliquots: DataFrame,
@@ -180,18 +184,15 @@ def catalog_v3(
     ``cases``: (case, disease) of the case list; ``aliquots``: cleaned aliquot
     rows; ``files``: the unioned file table. With ``strict`` an unknown sample
     type among catalogued aliquots raises :class:`DataQualityError`; otherwise
-    those files are left out (and reported by ``check_vocabulary``).
+    their files have no name (``catalog_problem_files`` lists them).
     """
-    # Listed cases with read groups; joining the (small) aliquot facts to them
-    # both restricts the aliquots to catalogued cases and brings the disease.
-    live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
-    facts = v3_aliquot_facts(aliquots).join(case_side(live, cases), "case")
+    facts = _of_live_cases(v3_aliquot_facts(aliquots), aliquots, cases, read_groups)
     if strict:
         bad = facts.filter(F.col("code").isNull()).select(
             F.lit("unknown_sample_type_v3").alias("check"), F.lit("error").alias("severity"), "case", "sample_type"
         )
         Q.raise_on_errors(bad, "catalog v3")
-    inputs = files.join(facts.filter(F.col("code").isNotNull()), ALIQUOT_KEY, "inner").select(*_V3_INPUTS)
+    inputs = files.join(facts, ALIQUOT_KEY, "inner").select(*_V3_INPUTS)
     rows = with_v3_derivations(inputs)
     name = dataset_name_v3(
         F.col("case"),
@@ -235,13 +236,14 @@ def catalog_v3(
 # --- v2 ---
 
 
-def v2_aliquot_facts(aliquots: DataFrame) -> DataFrame:
+def v2_aliquot_facts(aliquots: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """One row per aliquot: its sample type and annotation (with the number
     of distinct values of each, to detect conflicts), its sorted sample ids,
     legacy code, short name, annotation code and tag. One grouped aggregation
     with one shuffle: distinct values are counted as the sizes of small
     per-aliquot sets, which, unlike ``count_distinct``, needs no expanded
-    second aggregation."""
+    second aggregation. ``codes`` is a user dictionary of annotation codes that
+    replaces the built-in one."""
     resolved = aliquots.groupBy(*ALIQUOT_KEY).agg(
         F.min("sample_type").alias("sample_type"),
         F.min("aliquot_annotation").alias("aliquot_annotation"),
@@ -251,13 +253,16 @@ def v2_aliquot_facts(aliquots: DataFrame) -> DataFrame:
     )
     short, code = sample_code_columns(F.col("sample_type"), "v2")
     annotated = ~is_blank(F.col("aliquot_annotation"))
-    ann_code = F.when(annotated, annotation_code_v2(F.col("aliquot_annotation")))
+    if codes is None:
+        resolved = resolved.withColumn("ann_code", annotation_code_v2(F.col("aliquot_annotation")))
+    else:
+        resolved = with_user_codes(resolved, codes)
     hashed = aliquot_hash_v2(F.col("aliquot_submitter_id"))
     return resolved.select(
         "*",
         short.alias("short_name"),
         code.alias("code"),
-        F.when(annotated, F.concat(ann_code, F.lit("_"), hashed)).alias("aliquot_tag"),
+        F.when(annotated, F.concat("ann_code", F.lit("_"), hashed)).alias("aliquot_tag"),
         (annotated & Q.bad_cpt_name(F.col("aliquot_submitter_id"))).alias("bad_cpt_name"),
     )
 
@@ -274,39 +279,35 @@ def sample_name_v2(case: Column, name_part: Column, part: Column, has_part: Colu
     return F.when(ok, F.concat(head, F.coalesce(suffix, F.lit(""))))
 
 
-def catalog_v2(
+def legacy_rows(
     cases: DataFrame,
     aliquots: DataFrame,
     read_groups: DataFrame,
     files: DataFrame,
     suffix_rules: DataFrame | None = None,
     strict: bool = True,
-    hot_aliquot_rows: int = HOT_KEY_ROWS,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
-    """The 17-column legacy catalog.
+    """The rows of the legacy catalog, with the files' ``source`` and ``alignment``.
 
     ``suffix_rules``: parsed user suffix rules (``scan_suffix_rules``), or
-    None; each file's suffix is matched row by row against them. With
-    ``strict`` any legacy error (missing or conflicting aliquot, unhashable
-    name, unknown v2 sample type, unreadable file name, wrong methylation
-    strategy) raises; otherwise the offending files are left out. Files of an
-    aliquot with more than ``hot_aliquot_rows`` file rows are joined to its
-    facts split over several tasks.
+    None; ``codes``: a user dictionary of annotation codes, or None for the
+    built-in one. With ``strict`` any legacy error (missing or conflicting
+    aliquot, unhashable name, unknown v2 sample type, unreadable file name,
+    wrong methylation strategy) raises; otherwise such files have no name.
     """
-    live = cases.select("case", "disease").join(read_groups.select("case").distinct(), "case", "left_semi")
-    live_with_disease, live_cases = case_sides(cases, live, live.select("case"))
-    facts = v2_aliquot_facts(aliquots.join(live_cases, "case", "left_semi"))
+    facts = _of_live_cases(v2_aliquot_facts(aliquots, codes), aliquots, cases, read_groups)
     if strict:
-        live_files = files.join(live_cases, "case", "left_semi")
+        live = cases.select("case").join(read_groups.select("case").distinct(), "case", "left_semi")
+        live_files = join_facts(files, live, "case", "left_semi")
         problems = Q.check_aliquot_consistency(live_files, aliquots).select("check", "severity", "case")
-        file_problems = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
+        of_files = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
         unknown = facts.filter(F.col("code").isNull()).select(
             F.lit("unknown_sample_type_v2").alias("check"), F.lit("error").alias("severity"), "case"
         )
-        Q.raise_on_errors(problems.unionByName(file_problems).unionByName(unknown), "catalog v2")
-    facts = facts.filter(
-        (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name") & F.col("code").isNotNull()
-    ).join(live_with_disease, "case")
+        Q.raise_on_errors(problems.unionByName(of_files).unionByName(unknown), "catalog v2")
+    sound = (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name")
+    facts = facts.withColumn("sound_aliquot", sound)
     name = F.col("file_name")
     fmt = F.col("data_format")
     strategy = F.col("experimental_strategy")
@@ -316,13 +317,9 @@ def catalog_v2(
         rtype.alias("result_type"),
         F.when(fmt == "FASTQ", fastq_read(name)).when((fmt == "IDAT") | FL.is_rna_bam(strategy, fmt), rtype).alias("part"),
         ((fmt == "FASTQ") | (fmt == "IDAT") | FL.is_rna_bam(strategy, fmt)).alias("has_part"),
+        (F.size(Q.file_problems()) == 0).alias("sound_file"),
     )
-    valid_file = (
-        ~((fmt == "FASTQ") & F.col("part").isNull())
-        & ~(FL.is_rna_bam(strategy, fmt) & F.col("result_type").isNull())
-        & ~((F.col("source") == "methylation") & ~F.coalesce(strategy == "Methylation Array", F.lit(False)))
-    )
-    rows = join_splitting_hot_keys(rows.filter(valid_file), facts, ALIQUOT_KEY, "inner", hot_rows=hot_aliquot_rows)
+    rows = rows.join(facts, ALIQUOT_KEY)
     if suffix_rules is not None:
         rows = FL.with_rule_suffix(rows, suffix_rules, "_suffix")
     else:
@@ -343,7 +340,7 @@ def catalog_v2(
         F.when(nonempty(F.col("_suffix")).isNotNull(), F.concat(F.lit("local_meta="), F.col("_suffix"))),
     )
     return rows.select(
-        sample_name.alias("sample_name"),
+        F.when(F.col("sound_file") & F.col("sound_aliquot"), sample_name).alias("sample_name"),
         "case",
         "disease",
         "experimental_strategy",
@@ -360,4 +357,11 @@ def catalog_v2(
         "sample_id",
         metadata.alias("sample_metadata"),
         "aliquot_annotation",
-    ).distinct()
+        "source",
+        "alignment",
+    )
+
+
+def catalog_v2(*tables: DataFrame, **options) -> DataFrame:
+    """The 17-column legacy catalog; arguments as for :func:`legacy_rows`."""
+    return legacy_rows(*tables, **options).select(*CATALOG_V2_COLUMNS).distinct()

@@ -8,10 +8,13 @@ its written result back so the returned plan starts from durable files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biocatalog.functions import clean_nulls
+from biocatalog.operators import changes as CH
 from biocatalog.operators import discovery as D
 from biocatalog.operators import graph as G
 from biocatalog.operators import files as FL
@@ -21,9 +24,9 @@ from biocatalog.operators import quality as Q
 from biocatalog.operators import reports as RP
 from biocatalog.operators import specimens as SP
 from biocatalog.operators.ordering import number_rows
-from biocatalog.operators.joins import case_side
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.plans import catalog as C
-from biocatalog.session import fresh_output_path, run_concurrently
+from biocatalog.session import fresh_output_path, remove_output, run_concurrently
 from biocatalog.streaming import lookup_outcomes as ST
 from biocatalog.sources import case_list as CL
 from biocatalog.sources import flat_files as FF
@@ -31,6 +34,8 @@ from biocatalog.sources import graph as SG
 from biocatalog.sources import responses as R
 from biocatalog.sources.tables import read_optional_table, read_table
 
+log = logging.getLogger(__name__)
+
 
 # --- loading ---
 
@@ -173,9 +178,21 @@ def discover_files_from_responses(spark: SparkSession, root: str, out: str | Non
     written = run_concurrently(
         {"coverage_report": lambda: save(coverage, "coverage_report"), "files": lambda: save(D.discovered_files(tables), "files")}
     )
+    remove_output(spark, f"{out}/responses")
     return written["files"]
 
 
+def preview_discovery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every path of the listed cases from read group to harmonized file, with
+    marks for where a preview of a case would stop. A preview is a filter on
+    ``case_order`` and the marks."""
+    out = out or fresh_output_path(spark, "discovery")
+    discover_files_from_responses(spark, root, out)
+    found = {name: spark.read.parquet(f"{out}/{name}") for name in ("aliquots", "read_groups")}
+    D.preview_rows(_responses(spark, root), found["read_groups"]).write.mode("overwrite").parquet(f"{out}/preview")
+    return D.mark_preview(spark.read.parquet(f"{out}/preview"), found["aliquots"], _ranked_cases(spark, root))
+
+
 # --- specimens ---
 
 
@@ -290,8 +307,9 @@ def storage_by_strategy(spark: SparkSession, root: str) -> DataFrame:
 def order_files_by_case_list(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated files of listed cases numbered as the catalog is written:
     by the case's list position, then by the row's whole-line text."""
-    cases = _cases(spark, root)
-    rows = _files(spark, root).distinct().join(case_side(cases.select("case", "first_line_no"), cases), "case")
+    files = _files(spark, root)
+    positions = _cases(spark, root).select("case", "first_line_no")
+    rows = join_facts(files.distinct(), positions, "case", hot=frequent_keys(files.select("case"), "case"))
     text_cols = [c for c in rows.columns if c not in ("source", "first_line_no")]
     text_cols = [c for c in ["case", "aliquot_submitter_id", "alignment", "submitter_id", "experimental_strategy", "data_format", "channel", "file_name", "file_size", "uuid", "md5sum", "state"] if c in text_cols]
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in text_cols])
@@ -307,7 +325,7 @@ def preview_first_case(spark: SparkSession, root: str) -> DataFrame:
     read_groups = _table(spark, root, "read_group_rows").select(*SP.ALIQUOT_KEY).distinct()
     files = _table(spark, root, "submitted_files").join(F.broadcast(first), "case", "left_semi")
     return (
-        files.join(read_groups, SP.ALIQUOT_KEY, "left_semi")
+        files.join(read_groups.join(F.broadcast(first), "case", "left_semi"), SP.ALIQUOT_KEY, "left_semi")
         .select("case", "aliquot_submitter_id", "file_name", "uuid", "experimental_strategy")
         .distinct()
     )
@@ -457,6 +475,12 @@ def check_files(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_files(_files(spark, root))
 
 
+def catalog_problem_files(spark: SparkSession, root: str) -> DataFrame:
+    """To read before publishing: every file that a catalog leaves out or
+    cannot name, with the reasons."""
+    return Q.catalog_problem_files(_files(spark, root), _cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"))
+
+
 # --- catalogs and reports ---
 
 
@@ -483,11 +507,13 @@ def submitted_catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAUL
     )
 
 
+def _legacy_rows(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    files, rules = _files(spark, root), _suffix_rules(spark, root)
+    return C.legacy_rows(_cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, rules, strict)
+
+
 def catalog_v2(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    files = _files(spark, root)
-    return C.catalog_v2(
-        _cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, _suffix_rules(spark, root), strict
-    )
+    return _legacy_rows(spark, root, strict).select(*C.CATALOG_V2_COLUMNS).distinct()
 
 
 def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None = None, project: str = C.DEFAULT_PROJECT) -> DataFrame:
@@ -501,31 +527,86 @@ def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None =
     return C.catalog_v3(_cases(spark, root), aliquots, tables["read_groups"], files, project, strict=False)
 
 
+def catalog_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """For the move from the legacy to the current catalog: each file's name in
+    both, and how many files share it."""
+    return CH.name_crosswalk(catalog_v2(spark, root), catalog_v3(spark, root))
+
+
+def exome_capture_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Capture target regions of the listed cases' exome and targeted files."""
+    files = _files(spark, root).filter(F.col("source").isin("submitted", "harmonized"))
+    return FL.exome_capture_inputs(files, _table(spark, root, "read_group_rows"), _cases(spark, root))
+
+
+def catalogs_from_case_folders(spark: SparkSession, folder: str, project: str = C.DEFAULT_PROJECT) -> DataFrame:
+    """Both catalogs of a stored discovery run, in one form (column ``version``).
+
+    ``folder`` holds the text files ``cases.txt``, ``suffix_rules.txt`` and
+    ``annotation_codes.txt`` and, under ``cases/<case>/``, each case's
+    tab-separated tables. The legacy catalog takes its annotation codes from the
+    given dictionary."""
+    cases = CL.listed_cases(FF.read_lines(spark, f"{folder}/cases.txt", "line_no"))
+    rules = CL.scan_suffix_rules(FF.read_lines(spark, f"{folder}/suffix_rules.txt", "rule_order"))
+    codes = FF.scan_annotation_codes(spark, f"{folder}/annotation_codes.txt")
+    tables = f"{folder}/cases"
+    aliquots, read_groups = FF.scan_aliquots(spark, tables), FF.scan_reads(spark, tables, "read_groups")
+    files = FL.union_file_sources(
+        FF.scan_reads(spark, tables, "submitted_reads"), FF.scan_reads(spark, tables, "harmonized_reads"), FF.scan_methylation(spark, tables)
+    )
+    v3 = C.catalog_v3(cases, aliquots, read_groups, files, project, strict=False)
+    v2 = C.catalog_v2(cases, aliquots, read_groups, files, rules, strict=False, codes=codes)
+    shared = ["case", "disease", "experimental_strategy"]
+    file = ["filename", "filesize", "data_format", "uuid", "md5", "metadata"]
+    v2 = v2.withColumnsRenamed({"UUID": "uuid", "MD5": "md5", "sample_metadata": "metadata"})
+    return v3.select(
+        F.lit("v3").alias("version"), F.col("dataset_name").alias("name"), *shared, "sample_type", F.col("specimen_name").alias("specimen"), *file
+    ).unionByName(
+        v2.select(
+            F.lit("v2").alias("version"),
+            F.col("sample_name").alias("name"),
+            *shared,
+            F.col("short_sample_type").alias("sample_type"),
+            F.col("aliquot").alias("specimen"),
+            *file,
+        )
+    )
+
+
 def export_catalog_tsv(spark: SparkSession, root: str, out: str | None = None, version: str = "v3") -> DataFrame:
     """Write a catalog as unquoted TSV, cases in list order and then rows by
     whole-line text, with the version's header line (v2's starts with `# `);
-    returns the written lines. An empty v3 catalog writes nothing."""
+    returns the written lines. An empty v3 catalog has no header line either.
+    Earlier output in ``out`` is replaced."""
     out = out or fresh_output_path(spark, f"catalog{version[1:]}")
     catalog = catalog_v3(spark, root) if version == "v3" else catalog_v2(spark, root)
     columns = catalog.columns
-    cases = _cases(spark, root)
-    ordered = catalog.join(case_side(cases.select("case", "first_line_no"), cases), "case")
+    staged = fresh_output_path(spark, "catalog-rows")
+    catalog.write.parquet(staged)
+    ordered = join_facts(spark.read.schema(catalog.schema).parquet(staged), _cases(spark, root).select("case", "first_line_no"), "case")
     FF.write_tsv(
         ordered,
         out,
         header="plain" if version == "v3" else "hash",
         order_by=["first_line_no"],
         columns=columns,
-        write_if_empty=version != "v3",
+        header_if_empty=version != "v3",
     )
-    try:
-        return spark.read.text(out).withColumnRenamed("value", "line")
-    except Exception:
-        return spark.createDataFrame([], "line string")
+    remove_output(spark, staged)
+    return spark.read.schema("line string").text(out)
 
 
-def demographics_report(spark: SparkSession, root: str) -> DataFrame:
-    return RP.demographics_report(_ranked_cases(spark, root), _table(spark, root, "demographic_rows"))
+def demographics_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Demographic records of the listed cases in list order. Writes them under
+    ``out`` as ``report``, and as ``missing_cases`` the listed cases without a
+    record, of which a warning tells the number."""
+    out = out or fresh_output_path(spark, "demographics")
+    cases, records = _ranked_cases(spark, root), _table(spark, root, "demographic_rows")
+    RP.demographics_report(cases, records).write.mode("overwrite").parquet(f"{out}/report")
+    RP.cases_without_demographics(cases, records).orderBy("case_order").write.mode("overwrite").parquet(f"{out}/missing_cases")
+    if missing := spark.read.parquet(f"{out}/missing_cases").count():
+        log.warning("%d listed cases have no demographic record; see %s/missing_cases", missing, out)
+    return spark.read.parquet(f"{out}/report").orderBy("case_order")
 
 
 def project_case_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -534,8 +615,9 @@ def project_case_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def case_availability_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per case, how many tumor (T), normal (N) and tissue-normal (A) files
-    each data type has, from the v2 view of the catalog."""
-    catalog = catalog_v2(spark, root)
+    each data type has, by the legacy catalog's rows and the files' alignment."""
+    columns = [*C.CATALOG_V2_COLUMNS, "source", "alignment"]
+    catalog = _legacy_rows(spark, root).select(*columns).distinct()
     code = F.try_element_at(
         F.create_map(*[F.lit(x) for pair in [("tumor", "T"), ("blood_normal", "N"), ("tissue_normal", "A")] for x in pair]),
         F.col("short_sample_type"),
@@ -544,11 +626,8 @@ def case_availability_summary(spark: SparkSession, root: str) -> DataFrame:
         "case",
         "disease",
         "experimental_strategy",
-        F.when(F.col("reference") == "hg19", "submitted_aligned")
-        .when(F.col("reference") == "hg38", "harmonized")
-        .when(F.col("data_format").isin("FASTQ", "BAM"), "submitted_unaligned")
-        .alias("alignment"),
-        F.when(F.col("data_format") == "IDAT", "methylation").otherwise("reads").alias("source"),
+        "alignment",
+        "source",
         code.alias("code"),
     )
     return RP.case_availability_summary(rows)
@@ -587,9 +666,11 @@ def nodes_with_path_to(
     out = out or fresh_output_path(spark, "graph")
     responses = R.stage_by_entity(_responses(spark, root), f"{out}/responses")
     SG.graph_rows(responses).write.mode("overwrite").parquet(f"{out}/graph_rows")
-    nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows"))
+    remove_output(spark, f"{out}/responses")
+    above = SG.types_above(target_type)
+    nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows").filter(F.col("type").isin(list(above))))
     anchors = nodes.filter(F.col("type") == anchor_type).select(F.col("id").alias("anchor")).distinct()
-    return G.nodes_with_path_to(nodes, edges, anchors, target_type)
+    return G.nodes_with_path_to(nodes, edges, anchors, target_type, max(1, above.get(anchor_type, 0)))
 
 
 def stream_lookup_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -615,13 +615,13 @@ SELECT DISTINCT * FROM (
 
 # --- catalog-level, v3 ---
 
-def _v3_join(files: str, name: str) -> str:
+def _v3_join(files: str, name: str, sample_type: str = "sample_type") -> str:
     return f"""{CLEAN_ALIQUOTS}, {files}, {SAMPLE_V3},
 j AS (
     SELECT f.*, s.sample_submitter_id, s.sample_type, s.preservation_method, s.aliquot_annotation
     FROM (SELECT DISTINCT * FROM {name}) f
-    JOIN (SELECT DISTINCT "case", aliquot_submitter_id, sample_submitter_id, sample_type, preservation_method,
-                 aliquot_annotation FROM clean) s USING ("case", aliquot_submitter_id)
+    JOIN (SELECT DISTINCT "case", aliquot_submitter_id, sample_submitter_id, {sample_type} AS sample_type,
+                 preservation_method, aliquot_annotation FROM clean) s USING ("case", aliquot_submitter_id)
 ), v3 AS (
     SELECT j.*, {_ANN_CLASS} AS ann_class,
            {_ANN_CLASS} || '_' || {_CRC32_HEX.format(text='aliquot_submitter_id')} AS aliquot_tag,
@@ -634,9 +634,9 @@ j AS (
 
 
 # Per-row views of the join use the files as stored; catalogs read `NA` for
-# a missing alignment.
+# a missing alignment and `unknown` for a missing sample type.
 _V3_JOIN = _v3_join(RAW_FILES, "raw_files")
-_V3_CATALOG_JOIN = _v3_join(FILES, "files")
+_V3_CATALOG_JOIN = _v3_join(FILES, "files", "coalesce(sample_type, 'unknown')")
 
 NAME_DATASETS_V3_SQL = f"""WITH {_V3_JOIN}
 SELECT source, "case", aliquot_submitter_id, sample_submitter_id, uuid,
@@ -665,8 +665,8 @@ _STRATEGY_V3 = (
 def _catalog_v3(source_filter: str) -> str:
     return f"""WITH {LISTED}, {_V3_CATALOG_JOIN}
 SELECT DISTINCT
-       concat_ws('.', v3."case", CASE WHEN ann_class <> 'ALQ' THEN aliquot_tag END, name_part,
-                 nullif(data_variety, ''), code, CASE WHEN alignment = 'harmonized' THEN 'hg38' END) AS dataset_name,
+       CASE WHEN code IS NOT NULL THEN concat_ws('.', v3."case", CASE WHEN ann_class <> 'ALQ' THEN aliquot_tag END,
+            name_part, nullif(data_variety, ''), code, CASE WHEN alignment = 'harmonized' THEN 'hg38' END) END AS dataset_name,
        v3."case", l.disease, {_STRATEGY_V3} AS experimental_strategy, short_name AS sample_type,
        aliquot_submitter_id AS specimen_name, file_name AS filename, file_size AS filesize, data_format,
        data_variety, alignment, 'PROJECT' AS project, uuid, md5sum AS md5,
@@ -676,7 +676,7 @@ SELECT DISTINCT
            'index', nullif("index", ''), 'gdc_sample_type', nullif(sample_type, ''), 'state', nullif(state, ''),
            'preservation_method', nullif(preservation_method, '')))::VARCHAR AS metadata
 FROM v3 JOIN listed l ON v3."case" = l."case"
-WHERE code IS NOT NULL AND v3."case" IN (SELECT "case" FROM read_group_rows) {source_filter}"""
+WHERE v3."case" IN (SELECT "case" FROM read_group_rows) {source_filter}"""
 
 
 CATALOG_V3_SQL = _catalog_v3("")

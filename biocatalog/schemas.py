@@ -123,7 +123,7 @@ TABLE_SCHEMAS = {
 }
 
 # --- Element schemas of saved lookups: body is {"data": {"<entity>": [...]}}
-# or {"errors": [...]} on failure. ---
+# or {"errors": [...]} on failure. Numbers are read as text. ---
 
 _NOTES = ArrayType(StructType(_strings("notes")))
 DIRECT_SAMPLE = StructType(
@@ -175,17 +175,11 @@ SAMPLE = StructType(DIRECT_SAMPLE.fields + [PORTION_SAMPLE["portions"]])
 READ_GROUP = StructType(
     _strings("submitter_id", "library_strategy", "experiment_name", "target_capture_kit_target_region")
 )
-READS_FILE = StructType(
-    _strings("experimental_strategy", "data_format", "id", "file_name")
-    + [StructField("file_size", LongType())]
-    + _strings("md5sum", "state")
-)
+READS_FILE = StructType(_strings("experimental_strategy", "data_format", "id", "file_name", "file_size", "md5sum", "state"))
 METHYLATION_FILE = StructType(
-    _strings("submitter_id", "id", "channel", "file_name")
-    + [StructField("file_size", LongType())]
-    + _strings("data_format", "experimental_strategy", "md5sum", "state")
+    _strings("submitter_id", "id", "channel", "file_name", "file_size", "data_format", "experimental_strategy", "md5sum", "state")
 )
-DEMOGRAPHIC = StructType(_strings("ethnicity", "gender", "race") + [StructField("days_to_birth", IntegerType())])
+DEMOGRAPHIC = StructType(_strings("ethnicity", "gender", "race", "days_to_birth"))
 
 ENTITY_ELEMENTS = {
     "sample": SAMPLE,
@@ -196,13 +190,3 @@ ENTITY_ELEMENTS = {
     "raw_methylation_array": METHYLATION_FILE,
     "demographic": DEMOGRAPHIC,
 }
-
-
-def response_schema(entity: str) -> StructType:
-    """Schema of a whole response body for one entity."""
-    return StructType(
-        [
-            StructField("data", StructType([StructField(entity, ArrayType(ENTITY_ELEMENTS[entity]))])),
-            StructField("errors", ArrayType(StringType())),
-        ]
-    )

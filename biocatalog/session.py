@@ -79,6 +79,13 @@ def fresh_output_path(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_output(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the calling job itself wrote, in
+    whatever file system the shared folder is."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def run_concurrently(calls: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions (each writes one table) from driver
     threads at once, so their jobs share the free task slots instead of

@@ -19,6 +19,36 @@ from pyspark.sql import functions as F
 
 from biocatalog.sources import responses as R
 
+# Types of node that may stand right above each type.
+PARENT_TYPES = {
+    "case": [],
+    "sample": ["case"],
+    "portion": ["sample"],
+    "analyte": ["portion"],
+    "aliquot": ["sample", "analyte"],
+    "read_group": ["aliquot"],
+    "raw_methylation_array": ["aliquot"],
+    "submitted_aligned_reads": ["read_group"],
+    "submitted_unaligned_reads": ["read_group"],
+    "aligned_reads": ["submitted_aligned_reads", "submitted_unaligned_reads"],
+    "demographic": ["case"],
+}
+
+
+def types_above(target: str) -> dict[str, int]:
+    """The types from which ``target`` can be reached, itself included, each
+    with the most edges that can lie between."""
+    found = {target: 0}
+    todo = [target]
+    while todo:
+        below = todo.pop()
+        for parent in PARENT_TYPES[below]:
+            if found.get(parent, 0) <= found[below]:
+                found[parent] = found[below] + 1
+                todo.append(parent)
+    return found
+
+
 _ROW = "struct<parent_id:string,child_id:string,type:string,submitter_id:string>"
 
 

@@ -2,9 +2,11 @@
 
 A saved response is one row ``(case, entity, anchor_type, anchor, attempt,
 fetched_at, body)``. Decoding filters on ``entity`` first (pushed into the
-parquet scan), so each entity's bodies are parsed once, with that entity's
-declared schema, by Spark's JSON reader. Malformed bodies (HTML error pages,
-cut-off JSON) land in a corrupt-record column instead of failing the job.
+parquet scan). The body is parsed once to judge it and to split it into
+elements, and each element with its entity's declared schema, numbers as text:
+a field of an unexpected type is read as text or null and costs no other field.
+Malformed bodies (HTML error pages, cut-off JSON) land in a corrupt-record
+column instead of failing the job.
 """
 
 from __future__ import annotations
@@ -32,10 +34,6 @@ _GENERIC_BODY = StructType(
 )
 
 
-def _with_corrupt(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(_CORRUPT, StringType())])
-
-
 def reported_time(name: str) -> Column:
     """A fetch time as reported: saved responses store wall-clock time
     without a zone; reports give it as a timestamp of the session's zone."""
@@ -102,10 +100,10 @@ def ok_elements(responses: DataFrame, entity: str, anchor_type: str | None = Non
     rows = responses.filter(F.col("entity") == entity)
     if anchor_type is not None:
         rows = rows.filter(F.col("anchor_type") == anchor_type)
-    parsed = F.from_json("body", _with_corrupt(schemas.response_schema(entity)), _PARSE_OPTIONS)
-    rows = rows.select("case", "anchor", "body", parsed.alias("_parsed"))
+    rows = rows.select("case", "anchor", "body", F.from_json("body", _GENERIC_BODY, _PARSE_OPTIONS).alias("_parsed"))
     ok = rows.filter(status_of(F.col("_parsed"), F.col("body")) == "ok")
-    return ok.select("case", "anchor", F.explode(F.col("_parsed.data").getField(entity)).alias("e"))
+    elements = ok.select("case", "anchor", F.explode(F.try_element_at("_parsed.data", F.lit(entity))).alias("_text"))
+    return elements.select("case", "anchor", F.from_json("_text", schemas.ENTITY_ELEMENTS[entity]).alias("e"))
 
 
 def _annotation_text(annotations: Column) -> Column:
@@ -202,7 +200,7 @@ def reads_elements(responses: DataFrame, entity: str) -> DataFrame:
         F.col("e.experimental_strategy").alias("experimental_strategy"),
         F.col("e.data_format").alias("data_format"),
         F.col("e.file_name").alias("file_name"),
-        F.col("e.file_size").alias("file_size"),
+        F.col("e.file_size").try_cast("bigint").alias("file_size"),
         F.col("e.id").alias("uuid"),
         F.col("e.md5sum").alias("md5sum"),
         F.col("e.state").alias("state"),
@@ -219,7 +217,7 @@ def methylation_elements(responses: DataFrame) -> DataFrame:
         F.col("e.id").alias("uuid"),
         F.col("e.channel").alias("channel"),
         F.col("e.file_name").alias("file_name"),
-        F.col("e.file_size").alias("file_size"),
+        F.col("e.file_size").try_cast("bigint").alias("file_size"),
         F.col("e.data_format").alias("data_format"),
         F.col("e.experimental_strategy").alias("experimental_strategy"),
         F.col("e.md5sum").alias("md5sum"),
@@ -234,5 +232,5 @@ def demographic_elements(responses: DataFrame) -> DataFrame:
         F.col("e.ethnicity").alias("ethnicity"),
         F.col("e.gender").alias("gender"),
         F.col("e.race").alias("race"),
-        F.col("e.days_to_birth").alias("days_to_birth"),
+        F.col("e.days_to_birth").try_cast("int").alias("days_to_birth"),
     )

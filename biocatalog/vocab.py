@@ -34,6 +34,9 @@ SAMPLE_TYPES_V3: list[tuple[str, str, str]] = [
     ("unknown", "unknown", "X"),
 ]
 
+# What the current catalog reads for a missing sample type.
+UNKNOWN_SAMPLE_TYPE = "unknown"
+
 # The legacy (v2) catalog knows only these sample types.
 SAMPLE_TYPES_V2: list[tuple[str, str, str]] = [
     ("Blood Derived Normal", "blood_normal", "N"),

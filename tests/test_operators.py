@@ -1,6 +1,7 @@
 """Operators on small hand-made tables, including odd rows.
 
-All names, file names and annotation notes below are made up for the tests.
+Most names are made up for the tests; some file names, annotation notes and tags
+are the documented examples of the catalogs' formats and serve as golden values.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from biocatalog import schemas
 from biocatalog.operators import files as FL
 from biocatalog.operators import logs as LG
 from biocatalog.operators import specimens as SP
+from biocatalog.operators.changes import catalog_changes
+from biocatalog.operators.joins import join_facts
 from biocatalog.operators.ordering import number_by_integer_key, number_rows
 from biocatalog.plans import catalog as C
 from biocatalog.operators.quality import DataQualityError
@@ -255,8 +258,9 @@ def test_catalog_v3_strict_mode_raises_on_unknown_sample_type(spark):
 def test_catalog_v2_names(spark):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
     rows = {r.UUID: r for r in C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None, strict=False).collect()}
-    # Metastatic is not a legacy sample type and the orphan file has no aliquot.
-    assert set(rows) == {"u1", "u2", "u5", "u6"}
+    # The orphan file has no aliquot. Metastatic is not a legacy sample type, so its file has no name.
+    assert set(rows) == {"u1", "u2", "u3", "u5", "u6"}
+    assert [uuid for uuid, r in rows.items() if r.sample_name is None] == ["u3"]
     assert rows["u1"].sample_name == "C3N-00858.WXS.N.HET_qZq3G"
     assert rows["u1"].reference == "hg19"
     assert rows["u1"].sample_metadata == "sample_tag=HET_qZq3G"
@@ -272,28 +276,54 @@ def test_catalog_v2_strict_mode_raises_on_orphan_file(spark):
         C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None, strict=True)
 
 
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    from biocatalog.operators.joins import is_small
-
-    few = spark.createDataFrame([("a", "x"), ("b", None), (None, "é")], "key string, value string")
-    assert is_small(few, limit=3)
-    assert not is_small(few, limit=2)
-    # Three rows, but long text: over a 1 KB byte bound.
-    wide = spark.range(3).select(F.repeat(F.lit("n"), 1000).alias("note"))
-    assert is_small(wide, limit=3, byte_limit=3000)
-    assert not is_small(wide, limit=3, byte_limit=2999)
-    assert is_small(spark.createDataFrame([], "key string"), limit=0)
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_splitting_hot_keys_equals_plain_join(spark, how):
-    from biocatalog.operators.joins import join_splitting_hot_keys
-
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_join_facts_equals_plain_join_and_spreads_hot_keys(spark, how):
     # Key "a" holds most rows (copies included), "z" has no facts, one key is null.
     big_rows = [("a", i % 50) for i in range(400)] + [("b", 1), ("b", 2), ("z", 3), (None, 4), ("c", 5)]
     big = spark.createDataFrame(big_rows, "k string, v int")
     facts = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "w"), ("c", "w2"), (None, "n")], "k string, f string")
-    plain = sorted(map(tuple, big.join(facts, ["k"], how).collect()), key=repr)
-    split = join_splitting_hot_keys(big, facts, ["k"], how, hot_rows=10, buckets=7)
-    assert sorted(map(tuple, split.collect()), key=repr) == plain
-    assert split.columns == big.join(facts, ["k"], how).columns
+    plain = big.join(facts, ["k"], how)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        split = join_facts(big, facts, ["k"], how)
+        assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+        assert split.columns == plain.columns
+        assert split.filter("k = 'a'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_exome_capture_inputs(spark):
+    files = spark.createDataFrame(
+        [("submitted", "u1", "c1", "a1", "WXS"), ("submitted", "u1", "c1", "a1", "WXS"), ("harmonized", "u2", "c1", "a2", "WXS"), ("submitted", "u3", "c1", "a1", "WGS"), ("submitted", "u4", "c9", "a1", "WXS")],
+        "source string, uuid string, case string, aliquot_submitter_id string, experimental_strategy string",
+    )
+    groups = spark.createDataFrame(
+        [("c1", "a1", "g1", "WXS", "kit B"), ("c1", "a1", "g1", "WXS", "kit B"), ("c1", "a1", "g2", "WXS", "kit A"), ("c1", "a1", "g3", "WXS", "null"), ("c1", "a1", "g4", "WGS", "kit C"), ("c2", "a2", "g5", "WXS", "kit D")],
+        "case string, aliquot_submitter_id string, read_group_submitter_id string, library_strategy string, target_capture_kit_target_region string",
+    )
+    got = {r.uuid: tuple(r)[5:] for r in FL.exome_capture_inputs(files, groups, spark.createDataFrame([("c1",)], "case string")).collect()}
+    assert got == {"u1": (["kit A", "kit B"], 3, 1), "u2": ([], 0, 0)}
+
+
+CATALOG = "uuid string, dataset_name string, filesize bigint, md5 string"
+
+
+def test_catalog_changes(spark):
+    earlier = spark.createDataFrame([("same", "n", 1, None), ("same", "n", 1, None), ("gone", "g", 1, "m"), ("new size", "s", None, "m"), ("renamed", None, 1, "m")], CATALOG)
+    current = spark.createDataFrame([("same", "n", 1, None), ("added", "g", 1, "m"), ("new size", "s", 2, "m"), ("renamed", "r", 1, "m")], CATALOG)
+    got = {r.uuid: tuple(r)[1:] for r in catalog_changes(earlier, current).collect()}
+    assert got == {"gone": ("removed", [], ["g"]), "added": ("added", [], ["g"]), "new size": ("changed", ["filesize"], ["s"]), "renamed": ("changed", ["dataset_name"], ["r"])}
+
+
+def test_vocabulary_by_hand(spark):
+    """Some entries of the dictionaries, written out independently of them."""
+    types = {"Primary Tumor": ("T", "T"), "Solid Tissue Normal": ("A", "A"), "Saliva": ("V", None), "Slides": ("S", None), "unknown": ("X", None), "primary tumor": (None, None)}
+    rows = spark.createDataFrame([(t,) for t in types], "t string")
+    codes = [SP.sample_code_columns(F.col("t"), v)[1] for v in ("v3", "v2")]
+    assert {r[0]: (r[1], r[2]) for r in rows.select("t", *codes).collect()} == types
+    notes = {" PDA BIOTEXT RNA ": "BIOTEXT", "Original DNA Aliquot": "ODNA", "original DNA aliquot": "UNK"}
+    rows = spark.createDataFrame([(n,) for n in notes], "n string")
+    assert {r[0]: r[1] for r in rows.select("n", SP.annotation_code_v2(F.col("n"))).collect()} == notes

@@ -46,15 +46,14 @@ def test_job_without_reference_sql_runs_on_odd_rows(spark, data_dir, name):
     assert df.count() > 0, name
 
 
-CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files"]
+CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files", "order_files_by_case_list", "check_vocabulary"]
 
 
 @pytest.mark.parametrize("name", CASE_KEYED)
 def test_large_tables_never_shuffle_by_case_alone(spark, data_dir, name):
-    """With automatic broadcasts off, as for tables too large for them, a
-    join of a large table with a per-case table on `case` alone is still a
-    broadcast (the case list is proven small), so one case holding many rows
-    is never gathered into one task; results do not change."""
+    """With broadcasts off, as for tables too large for them, results stay the
+    same and no inner join of file or aliquot rows is keyed by the case alone:
+    rows of a case with a large share are dealt to several parts."""
     root = os.path.join(data_dir, "sf0.01")
     expected = rows(getattr(jobs, name)(spark, root).collect())
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
@@ -72,5 +71,6 @@ def test_large_tables_never_shuffle_by_case_alone(spark, data_dir, name):
             else:
                 spark.conf.set(k, v)
     assert got == expected
-    assert re.search(r"BroadcastHashJoin \[case#\d+\], \[case#\d+\], (Inner|LeftSemi)", plan), name
-    assert not re.search(r"SortMergeJoin \[case#\d+\], \[case#\d+\], Inner", plan), name
+    assert not re.search(r"SortMergeJoin(\(skew=true\))? \[case#\d+\], \[case#\d+\], Inner", plan), name
+    # These two reduce their rows first, or return a plan that starts from stored rows.
+    assert name in ("check_vocabulary", "order_files_by_case_list") or re.search(r"SortMergeJoin(\(skew=true\))? \[case#\d+, _part#\d+\]", plan), name

@@ -42,7 +42,8 @@ def test_catalog_from_saved_lookups(spark, data_dir, scratch):
     assert catalog.count() > 0
     # Every catalogued file is a discovered file.
     assert names.join(discovered.select("uuid"), "uuid", "left_anti").count() == 0
-    assert catalog.filter("dataset_name IS NULL").count() == 0
+    # Only files of an unknown sample type have no name.
+    assert catalog.filter("(dataset_name IS NULL) != (sample_type IS NULL)").count() == 0
 
 
 def test_catalog_splits_one_aliquot_holding_most_files(spark, data_dir):
@@ -98,25 +99,3 @@ def test_catalog_splits_one_aliquot_holding_most_files(spark, data_dir):
     assert len(got) == len(expected) > 20000
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
-
-
-def test_legacy_catalog_with_split_aliquots_is_unchanged(spark, data_dir):
-    """Aliquots above the hot-key threshold are joined over salted sub-keys;
-    with a threshold low enough to split many of them, the legacy catalog
-    is the same as with none split."""
-    from pyspark.sql import functions as F
-
-    root = os.path.join(data_dir, "sf0.01")
-    inputs = (
-        jobs._cases(spark, root),
-        jobs._aliquots(spark, root),
-        jobs._table(spark, root, "read_group_rows"),
-        jobs._files(spark, root),
-        jobs._suffix_rules(spark, root),
-    )
-    hot = inputs[3].groupBy("case", "aliquot_submitter_id").count().filter(F.col("count") > 5)
-    assert hot.count() > 10
-    normal = rows(C.catalog_v2(*inputs, strict=False).collect())
-    split = C.catalog_v2(*inputs, strict=False, hot_aliquot_rows=5)
-    assert rows(split.collect()) == normal
-    assert "_salt" in split._jdf.queryExecution().executedPlan().toString()
