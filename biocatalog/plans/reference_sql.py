@@ -548,6 +548,56 @@ SELECT source, "case", aliquot_submitter_id, r.alignment, r.experimental_strateg
        r.file_size, uuid, r.md5sum, r.state, r.channel
 FROM picked"""
 
+PREVIEW_DISCOVERY_SQL = f"""WITH {LISTED}, {TRIAGED}, {_LAYOUTS}, {_RG},
+live_aliquots AS (SELECT * FROM layouts WHERE "case" IN (SELECT "case" FROM listed)),
+live_rgs AS (SELECT r.* FROM rgs r SEMI JOIN live_aliquots a USING ("case", aliquot_submitter_id)),
+{_submitted('live_rgs')}, {_HARMONIZED},
+groups AS (
+    SELECT DISTINCT r."case", r.aliquot_submitter_id, r.read_group_submitter_id, a.least_sample
+    FROM live_rgs r JOIN (SELECT "case", aliquot_submitter_id, min(sample_submitter_id) AS least_sample
+                          FROM live_aliquots GROUP BY ALL) a USING ("case", aliquot_submitter_id)
+), group_files AS (
+    SELECT DISTINCT r."case", r.aliquot_submitter_id, r.read_group_submitter_id, s.e.id AS submitted_uuid
+    FROM live_rgs r JOIN sub_el s ON s.anchor = r.read_group_submitter_id AND s.entity = ({_ROUTE})
+), derived AS (SELECT DISTINCT anchor AS submitted_uuid, e.id AS harmonized_uuid FROM ha_el
+), first_group AS (
+    SELECT "case", read_group_submitter_id, aliquot_submitter_id FROM groups QUALIFY row_number() OVER (
+        PARTITION BY "case" ORDER BY least_sample NULLS FIRST, aliquot_submitter_id NULLS FIRST, read_group_submitter_id NULLS FIRST) = 1
+), first_file AS (
+    SELECT "case", uuid FROM submitted WHERE uuid IN (SELECT submitted_uuid FROM derived WHERE harmonized_uuid IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY "case" ORDER BY aliquot_submitter_id NULLS FIRST, alignment NULLS FIRST,
+        experimental_strategy NULLS FIRST, data_format NULLS FIRST, file_name NULLS FIRST, uuid NULLS FIRST) = 1
+)
+SELECT DISTINCT l.case_order, g."case", g.aliquot_submitter_id, g.read_group_submitter_id, f.submitted_uuid, d.harmonized_uuid,
+       fg."case" IS NOT NULL AS first_read_group, ff."case" IS NOT NULL AS first_harmonized
+FROM groups g JOIN listed l USING ("case")
+LEFT JOIN group_files f USING ("case", aliquot_submitter_id, read_group_submitter_id)
+LEFT JOIN derived d USING (submitted_uuid)
+LEFT JOIN first_group fg USING ("case", aliquot_submitter_id, read_group_submitter_id)
+LEFT JOIN first_file ff ON ff."case" = g."case" AND ff.uuid = f.submitted_uuid"""
+
+EXOME_CAPTURE_INPUTS_SQL = f"""WITH {LISTED}, {FILES},
+chosen AS (
+    SELECT source, uuid, min({{'c': "case", 'a': aliquot_submitter_id, 's': experimental_strategy}}) AS f
+    FROM files WHERE source <> 'methylation' AND experimental_strategy IN ('WXS', 'Targeted Sequencing') GROUP BY ALL
+), regions AS (
+    SELECT "case", aliquot_submitter_id, library_strategy, read_group_submitter_id AS rg,
+           CASE WHEN target_capture_kit_target_region NOT IN ('', 'null', 'None', 'Not Applicable')
+                THEN target_capture_kit_target_region END AS region
+    FROM read_group_rows
+), with_region AS (SELECT DISTINCT "case", aliquot_submitter_id, library_strategy, rg FROM regions WHERE region IS NOT NULL),
+targets AS (
+    SELECT r."case", r.aliquot_submitter_id, r.library_strategy,
+           list_sort(coalesce(list(DISTINCT region) FILTER (region IS NOT NULL), [])) AS capture_regions,
+           count(DISTINCT r.rg) AS n_read_groups, count(DISTINCT r.rg) FILTER (w.rg IS NULL) AS n_without_region
+    FROM regions r LEFT JOIN with_region w USING ("case", aliquot_submitter_id, library_strategy, rg) GROUP BY ALL
+)
+SELECT source, uuid, f.c AS "case", f.a AS aliquot_submitter_id, f.s AS experimental_strategy,
+       coalesce(capture_regions, []) AS capture_regions, coalesce(n_read_groups, 0) AS n_read_groups,
+       coalesce(n_without_region, 0) AS n_without_region
+FROM chosen LEFT JOIN targets t ON t."case" = f.c AND t.aliquot_submitter_id = f.a AND t.library_strategy = f.s
+WHERE f.c IN (SELECT "case" FROM listed)"""
+
 # --- checks ---
 
 CHECK_FILES_SQL = f"""WITH {FILES}
@@ -577,6 +627,31 @@ WHERE aliquot_annotation IS NOT NULL AND NOT regexp_matches(aliquot_annotation,
   AND starts_with(aliquot_submitter_id, 'CPT')
   AND NOT regexp_matches(regexp_replace(aliquot_submitter_id[4:], '^([^_]*)_', '\\1'), '^[0-9]+$')"""
 
+CATALOG_PROBLEM_FILES_SQL = f"""WITH {LISTED}, {FILES}, {CLEAN_ALIQUOTS}, {SAMPLE_V3}, {SAMPLE_V2},
+own AS (
+    SELECT DISTINCT source, uuid, "case", aliquot_submitter_id FROM files
+    WHERE "case" IN (SELECT "case" FROM listed) AND "case" IN (SELECT "case" FROM read_group_rows)
+), types AS (
+    SELECT "case", aliquot_submitter_id, count(DISTINCT sample_type) AS n, min(sample_type) AS sample_type,
+           bool_or(coalesce(sample_type, 'unknown') NOT IN (SELECT sample_type FROM st3)) AS no_v3
+    FROM clean GROUP BY ALL
+), found AS (
+    SELECT 'v3' AS version, source, uuid, 'missing_aliquot' AS reason, "case", aliquot_submitter_id
+    FROM own ANTI JOIN types USING ("case", aliquot_submitter_id)
+    UNION ALL SELECT 'v3', source, uuid, 'unknown_sample_type', "case", aliquot_submitter_id
+    FROM own JOIN types USING ("case", aliquot_submitter_id) WHERE no_v3
+    UNION ALL SELECT 'v2', source, uuid, 'unknown_sample_type', "case", aliquot_submitter_id
+    FROM own JOIN types t USING ("case", aliquot_submitter_id)
+    WHERE n <= 1 AND (t.sample_type IS NULL OR t.sample_type NOT IN (SELECT sample_type FROM st2))
+    UNION ALL SELECT 'v2', source, uuid, "check", "case", aliquot_submitter_id
+    FROM own JOIN ({CHECK_ALIQUOT_CONSISTENCY_SQL}) a USING ("case", aliquot_submitter_id)
+    UNION ALL SELECT 'v2', source, uuid, "check", "case", aliquot_submitter_id
+    FROM own JOIN (SELECT DISTINCT "check", source, uuid FROM ({CHECK_FILES_SQL})) c USING (source, uuid)
+), one AS (
+    SELECT version, source, uuid, reason, min({{'c': "case", 'a': aliquot_submitter_id}}) AS f FROM found GROUP BY ALL
+)
+SELECT version, source, uuid, reason, f.c AS "case", f.a AS aliquot_submitter_id FROM one"""
+
 CHECK_CASE_COVERAGE_SQL = f"""WITH {LISTED}, {FILES},
 al AS (SELECT DISTINCT "case" FROM aliquot_rows),
 rg AS (SELECT DISTINCT "case" FROM read_group_rows),
