@@ -28,7 +28,7 @@ from biocatalog.llm.storage import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = (0).to_bytes(4, "little")
 # Words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 _BLANKS = re.compile(r"\s\s|^\s")
 _encoders: dict[int, "Encoder"] = {}
 
