@@ -661,16 +661,19 @@ def nodes_with_path_to(
     files) reachable below it.
 
     The lookups are staged by entity, the graph rows (every lookup body
-    parsed once) are written under ``out``, and the walk reads them back, so
-    its lineage starts from durable files and the JSON is never parsed twice."""
+    parsed once) and the edges by type are written under ``out``, and the walk
+    reads them back, so its lineage starts from durable files and the JSON is
+    never parsed twice."""
     out = out or fresh_output_path(spark, "graph")
     responses = R.stage_by_entity(_responses(spark, root), f"{out}/responses")
     SG.graph_rows(responses).write.mode("overwrite").parquet(f"{out}/graph_rows")
     remove_output(spark, f"{out}/responses")
-    above = SG.types_above(target_type)
-    nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows").filter(F.col("type").isin(list(above))))
+    above = G.types_above(target_type, SG.PARENT_TYPES)
+    nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows").filter(F.col("type").isin(above)))
+    edges.write.mode("overwrite").partitionBy("type").parquet(f"{out}/edges")
+    edges = spark.read.schema(edges.schema).parquet(f"{out}/edges")
     anchors = nodes.filter(F.col("type") == anchor_type).select(F.col("id").alias("anchor")).distinct()
-    return G.nodes_with_path_to(nodes, edges, anchors, target_type, max(1, above.get(anchor_type, 0)))
+    return G.nodes_with_path_to(nodes, edges, anchors, target_type, SG.PARENT_TYPES)
 
 
 def stream_lookup_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 """The metadata graph as two tables, ``nodes(id, type, submitter_id, case)``
-and ``edges(parent_id, child_id)``, built from saved lookups.
+and ``edges(parent_id, child_id, type)`` (the child's type), built from saved lookups.
 
 Each entity's bodies are parsed once and exploded once into "graph rows"
 ``(case, parent_id, parent_name, child_id, type, submitter_id)``: a sample
@@ -34,21 +34,6 @@ PARENT_TYPES = {
     "demographic": ["case"],
 }
 
-
-def types_above(target: str) -> dict[str, int]:
-    """The types from which ``target`` can be reached, itself included, each
-    with the most edges that can lie between."""
-    found = {target: 0}
-    todo = [target]
-    while todo:
-        below = todo.pop()
-        for parent in PARENT_TYPES[below]:
-            if found.get(parent, 0) <= found[below]:
-                found[parent] = found[below] + 1
-                todo.append(parent)
-    return found
-
-
 _ROW = "struct<parent_id:string,child_id:string,type:string,submitter_id:string>"
 
 
@@ -179,11 +164,11 @@ def nodes_and_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     aliquots = nodes.filter(F.col("type") == "aliquot").select(
         "case", F.col("submitter_id").alias("parent_name"), F.col("id").alias("parent_id")
     )
-    by_id = rows.filter(F.col("parent_id").isNotNull()).select("parent_id", "child_id")
-    by_name = rows.filter(F.col("parent_name").isNotNull()).select("case", "parent_name", "child_id").join(
+    by_id = rows.filter(F.col("parent_id").isNotNull()).select("parent_id", "child_id", "type")
+    by_name = rows.filter(F.col("parent_name").isNotNull()).select("case", "parent_name", "child_id", "type").join(
         aliquots, ["case", "parent_name"]
     )
-    edges = by_id.unionByName(by_name.select("parent_id", "child_id")).distinct()
+    edges = by_id.unionByName(by_name.select("parent_id", "child_id", "type")).distinct()
     return nodes, edges
 
 

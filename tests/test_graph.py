@@ -11,7 +11,7 @@ from biocatalog.sources import graph as SG
 from biocatalog.sources.tables import read_table
 
 
-def brute_force(nodes, edges, anchors, target_type, max_depth=7):
+def brute_force(nodes, edges, anchors, target_type):
     children = defaultdict(set)
     for parent, child in edges:
         children[parent].add(child)
@@ -24,7 +24,7 @@ def brute_force(nodes, edges, anchors, target_type, max_depth=7):
     for anchor in anchors:
         start = ({anchor} if anchor in kind else set()) | by_name.get(anchor, set())
         frontier, seen = start, set()
-        for _ in range(max_depth):
+        while frontier:
             frontier = {c for n in frontier for c in children.get(n, ())}
             seen |= frontier
         for node in seen:
@@ -33,11 +33,17 @@ def brute_force(nodes, edges, anchors, target_type, max_depth=7):
     return out
 
 
-def run(spark, nodes, edges, anchors, target_type, max_depth=7):
+# The real order of types, a shortcut, and a chain of ten made-up types.
+PARENTS = SG.PARENT_TYPES | {f"link{i}": [f"link{i - 1}"] if i else ["case"] for i in range(9)}
+PARENTS["aligned_reads"] = [*PARENTS["aligned_reads"], "aliquot", "link8"]
+
+
+def run(spark, nodes, edges, anchors, target_type):
     nodes_df = spark.createDataFrame(nodes, "id string, type string, submitter_id string")
-    edges_df = spark.createDataFrame(edges, "parent_id string, child_id string")
+    kind = {node: of for node, of, _ in nodes}
+    edges_df = spark.createDataFrame([(a, b, kind[b]) for a, b in edges], "parent_id string, child_id string, type string")
     anchors_df = spark.createDataFrame([(a,) for a in anchors], "anchor string")
-    result = nodes_with_path_to(nodes_df, edges_df, anchors_df, target_type, max_depth)
+    result = nodes_with_path_to(nodes_df, edges_df, anchors_df, target_type, PARENTS)
     rows = [tuple(r) for r in result.collect()]
     assert len(rows) == len(set(rows)), "the walk returns each (anchor, node) once"
     return set(rows)
@@ -47,8 +53,7 @@ def test_walk_matches_breadth_first_search_on_a_small_graph(spark):
     # A made-up graph with the awkward shapes of real metadata: an aliquot
     # pooled from two samples (diamond), a file shared by two read groups, a
     # harmonized file reachable at two depths, repeated edges, a node without
-    # submitter id, an anchor given by name, an unknown anchor, and a chain
-    # longer than the depth limit.
+    # submitter id, an anchor given by name, an unknown anchor, and a long chain.
     nodes = [
         ("c1", "case", "C-1"),
         ("s1", "sample", "S-1"),
@@ -63,7 +68,7 @@ def test_walk_matches_breadth_first_search_on_a_small_graph(spark):
         ("h1", "aligned_reads", "h1.bam"),
         ("h2", "aligned_reads", "h2.bam"),
         ("c2", "case", "C-2"),
-    ] + [(f"x{i}", "aligned_reads" if i == 9 else "link", None) for i in range(10)]
+    ] + [(f"x{i}", "aligned_reads" if i == 9 else f"link{i}", None) for i in range(10)]
     edges = [
         ("c1", "s1"),
         ("c1", "s2"),
@@ -86,11 +91,9 @@ def test_walk_matches_breadth_first_search_on_a_small_graph(spark):
     for target in ["aligned_reads", "aliquot", "submitted_aligned_reads", "case"]:
         expected = brute_force(nodes, edges, anchors, target)
         assert run(spark, nodes, edges, anchors, target) == expected
-    # c2 reaches x9 only through nine edges; x3 reaches it through six.
+    # c2 reaches x9 through ten edges, x3 through six.
     got = run(spark, nodes, edges, anchors, "aligned_reads")
-    assert ("x3", "x9", "aligned_reads", None) in got
-    assert not any(a == "c2" for a, *_ in got)
-    assert run(spark, nodes, edges, ["c1"], "aligned_reads", max_depth=3) == brute_force(nodes, edges, ["c1"], "aligned_reads", 3)
+    assert {("x3", "x9", "aligned_reads", None), ("c2", "x9", "aligned_reads", None)} <= got
 
 
 def test_walk_over_saved_lookups_matches_breadth_first_search(spark, data_dir):
