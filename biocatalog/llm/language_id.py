@@ -91,7 +91,7 @@ class LanguageModel:
 
 def learn(labelled: DataFrame) -> LanguageModel:
     """Context statistics of all labelled documents (``text``, ``lang``); those
-    without text or language teach nothing."""
+    without text or language teach nothing. The model takes 8 MB a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

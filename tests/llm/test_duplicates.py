@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
+import duckdb
 import numpy as np
 import pytest
 import xxhash
 
-from biocatalog.llm import exact_dedup, simhash
+from biocatalog.llm import exact_dedup, jobs, simhash
 from biocatalog.llm.components import components
+from biocatalog.llm.reference_sql import EXACT_DUPLICATE_GROUPS_SQL
+from tests.helpers import rows
 from tests.llm.rows import ODD, SCHEMA, sentence, table
 
 
@@ -18,6 +22,14 @@ def lower(text: str | None) -> str:
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_copies_match_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    documents = duckdb.read_parquet(f"{root}/documents.parquet")  # named in the SQL
+    assert documents.columns[0] == "doc_id"
+    assert rows(jobs.exact_duplicate_groups(spark, root).collect()) == rows(duckdb.sql(EXACT_DUPLICATE_GROUPS_SQL).fetchall())
+
+
 @pytest.mark.parametrize("capacity", [None, 2])
 def test_exact_copies_match_brute_force(spark, capacity):
     texts = ODD + [sentence(i % 7, 5).upper() if i % 2 else sentence(i % 7, 5) for i in range(60)] + ["É", "é"]
