@@ -544,16 +544,21 @@ def catalogs_from_case_folders(spark: SparkSession, folder: str, project: str =
 
     ``folder`` holds the text files ``cases.txt``, ``suffix_rules.txt`` and
     ``annotation_codes.txt`` and, under ``cases/<case>/``, each case's
-    tab-separated tables. The legacy catalog takes its annotation codes from the
-    given dictionary."""
+    tab-separated tables. The many small files are read once and written as one
+    table each under the shared folder. The legacy catalog takes its annotation
+    codes from the given dictionary."""
     cases = CL.listed_cases(FF.read_lines(spark, f"{folder}/cases.txt", "line_no"))
     rules = CL.scan_suffix_rules(FF.read_lines(spark, f"{folder}/suffix_rules.txt", "rule_order"))
     codes = FF.scan_annotation_codes(spark, f"{folder}/annotation_codes.txt")
-    tables = f"{folder}/cases"
-    aliquots, read_groups = FF.scan_aliquots(spark, tables), FF.scan_reads(spark, tables, "read_groups")
-    files = FL.union_file_sources(
-        FF.scan_reads(spark, tables, "submitted_reads"), FF.scan_reads(spark, tables, "harmonized_reads"), FF.scan_methylation(spark, tables)
-    )
+    tables, out = f"{folder}/cases", fresh_output_path(spark, "case-tables")
+
+    def gathered(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{out}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+
+    aliquots = gathered("aliquots", FF.scan_aliquots(spark, tables))
+    read_groups, submitted, harmonized = (gathered(n, FF.scan_reads(spark, tables, n)) for n in ("read_groups", "submitted_reads", "harmonized_reads"))
+    files = FL.union_file_sources(submitted, harmonized, gathered("methylation_array", FF.scan_methylation(spark, tables)))
     v3 = C.catalog_v3(cases, aliquots, read_groups, files, project, strict=False)
     v2 = C.catalog_v2(cases, aliquots, read_groups, files, rules, strict=False, codes=codes)
     shared = ["case", "disease", "experimental_strategy"]
