@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biocatalog.sources.responses import LOOKUP_KEY
+from biocatalog.sources.responses import LOOKUP_KEY, reported_time
 
 
 def _latest_status() -> Column:
@@ -34,7 +34,8 @@ def lookup_outcomes(triaged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
     )
     outcome = F.when(F.col("_any_ok") == 1, F.lit("ok")).otherwise(F.col("_latest"))
-    return agg.withColumn("outcome", outcome).drop("_any_ok", "_latest")
+    times = {c: reported_time(c) for c in ("first_ok_at", "last_fetched_at")}
+    return agg.withColumns({"outcome": outcome, **times}).drop("_any_ok", "_latest")
 
 
 def pending_lookups(triaged: DataFrame) -> DataFrame:

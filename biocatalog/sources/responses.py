@@ -35,8 +35,8 @@ _GENERIC_BODY = StructType(
 
 
 def reported_time(name: str) -> Column:
-    """A fetch time as reported: saved responses store wall-clock time
-    without a zone; reports give it as a timestamp of the session's zone."""
+    """A fetch time as the lookup reports give it: saved responses store
+    wall-clock time without a zone, which is read in the session's zone."""
     return F.col(name).cast("timestamp").alias(name)
 
 
@@ -61,7 +61,8 @@ def status_of(parsed: Column, body: Column) -> Column:
 
 def triage_responses(responses: DataFrame) -> DataFrame:
     """Every distinct saved response with its status and, for ok responses,
-    the number of elements in ``data.<entity>``.
+    the number of elements in ``data.<entity>``. Fetch times stay as stored,
+    whatever the session's time zone.
 
     Copies are recognised by the key columns plus a digest of the body, so
     de-duplication shuffles 16 bytes per body instead of the body itself.
@@ -73,7 +74,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     n_elements = F.size(F.try_element_at(F.col("_parsed.data"), F.col("entity")))
     return (
         rows.select(
-            *[reported_time(c) if c == "fetched_at" else c for c in RESPONSE_KEY],
+            *RESPONSE_KEY,
             "_digest",
             status.alias("status"),
             F.when(status == "ok", F.when(n_elements >= 0, n_elements)).cast("int").alias("n_elements"),

@@ -139,6 +139,19 @@ def test_response_triage(spark):
     assert got == {0: ("retry", None), 1: ("retry", None), 2: ("fatal", None), 3: ("retry", None), 4: ("ok", 0), 5: ("ok", 2), 6: ("retry", None)}
 
 
+def test_triage_keeps_the_stored_wall_clock_time(spark):
+    ts = datetime.datetime(2026, 3, 29, 2, 30)  # does not exist in Berlin
+    df = spark.createDataFrame([("C", "sample", "case", "C", 1, ts, "{}")], schemas.API_RESPONSES)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        triaged = R.triage_responses(df)
+        assert dict(triaged.dtypes)["fetched_at"] == "timestamp_ntz"
+        assert triaged.first().fetched_at == ts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_portion_layout_with_three_samples(spark):
     # A sample lookup in the nested layout, made up for the test: three samples,
     # ten aliquots of which eight are DNA.
