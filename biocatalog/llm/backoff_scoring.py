@@ -29,8 +29,9 @@ from biocatalog.llm.storage import stored
 END = np.uint64(0x656E64)
 # Tokens with this share of all have their counts broadcast: 4 million at most.
 TOKEN_SHARE = 2.5e-7
-# Pairs and triples with this share become arcs: 100,000 of each at most.
-ARC_SHARE = 1e-5
+# Pairs and triples with this share become arcs: a million of each at most, in
+# natural text a tenth of that.
+ARC_SHARE = 1e-6
 # Taken off an arc's count in favour of unseen continuations.
 DISCOUNT = 0.5
 # Text bytes whose tokens are counted before they are handed to Spark.
