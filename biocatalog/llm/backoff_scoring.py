@@ -1,41 +1,39 @@
 """Log-probabilities of texts from a weighted backoff automaton.
 
-Words and an end mark are the tokens. Every token's count in the training texts
-gives its smoothed probability on its own. Frequent token pairs and triples
-become arcs of an automaton whose states are the tokens just read: an arc reads
-a token at its probability after them, and a failure arc drops the oldest token
-at the weight that makes each state's probabilities sum to 1. One pass from left
-to right carries the state and adds up.
-
-An arc needs a fixed share of all training tokens, so the automaton has a size
-bound however large the corpus; the tokens' own counts have none and are joined,
-not broadcast, except those of frequent tokens.
+Words and an end mark are the tokens. The automaton's states are the one or two
+tokens just read. An arc reads a token that has followed them in the training
+texts; a failure arc drops the oldest token at a weight that makes each state's
+probabilities sum to 1. Both follow from how often single tokens, pairs and
+triples occur, and every one that occurs counts, so the automaton grows with the
+texts and is never held in one place.
+
+Texts are cut into slices of a few megabytes. A slice asks for each of its
+tokens, pairs and triples once, in buckets by hash; a bucket adds up what all
+slices have and answers each of them. However common a word or pair is, a bucket
+gets it once from each slice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biocatalog.llm.batches import IS_SPACE, LOWER, by_slices, span_hashes, spans
+from biocatalog.llm.batches import BASE, IS_SPACE, LOWER, by_slices, mix, span_hashes, spans
 from biocatalog.llm.storage import stored
 
 END = np.uint64(0x656E64)
-# Tokens with this share of all have their counts broadcast: 4 million at most.
-TOKEN_SHARE = 2.5e-7
-# Pairs and triples with this share become arcs: a million of each at most, in
-# natural text a tenth of that.
-ARC_SHARE = 1e-6
-# Taken off an arc's count in favour of unseen continuations.
-DISCOUNT = 0.5
-# Text bytes whose tokens are counted before they are handed to Spark.
-COUNT_BYTES = 8 << 20
+# Occurrences that the shorter history's probabilities weigh, after one token and after two.
+PAIR_PRIOR, TRIPLE_PRIOR = 1000.0, 5.0
+# Text bytes of a slice.
+SCORE_BYTES = 6 << 20
+# Bits of a code. A billion codes leave one in 70 million lookups to chance.
+CODE_BITS = 56
+# Buckets: one for so many tokens, and no fewer than the least.
+BUCKET_TOKENS, LEAST_BUCKETS = 1 << 19, 512
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,200 +47,163 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, cuts
 
 
-def _counted(texts: DataFrame, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each code that ``codes(tokens, cuts)`` gives occurs in all texts."""
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def grams(found: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all tokens (odd), of the pairs and of the triples that end with
+    them (even), and where triples end. The first token of a text follows an end
+    mark and ends no triple."""
+    pairs = mix(np.concatenate([[END], found[:-1]]) * np.uint64(BASE) + found)
+    inner = np.ones(len(found), bool)
+    inner[cuts[:-1]] = False
+    at = np.flatnonzero(inner)
+    triples = mix(pairs[at - 1] * np.uint64(BASE) + found[at])
+    codes = np.concatenate([found, pairs, triples]) >> np.uint64(64 - CODE_BITS)
+    codes[: len(found)] |= np.uint64(1)
+    codes[len(found) :] &= ~np.uint64(1)
+    return codes, at
+
+
+def _slices(docs: DataFrame, trained: Column) -> DataFrame:
+    """One row per slice of texts: its documents and their tokens."""
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found, counts = np.unique(codes(*tokens(data, offsets)), return_counts=True)
-        return pa.record_batch([found.view(np.int64), counts.astype(np.int64)], ["code", "n"])
-
-    counted = texts.select("text").mapInArrow(by_slices("text", work, COUNT_BYTES), "code bigint, n bigint")
-    return counted.groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _sorted(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found = table.toArrow()
-    codes, counts = found["code"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(codes)
-    return codes[order], counts[order]
-
-
-def positions(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position of each wanted number in the sorted known ones, or -1."""
-    if not len(known):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, at, -1)
-
-
-def runs_of(ids: np.ndarray, cuts: np.ndarray, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of ``width`` known tokens within one text, and where
-    they start. A code is the tokens' numbers as digits of a number of base ``size``."""
-    if len(ids) < width:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    whole = np.ones(len(ids), bool)
-    for back in range(1, width):
-        whole[np.maximum(cuts[1:] - back, 0)] = False
-    whole = whole[: len(ids) - width + 1]
-    code = np.zeros(len(whole), np.uint64)
-    for step in range(width):
-        part = ids[step : step + len(whole)]
-        whole = whole & (part >= 0)
-        code = code * np.uint64(size) + np.maximum(part, 0).astype(np.uint64)
-    at = np.flatnonzero(whole)
-    return code[at], at
-
-
-@dataclass
-class Automaton:
-    """``known`` tokens (sorted) with the log10 probability and next state that
-    the empty state 0 gives them, and the arcs of the other states."""
-
-    total: int
-    distinct: int
-    known: np.ndarray
-    own: np.ndarray
-    after: np.ndarray
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)  # state * 2^32 + token: next state, log10 p
-    failure: list[int] = field(default_factory=lambda: [0])
-    weight: list[float] = field(default_factory=lambda: [0.0])
-
-    def score(self, ids: list[int], own: list[float], after: list[int]) -> float:
-        """Sum over one text's tokens, given their numbers (-1: unknown) and what
-        state 0 gives them."""
-        arcs, failure, weight = self.arcs, self.failure, self.weight
-        state, total = 0, 0.0
-        for token, alone, following in zip(ids, own, after):
-            while state:
-                if arc := arcs.get((state << 32) + token):
-                    state, gain = arc
-                    total += gain
-                    break
-                total += weight[state]
-                state = failure[state]
-            else:
-                total += alone
-                state = following
-        return total
-
-
-def build_automaton(total: int, distinct: int, known: np.ndarray, counts: np.ndarray, pairs: dict, triples: dict) -> Automaton:
-    """The automaton for pairs ``(a, b): n`` and triples ``(a, b, c): n`` of
-    token numbers. Each triple's two pairs must be among the pairs."""
-    own = np.log10((counts + 1) / (total + distinct + 1))
-    made = Automaton(total, distinct, known, own, np.zeros(len(known), np.int64))
-    states: dict[tuple, int] = {}
-    for history in dict.fromkeys([(a,) for a, _ in pairs] + [(a, b) for a, b, _ in triples]):
-        states[history] = len(made.failure)
-        made.failure.append(states.get(history[1:], 0))
-        made.weight.append(0.0)
-    for (token, *more), state in states.items():
-        if not more:
-            made.after[token] = state
-    left: dict[int, list[float]] = {}
-    chance: dict[tuple, float] = {}
-    for grams, seen in ((pairs, lambda h: counts[h[0]]), (triples, lambda h: pairs[h])):
-        for gram, n in grams.items():
-            history, token = gram[:-1], gram[-1]
-            p = chance[gram] = (n - DISCOUNT) / float(seen(history))
-            lower = chance[gram[1:]] if len(gram) > 2 else 10 ** own[token]
-            state = states[history]
-            rest = left.setdefault(state, [1.0, 1.0])
-            rest[0] -= p
-            rest[1] -= lower
-            following = states.get(gram[-2:]) or states.get(gram[-1:], 0)
-            made.arcs[(state << 32) + token] = (following, math.log10(p))
-    for state, (here, below) in left.items():
-        made.weight[state] = math.log10(max(here, 1e-12) / max(below, 1e-12))
-    return made
-
-
-def learn(texts: DataFrame, token_share: float = TOKEN_SHARE, arc_share: float = ARC_SHARE) -> tuple[DataFrame, Automaton]:
-    """All tokens' counts (``code, n``) and the automaton of the given texts."""
-    unigrams = stored(_counted(texts, lambda found, cuts: found), "scoring-tokens")
-    total, distinct = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    known, counts = _sorted(unigrams.filter(F.col("n") >= max(1.0, token_share * total)))
-    least = max(2.0, arc_share * total)
-    frequent = np.flatnonzero(counts >= least)
-    names, size = known[frequent], len(frequent)
-
-    def pairs_of(found: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        return runs_of(positions(names, found), cuts, 2, size)[0]
-
-    pairs, pair_counts = _sorted(_counted(texts, pairs_of).filter(F.col("n") >= least))
-
-    def triples_of(found: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        ids = positions(names, found)
-        code, at = runs_of(ids, cuts, 2, size)
-        kept = np.zeros(len(ids) + 1, bool)
-        kept[at[positions(pairs, code) >= 0]] = True
-        code, at = runs_of(ids, cuts, 3, size)
-        return code[kept[at] & kept[at + 1]]
-
-    triples, triple_counts = _sorted(_counted(texts, triples_of).filter(F.col("n") >= least)) if len(pairs) else (pairs, pair_counts)
-
-    def named(codes: np.ndarray, n: np.ndarray, width: int) -> dict:
-        digits = [frequent[(codes // np.uint64(size**place) % np.uint64(size)).astype(np.int64)].tolist() for place in reversed(range(width))]
-        return dict(zip(zip(*digits), n.tolist()))
-
-    return unigrams, build_automaton(total, distinct, known, counts, named(pairs, pair_counts, 2), named(triples, triple_counts, 3))
-
-
-def score(docs: DataFrame, unigrams: DataFrame, automaton: Automaton) -> DataFrame:
+        found, cuts = tokens(data, offsets)
+        words, numbers = np.unique(found, return_inverse=True)
+        ids = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("doc_id"))
+        learnt = rows.column("trained").to_numpy(zero_copy_only=False).astype(np.uint8)
+        parts = [packed(learnt), packed(np.diff(cuts)), packed(np.diff(words, prepend=np.uint64(0))), packed(numbers.astype(np.int32))]
+        return pa.record_batch([ids, *(pa.array([p], pa.binary()) for p in parts), pa.array([len(found)])], ["doc_ids", "trained", "sizes", "words", "numbers", "n"])
+
+    schema = f"doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, trained binary, sizes binary, words binary, numbers binary, n bigint"
+    rows = docs.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained"))
+    return rows.mapInArrow(by_slices("text", work, SCORE_BYTES), schema).withColumn("slice", F.monotonically_increasing_id())
+
+
+def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a slice, where its texts start and end, and which of them train."""
+    words = np.cumsum(unpacked(row["words"], np.uint64), dtype=np.uint64)
+    cuts = np.concatenate([[0], np.cumsum(unpacked(row["sizes"], np.int64))])
+    return words[unpacked(row["numbers"], np.int32)], cuts, unpacked(row["trained"], np.uint8)
+
+
+def _counts(slices: DataFrame, buckets: int) -> DataFrame:
+    """For each slice and bucket, how often the training texts have each of the
+    slice's codes, in the codes' order; and once per bucket the ``tokens`` and
+    ``distinct`` tokens of the training texts."""
+    edges = np.array([(k << CODE_BITS) // buckets for k in range(1, buckets)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                found, cuts, trained = _read(row)
+                codes, at = grams(found, cuts)
+                learnt = np.repeat(trained, np.diff(cuts)).astype(np.uint64)
+                codes = np.sort(codes << np.uint64(1) | np.concatenate([learnt, learnt, learnt[at]]))
+                known = codes >> np.uint64(1)
+                starts = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
+                counts = np.add.reduceat(codes & np.uint64(1), starts).astype(np.int64)
+                known = known[starts]
+                ends = [0, *np.searchsorted(known, edges).tolist(), len(known)]
+                full = [(b, low, high) for b, (low, high) in enumerate(zip(ends, ends[1:])) if high > low]
+                yield pa.record_batch(
+                    [
+                        pa.array([row["slice"]] * len(full), pa.int64()),
+                        pa.array([b for b, _, _ in full], pa.int64()),
+                        pa.array([packed(np.diff(known[low:high], prepend=np.uint64(0))) for _, low, high in full], pa.binary()),
+                        pa.array([packed(counts[low:high]) for _, low, high in full], pa.binary()),
+                    ],
+                    ["slice", "bucket", "codes", "counts"],
+                )
+
+    def answer(asked: pa.Table) -> pa.Table:
+        codes = [np.cumsum(unpacked(c, np.uint64), dtype=np.uint64) for c in asked["codes"].to_pylist()]
+        known, at = np.unique(np.concatenate(codes), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([unpacked(c, np.int64) for c in asked["counts"].to_pylist()])).astype(np.int64)
+        single = sums[(known & np.uint64(1)) == 1]
+        ends = np.cumsum([len(c) for c in codes])
+        once = [0] * (len(codes) - 1)
+        return pa.table(
+            {
+                "slice": asked["slice"],
+                "bucket": asked["bucket"],
+                "counts": pa.array([packed(part) for part in np.split(sums[at], ends[:-1])], pa.binary()),
+                "tokens": pa.array([int(single.sum()), *once], pa.int64()),
+                "distinct": pa.array([int((single > 0).sum()), *once], pa.int64()),
+            }
+        )
+
+    asked = slices.drop("doc_ids", "n").mapInArrow(ask, "slice bigint, bucket bigint, codes binary, counts binary")
+    return asked.groupBy("bucket").applyInArrow(answer, "slice bigint, bucket bigint, counts binary, tokens bigint, distinct bigint")
+
+
+def occurrences(codes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each code its entry of ``counts``, which follows the sorted distinct
+    codes, and how often the code's own text has it. ``owner`` is the text of
+    each code, ascending among equal codes."""
+    order = np.argsort(codes, kind="stable")
+    ordered, texts = codes[order], owner[order]
+    fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    apart = np.flatnonzero(fresh | np.concatenate([[True], texts[1:] != texts[:-1]]))
+    lengths = np.diff(np.append(apart, len(codes)))
+    total, own = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
+    total[order] = counts[np.cumsum(fresh) - 1]
+    own[order] = np.repeat(lengths, lengths)
+    return total, own
+
+
+def score(docs: DataFrame, trained: Column) -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (each token on its own) and ``score`` (by the
     automaton), both log10. A null text is empty and has the end mark only.
 
-    Tokens that the automaton does not know leave it in state 0; their counts
-    come from a join. Repeated rows give repeated results."""
-    scale = automaton.total + automaton.distinct + 1
-
-    def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found, cuts = tokens(data, offsets)
-        ids = positions(automaton.known, found)
-        own = np.where(ids >= 0, automaton.own[ids] if len(automaton.own) else 0.0, 0.0)
-        after = np.where(ids >= 0, automaton.after[ids] if len(automaton.after) else 0, 0)
-        owner = np.repeat(np.arange(rows.num_rows), np.diff(cuts))
-        listed, own_list, after_list = ids.tolist(), own.tolist(), after.tolist()
-        ends = cuts.tolist()
-        scores = [automaton.score(listed[a:b], own_list[a:b], after_list[a:b]) for a, b in zip(ends, ends[1:])]
-        # One row per document, then one for each unknown token in it.
-        rare = np.flatnonzero(ids < 0)
-        size = rows.num_rows
-        at = np.concatenate([np.arange(size), owner[rare]])
-        whole = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
-        blank = np.zeros(len(rare))
-        known = np.bincount(owner, ids >= 0, size)
-        columns = [
-            rows.column("doc_id").take(pa.array(at)),
-            pa.array(whole[at]),
-            pa.array(np.concatenate([np.zeros(size, np.int64), found[rare].view(np.int64)])),
-            pa.array(np.concatenate([np.diff(cuts), blank]).astype(np.int32)),
-            pa.array(np.concatenate([known, blank]).astype(np.int32)),
-            pa.array(np.concatenate([np.bincount(owner, own, size), blank])),
-            pa.array(np.concatenate([scores, blank])),
-        ]
-        return pa.record_batch(columns, ["doc_id", "text_key", "code", "tokens", "known", "base", "chain"])
+    The documents where ``trained`` is true are the training texts. The automaton
+    that scores one of them has learnt from the others only: it would know each
+    of the text's own triples otherwise."""
+    slices = stored(_slices(docs, trained), "scoring-slices")
+    size = slices.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    counts = stored(_counts(slices, max(LEAST_BUCKETS, size // BUCKET_TOKENS)), "scoring-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        found, cuts, learnt = _read(texts.drop_columns("doc_ids").to_pylist()[0])
+        sizes = np.diff(cuts)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        codes, at = grams(found, cuts)
+        owners = np.concatenate([owner, owner, owner[at]])
+        seen, own = occurrences(codes, owners, np.concatenate([unpacked(c, np.int64) for c in answers.sort_by("bucket")["counts"].to_pylist()]))
+        others = seen - own * learnt[owners]
+        n = len(found)
+        alone, pair, triple = others[:n], others[n : 2 * n], others[2 * n :]
+        before = np.concatenate([[0], alone[:-1]])
+        before[cuts[:-1]] = alone[cuts[1:] - 1]  # texts start after an end mark
+        chance = (alone + 1) / (total - sizes * learnt + distinct + 1)[owner]
+        chance = (pair + PAIR_PRIOR * chance) / (before + PAIR_PRIOR)
+        chance[at] = (triple + TRIPLE_PRIOR * chance[at]) / (pair[at - 1] + TRIPLE_PRIOR)
+        base = np.log10((seen[:n] + 1) / (total + distinct + 1))
+        return pa.table(
+            {
+                "doc_id": texts["doc_ids"].combine_chunks().flatten(),
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((seen[:n] > 0).astype(np.int64), cuts[:-1]),
+                "train_tokens": np.full(len(sizes), total, np.int64),
+                "base_score": np.add.reduceat(base, cuts[:-1]),
+                "score": np.add.reduceat(np.log10(chance), cuts[:-1]),
+            }
+        )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_key bigint, code bigint, tokens int, known int, base double, chain double"
-    rows = docs.select("doc_id", "text").mapInArrow(by_slices("text", work), schema)
-    # A document's own row has no token to look up; it is spread by its key.
-    is_token = F.col("tokens") == 0
-    spread = rows.withColumn("code", F.when(is_token, F.col("code")).otherwise(F.xxhash64("doc_id", "text_key")))
-    joined = spread.join(unigrams, "code", "left")
-    alone = F.when(is_token, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(scale)))).otherwise(0.0)
-    known = F.when(is_token, F.col("n").isNotNull().cast("int")).otherwise(F.col("known"))
-    parts = joined.select("doc_id", "text_key", "tokens", known.alias("known"), "base", "chain", alone.alias("alone"))
-    sums = parts.groupBy("doc_id", "text_key").agg(
-        F.sum("tokens").alias("tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("chain").alias("chain"), F.sum("alone").alias("alone"), F.count_if(F.col("tokens") > 0).alias("copies")
-    )
-    each = sums.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return each.select(
-        "doc_id",
-        (F.col("tokens") / F.col("copies")).cast("bigint").alias("n_tokens"),
-        (F.col("known") / F.col("copies")).cast("bigint").alias("n_known"),
-        F.lit(automaton.total).cast("bigint").alias("train_tokens"),
-        ((F.col("base") + F.col("alone")) / F.col("copies")).alias("base_score"),
-        ((F.col("chain") + F.col("alone")) / F.col("copies")).alias("score"),
-    )
+    schema = f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    answers = counts.select("slice", "bucket", "counts")
+    return slices.drop("n").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(work, schema)

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from biocatalog.llm import backoff_scoring, language_id, quality_classifier, quality_rules
-from biocatalog.llm.batches import span_hashes
 from tests.llm.rows import ODD, SCHEMA, WORDS, sentence, table
 
 
@@ -93,42 +92,69 @@ def test_code_lengths_are_those_of_a_distribution():
     assert np.allclose(np.exp2(-bits.astype(float)).sum(axis=2), 1, atol=1e-3)
 
 
+def lower_tokens(text: str | None) -> list[str | None]:
+    return [*split("".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")), None]
+
+
+def grams_of(own: list[str | None]) -> Counter:
+    """Tokens, pairs and triples of a text that starts after an end mark (None)."""
+    marked = [None, *own]
+    return Counter(tuple(marked[i : i + width]) for width in (1, 2, 3) for i in range(width == 1, len(marked) - width + 1))
+
+
+def chance(counts: Counter, total: int, distinct: int, history: tuple, token: str | None) -> float:
+    """Probability of a token after a history of at most two, by the definition."""
+    if not history:
+        return (counts[(token,)] + 1) / (total + distinct + 1)
+    prior = backoff_scoring.PAIR_PRIOR if len(history) == 1 else backoff_scoring.TRIPLE_PRIOR
+    return (counts[(*history, token)] + prior * chance(counts, total, distinct, history[1:], token)) / (counts[history] + prior)
+
+
 def test_token_scores_match_brute_force(spark):
     texts = ODD + [sentence(i, 30) for i in range(40)]
-    learnt = table(spark, texts).filter("doc_id % 4 != 1")
-    counts, tokens = Counter(), [[*split("".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")), None] for t in texts]
+    tokens = [lower_tokens(t) for t in texts]
+    each = [grams_of(own) for own in tokens]
+    counts = sum((c for i, c in enumerate(each) if i % 4 != 1), Counter())
+    total = sum(n for gram, n in counts.items() if len(gram) == 1)
+    distinct = sum(len(gram) == 1 for gram in counts)
+    got = {r.doc_id: r for r in backoff_scoring.score(table(spark, texts), F.col("doc_id") % 4 != 1).collect()}
+    assert len(got) == len(texts)
     for i, own in enumerate(tokens):
-        if i % 4 != 1:
-            counts.update(own)
-    total, distinct = sum(counts.values()), len(counts)
-    got = {r.doc_id: r for r in backoff_scoring.score(table(spark, texts), *backoff_scoring.learn(learnt, token_share=0.01, arc_share=0.001)).collect()}
-    for i, own in enumerate(tokens):
-        base = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own)
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
+        base = sum(math.log10((counts[(t,)] + 1) / (total + distinct + 1)) for t in own)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(counts[(t,)] > 0 for t in own), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
-        assert got[i].score < 0
+        others, left = (counts - each[i], total - len(own)) if i % 4 != 1 else (counts, total)
+        marked = [None, *own]
+        full = sum(math.log10(chance(others, left, distinct, tuple(marked[max(0, k - 2) : k]), marked[k])) for k in range(1, len(marked)))
+        assert math.isclose(got[i].score, full, rel_tol=1e-9)
+
 
+def test_scores_are_a_distribution_after_every_history(spark):
+    learnt = [sentence(i, 30) for i in range(60)]
+    histories = ["", WORDS[0], f"{WORDS[1]} {WORDS[2]}", f"{WORDS[3]} {WORDS[3]}", "unseen words"]
+    counts = sum((grams_of(lower_tokens(t)) for t in learnt), Counter())
+    asked = [f"{h} {w}" for h in histories for w in WORDS] + histories
+    got = {r.doc_id: r.score for r in backoff_scoring.score(table(spark, learnt + asked), F.col("doc_id") < len(learnt)).collect()}
+    total, distinct = 60 * 31, len(WORDS) + 1
 
-def test_automaton_gives_a_distribution_after_every_history(spark):
-    docs = table(spark, [sentence(i, 30) for i in range(60)])
-    unigrams, automaton = backoff_scoring.learn(docs, arc_share=0.002)
-    assert len(automaton.failure) > len(WORDS) and automaton.arcs
-    spelled = [w.encode() for w in WORDS]
-    ends = np.cumsum([len(w) for w in spelled])
-    hashes = span_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends - [len(w) for w in spelled], ends)
-    ids = backoff_scoring.positions(automaton.known, np.append(hashes, backoff_scoring.END)).tolist()
+    def ended(text: str) -> float:
+        return chance(counts, total, distinct, tuple([None, *text.split()][-2:]), None)
 
-    def chance(history: list[int], token: int) -> float:
-        def total(path: list[int]) -> float:
-            return automaton.score(path, [float(automaton.own[i]) for i in path], [int(automaton.after[i]) for i in path])
+    for i, history in enumerate(histories):
+        start = 10 ** got[len(learnt) + len(histories) * len(WORDS) + i] / ended(history)
+        following = [10 ** got[len(learnt) + i * len(WORDS) + k] / ended(f"{history} {w}") / start for k, w in enumerate(WORDS)]
+        assert 0.98 < sum(following) + ended(history) < 1 + 1e-9  # the rest is for unseen tokens
 
-        return 10 ** (total([*history, token]) - total(history))
 
-    for history in ([], [ids[0]], [ids[1], ids[2]], [ids[3], ids[3]]):
-        assert 0.98 < sum(chance(history, t) for t in ids) < 1 + 1e-9  # the rest is for unseen tokens
+def test_rare_pairs_count_however_large_the_corpus(spark):
+    common = [sentence(i, 50_000) for i in range(64)]
+    texts = [*common, "rare pair", "rare pair", "rare pair", "pair rare"]
+    got = {r.doc_id: r for r in backoff_scoring.score(table(spark, texts), F.col("doc_id") < 66).collect()}
+    assert got[66].train_tokens > 3_000_000 and got[66].base_score == got[67].base_score
+    assert got[66].score > got[67].score + 1
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    assert backoff_scoring.score(docs, *backoff_scoring.learn(docs)).count() == 0
-    assert backoff_scoring.score(table(spark, ODD), *backoff_scoring.learn(docs)).count() == len(ODD)
+    assert backoff_scoring.score(docs, F.lit(True)).count() == 0
+    assert backoff_scoring.score(table(spark, ODD), F.lit(False)).count() == len(ODD)
