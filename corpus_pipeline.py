@@ -28,9 +28,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return _rows_of(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), [])
+    """One document of each group of near copies, that with the smallest id (a
+    null id only if there is no other). Different texts may share an id or have
+    none: among them the digest of the text decides."""
+    hashed = docs.withColumn("text_sha256", exact_dedup.digest(F.col("text")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")
+    groups = simhash.near_duplicates(hashed.select(row.alias("doc_id"), "text"))
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id.doc_id", "doc_id.text_sha256").distinct()
+    return _rows_of(hashed, kept, ["text_sha256"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

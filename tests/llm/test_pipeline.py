@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from biocatalog.llm import jobs
 from biocatalog.sources.tables import read_table
+from tests.llm.rows import SCHEMA, sentence
 
 PER_DOCUMENT = ["quality_scores", "rule_verdicts", "personal_data_spans", "document_languages", "text_scores", "near_duplicate_groups", "exact_duplicate_groups"]
 
@@ -33,3 +34,13 @@ def test_stages_keep_the_columns_and_leave_one_of_each_group(spark, data_dir, fo
     assert docs.count() >= kept.count() >= unique.count() >= apart.count() > 0
     assert unique.selectExpr("lower(coalesce(text, ''))").distinct().count() == unique.count()
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_near_copies_keep_different_texts_without_an_id_of_their_own(spark):
+    texts = [sentence(i, 80) for i in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    near = [(9, texts[0].replace(" ", "  ", 1)), (None, texts[3].replace(" ", "  ", 1)), (7, texts[4].replace(" ", "  ", 1))]
+    rows = [(i, t, None, None, "k") for i, t in [*zip(ids, texts), *near]]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(" ".join(r.text.split()) for r in kept) == sorted(texts)
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 7, 7, 8, 9]
