@@ -28,7 +28,7 @@ ALIGNMENT_OF_ENTITY = {
 }
 
 
-def submitted_by_read_group(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+def submitted_by_read_group(elements: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Submitted files of each read group (column ``anchor``), from lookups of
     the entity its library strategy routes to."""
     routed = read_groups.select(
@@ -36,22 +36,22 @@ def submitted_by_read_group(responses: DataFrame, read_groups: DataFrame) -> Dat
     ).filter(F.col("route").isNotNull())
     parts = []
     for route_name, entity in READS_ENTITY.items():
-        files = R.reads_elements(responses, entity)
+        files = R.reads_elements(elements, entity)
         matched = routed.filter(F.col("route") == route_name).join(files, "anchor")
         parts.append(matched.withColumn("alignment", F.lit(ALIGNMENT_OF_ENTITY[entity])).select("anchor", *READS_COLUMNS))
     return parts[0].unionByName(parts[1]).distinct()
 
 
-def decode_submitted_reads(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+def decode_submitted_reads(elements: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Submitted files of all read groups; a file that several share appears once."""
-    return submitted_by_read_group(responses, read_groups).select(*READS_COLUMNS).distinct()
+    return submitted_by_read_group(elements, read_groups).select(*READS_COLUMNS).distinct()
 
 
-def decode_harmonized_reads(responses: DataFrame, submitted: DataFrame) -> DataFrame:
+def decode_harmonized_reads(elements: DataFrame, submitted: DataFrame) -> DataFrame:
     """Harmonized files derived from each submitted file (lookups anchored on
     the submitted file's uuid); case and aliquot come from the submitted file."""
     parents = submitted.select("case", "aliquot_submitter_id", F.col("uuid").alias("anchor")).distinct()
-    files = R.reads_elements(responses, "aligned_reads")
+    files = R.reads_elements(elements, "aligned_reads")
     return (
         parents.join(files, "anchor")
         .withColumn("alignment", F.lit("harmonized"))
@@ -60,17 +60,17 @@ def decode_harmonized_reads(responses: DataFrame, submitted: DataFrame) -> DataF
     )
 
 
-def decode_methylation(responses: DataFrame, aliquots: DataFrame) -> DataFrame:
+def decode_methylation(elements: DataFrame, aliquots: DataFrame) -> DataFrame:
     """Array files of DNA aliquots, from lookups anchored on the aliquot name
     within the same case."""
     dna = filter_dna_aliquots(aliquots)
-    files = R.methylation_elements(responses)
+    files = R.methylation_elements(elements)
     return files.join(dna, ["case", "aliquot_submitter_id"], "left_semi").select(*METHYLATION_COLUMNS).distinct()
 
 
-def decode_demographics(responses: DataFrame, cases: DataFrame) -> DataFrame:
+def decode_demographics(elements: DataFrame, cases: DataFrame) -> DataFrame:
     """Demographic records of listed cases, with the disease of the case list."""
-    records = R.demographic_elements(responses)
+    records = R.demographic_elements(elements)
     return (
         records.join(cases.select("case", "disease"), "case")
         .select("case", "disease", "ethnicity", "gender", "race", "days_to_birth")
@@ -90,8 +90,9 @@ class DiscoveredTables:
     demographics: DataFrame
 
 
-def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTables:
-    """Build the discovery tables of the listed ``cases`` from saved lookups.
+def discover(elements: DataFrame, cases: DataFrame, save=None) -> DiscoveredTables:
+    """Build the discovery tables of the listed ``cases`` from decoded lookups
+    (``sources.responses.decode_elements``).
 
     Aliquots come from both sample layouts; read groups from lookups of those
     aliquots (same case); submitted files from their read groups by route;
@@ -112,21 +113,21 @@ def discover(responses: DataFrame, cases: DataFrame, save=None) -> DiscoveredTab
         return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
 
     # A case has few sample lookups, however many aliquots they hold.
-    listed = responses.filter(F.col("entity") == "sample").join(cases.select(F.col("case").alias("anchor")), "anchor", "left_semi")
-    first = wave(aliquots=R.decode_aliquots(listed), demographics=decode_demographics(responses, cases))
+    listed = elements.filter(F.col("entity") == "sample").join(cases.select(F.col("case").alias("anchor")), "anchor", "left_semi")
+    first = wave(aliquots=R.decode_aliquots(listed), demographics=decode_demographics(elements, cases))
     aliquots = first["aliquots"]
     read_groups = wave(
-        read_groups=R.decode_read_groups(responses).join(
+        read_groups=R.decode_read_groups(elements).join(
             aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
         )
     )["read_groups"]
     in_use = join_facts(aliquots, read_groups.select("case").distinct(), "case", "left_semi", hot=frequent_keys(aliquots.select("case"), "case"))
     third = wave(
-        submitted_reads=decode_submitted_reads(responses, read_groups),
-        methylation_array=decode_methylation(responses, in_use),
+        submitted_reads=decode_submitted_reads(elements, read_groups),
+        methylation_array=decode_methylation(elements, in_use),
     )
     submitted = third["submitted_reads"]
-    harmonized = wave(harmonized_reads=decode_harmonized_reads(responses, submitted))["harmonized_reads"]
+    harmonized = wave(harmonized_reads=decode_harmonized_reads(elements, submitted))["harmonized_reads"]
     return DiscoveredTables(aliquots, read_groups, submitted, harmonized, third["methylation_array"], first["demographics"])
 
 
@@ -165,11 +166,11 @@ def discovered_files(tables: DiscoveredTables) -> DataFrame:
     return picked.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in DISCOVERED_FILE_COLUMNS])
 
 
-def preview_rows(responses: DataFrame, read_groups: DataFrame) -> DataFrame:
+def preview_rows(elements: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Every path from a read group over its submitted files to the harmonized
     files derived from them; null where a path ends early."""
-    submitted = submitted_by_read_group(responses, read_groups).withColumnsRenamed({"anchor": "read_group_submitter_id", "uuid": "submitted_uuid"})
-    derived = R.reads_elements(responses, "aligned_reads").select(F.col("anchor").alias("submitted_uuid"), F.col("uuid").alias("harmonized_uuid")).distinct()
+    submitted = submitted_by_read_group(elements, read_groups).withColumnsRenamed({"anchor": "read_group_submitter_id", "uuid": "submitted_uuid"})
+    derived = R.reads_elements(elements, "aligned_reads").select(F.col("anchor").alias("submitted_uuid"), F.col("uuid").alias("harmonized_uuid")).distinct()
     files = submitted.join(derived, "submitted_uuid", "left")
     key = ["case", "aliquot_submitter_id", "read_group_submitter_id"]
     return read_groups.select(*key).distinct().join(files, key, "left")

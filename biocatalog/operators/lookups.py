@@ -34,12 +34,12 @@ def lookup_outcomes(triaged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
     )
     outcome = F.when(F.col("_any_ok") == 1, F.lit("ok")).otherwise(F.col("_latest"))
-    times = {c: reported_time(c) for c in ("first_ok_at", "last_fetched_at")}
-    return agg.withColumns({"outcome": outcome, **times}).drop("_any_ok", "_latest")
+    return agg.withColumns({"outcome": outcome, "first_ok_at": reported_time("first_ok_at")}).drop("_any_ok", "_latest")
 
 
 def pending_lookups(triaged: DataFrame) -> DataFrame:
-    """Lookups still to fetch: no ok response and the latest one says retry."""
+    """Lookups still to fetch: no ok response and the latest one says retry. The
+    time of the last fetch is given as stored, whatever the session's time zone."""
     return (
         lookup_outcomes(triaged)
         .filter(F.col("outcome") == "retry")

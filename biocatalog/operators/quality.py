@@ -31,6 +31,15 @@ def _fires(check: str, severity: str, df: DataFrame, *cols: str | Column) -> Dat
     return df.select(F.lit(check).alias("check"), F.lit(severity).alias("severity"), *cols)
 
 
+def cases_left_out(cases: DataFrame, aliquots: DataFrame, read_groups: DataFrame) -> DataFrame:
+    """Listed cases without aliquots, and those with aliquots but no read group:
+    catalogs leave them out."""
+    listed, with_aliquots = cases.select("case").distinct(), aliquots.select("case").distinct()
+    without = listed.join(with_aliquots, "case", "left_anti")
+    unread = listed.join(with_aliquots, "case", "left_semi").join(read_groups.select("case").distinct(), "case", "left_anti")
+    return _fires("no_aliquots", "note", without, "case").unionByName(_fires("no_read_groups", "note", unread, "case"))
+
+
 def check_case_coverage(
     cases: DataFrame,
     aliquots: DataFrame,
@@ -55,8 +64,7 @@ def check_case_coverage(
         return base.join(have.select("case").distinct(), "case", "left_anti")
 
     checks = [
-        _fires("no_aliquots", "note", lacking(listed, with_aliquots), "case"),
-        _fires("no_read_groups", "note", lacking(listed.join(with_aliquots, "case", "left_semi"), with_rg), "case"),
+        cases_left_out(cases, aliquots, read_groups),
         _fires("no_submitted_reads", "warning", lacking(live, submitted), "case"),
         _fires("no_harmonized_reads", "warning", lacking(live, harmonized), "case"),
         _fires("no_catalog_rows", "warning", lacking(listed.join(with_aliquots, "case", "left_semi"), matched), "case"),

@@ -74,6 +74,10 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return _table(spark, root, "api_responses")
 
 
+def _elements(spark: SparkSession, root: str) -> DataFrame:
+    return R.decode_elements(_responses(spark, root))
+
+
 def _suffix_rules(spark: SparkSession, root: str) -> DataFrame:
     return CL.scan_suffix_rules(_table(spark, root, "suffix_rules"))
 
@@ -118,79 +122,83 @@ def pending_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_direct_aliquots(spark: SparkSession, root: str) -> DataFrame:
-    return R.flatten_direct_aliquots(_responses(spark, root))
+    return R.flatten_direct_aliquots(_elements(spark, root))
 
 
 def flatten_portion_aliquots(spark: SparkSession, root: str) -> DataFrame:
-    return R.flatten_portion_aliquots(_responses(spark, root))
+    return R.flatten_portion_aliquots(_elements(spark, root))
 
 
 def union_aliquot_layouts(spark: SparkSession, root: str) -> DataFrame:
-    return R.decode_aliquots(_responses(spark, root))
+    return R.decode_aliquots(_elements(spark, root))
 
 
 def decode_read_group_responses(spark: SparkSession, root: str) -> DataFrame:
-    return R.decode_read_groups(_responses(spark, root))
+    return R.decode_read_groups(_elements(spark, root))
 
 
 def decode_demographic_responses(spark: SparkSession, root: str) -> DataFrame:
-    return D.decode_demographics(_responses(spark, root), _cases(spark, root))
+    return D.decode_demographics(_elements(spark, root), _cases(spark, root))
 
 
 def decode_methylation_responses(spark: SparkSession, root: str) -> DataFrame:
-    responses = _responses(spark, root)
-    return D.decode_methylation(responses, R.decode_aliquots(responses))
+    elements = _elements(spark, root)
+    return D.decode_methylation(elements, R.decode_aliquots(elements))
 
 
 def decode_submitted_read_responses(spark: SparkSession, root: str) -> DataFrame:
-    responses = _responses(spark, root)
-    return D.decode_submitted_reads(responses, R.decode_read_groups(responses))
+    elements = _elements(spark, root)
+    return D.decode_submitted_reads(elements, R.decode_read_groups(elements))
 
 
 def decode_harmonized_read_responses(spark: SparkSession, root: str) -> DataFrame:
-    responses = _responses(spark, root)
-    submitted = D.decode_submitted_reads(responses, R.decode_read_groups(responses))
-    return D.decode_harmonized_reads(responses, submitted)
+    elements = _elements(spark, root)
+    submitted = D.decode_submitted_reads(elements, R.decode_read_groups(elements))
+    return D.decode_harmonized_reads(elements, submitted)
+
+
+def _discover(spark: SparkSession, root: str, out: str) -> tuple[D.DiscoveredTables, DataFrame]:
+    """The discovery tables of the listed cases, written under ``out``, and the
+    decoded lookups that they were made from (``out``/elements)."""
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    elements = R.store_elements(_responses(spark, root), f"{out}/elements")
+    return D.discover(elements, _cases(spark, root), save), elements
 
 
 def discover_files_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole discovery: writes the six tables and the coverage report of the
     listed cases under ``out`` (a fresh folder under the shared checkpoint
-    folder by default) and returns all discovered files, read back. The
-    lookups are first staged by entity, so each hop reads only its own."""
+    folder by default) and returns all discovered files, read back. One pass
+    decodes the lookups of all entities; each hop reads only its own."""
     out = out or fresh_output_path(spark, "discovery")
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
-
-    cases = _cases(spark, root)
-    tables = D.discover(R.stage_by_entity(_responses(spark, root), f"{out}/responses"), cases, save)
-    coverage = Q.check_case_coverage(
-        cases,
-        tables.aliquots,
-        tables.read_groups,
-        tables.submitted_reads,
-        tables.harmonized_reads,
-        FL.union_file_sources(tables.submitted_reads, tables.harmonized_reads, tables.methylation_array),
-        tables.demographics,
-    ).filter(F.col("check").isin("no_aliquots", "no_read_groups"))
-    written = run_concurrently(
-        {"coverage_report": lambda: save(coverage, "coverage_report"), "files": lambda: save(D.discovered_files(tables), "files")}
+    tables, _ = _discover(spark, root, out)
+    files = D.discovered_files(tables)
+    run_concurrently(
+        {
+            "coverage_report": lambda: Q.cases_left_out(_cases(spark, root), tables.aliquots, tables.read_groups)
+            .write.mode("overwrite")
+            .parquet(f"{out}/coverage_report"),
+            "files": lambda: files.write.mode("overwrite").parquet(f"{out}/files"),
+        }
     )
-    remove_output(spark, f"{out}/responses")
-    return written["files"]
+    remove_output(spark, f"{out}/elements")
+    return spark.read.schema(files.schema).parquet(f"{out}/files")
 
 
-def preview_discovery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def preview_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Every path of the listed cases from read group to harmonized file, with
     marks for where a preview of a case would stop. A preview is a filter on
     ``case_order`` and the marks."""
-    out = out or fresh_output_path(spark, "discovery")
-    discover_files_from_responses(spark, root, out)
-    found = {name: spark.read.parquet(f"{out}/{name}") for name in ("aliquots", "read_groups")}
-    D.preview_rows(_responses(spark, root), found["read_groups"]).write.mode("overwrite").parquet(f"{out}/preview")
-    return D.mark_preview(spark.read.parquet(f"{out}/preview"), found["aliquots"], _ranked_cases(spark, root))
+    out = fresh_output_path(spark, "preview")
+    tables, elements = _discover(spark, root, out)
+    rows = D.preview_rows(elements, tables.read_groups)
+    rows.write.parquet(f"{out}/paths")
+    remove_output(spark, f"{out}/elements")
+    return D.mark_preview(spark.read.schema(rows.schema).parquet(f"{out}/paths"), tables.aliquots, _ranked_cases(spark, root))
 
 
 # --- specimens ---
@@ -665,14 +673,13 @@ def nodes_with_path_to(
     lookups, the distinct nodes of ``target_type`` (by default harmonized
     files) reachable below it.
 
-    The lookups are staged by entity, the graph rows (every lookup body
-    parsed once) and the edges by type are written under ``out``, and the walk
-    reads them back, so its lineage starts from durable files and the JSON is
-    never parsed twice."""
+    One pass decodes every lookup. The graph rows made from it and the edges by
+    type are written under ``out``, and the walk reads them back, so its lineage
+    starts from durable files."""
     out = out or fresh_output_path(spark, "graph")
-    responses = R.stage_by_entity(_responses(spark, root), f"{out}/responses")
-    SG.graph_rows(responses).write.mode("overwrite").parquet(f"{out}/graph_rows")
-    remove_output(spark, f"{out}/responses")
+    elements = R.store_elements(_responses(spark, root), f"{out}/elements")
+    SG.graph_rows(elements).write.mode("overwrite").parquet(f"{out}/graph_rows")
+    remove_output(spark, f"{out}/elements")
     above = G.types_above(target_type, SG.PARENT_TYPES)
     nodes, edges = SG.nodes_and_edges(spark.read.parquet(f"{out}/graph_rows").filter(F.col("type").isin(above)))
     edges.write.mode("overwrite").partitionBy("type").parquet(f"{out}/edges")

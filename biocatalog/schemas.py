@@ -122,71 +122,26 @@ TABLE_SCHEMAS = {
     "annotation_codes": ANNOTATION_CODES,
 }
 
-# --- Element schemas of saved lookups: body is {"data": {"<entity>": [...]}}
-# or {"errors": [...]} on failure. Numbers are read as text. ---
+# --- Elements that saved lookups list, body {"data": {"<entity>": [...]}}.
+# Numbers are read as text. ---
 
 _NOTES = ArrayType(StructType(_strings("notes")))
-DIRECT_SAMPLE = StructType(
-    _strings("submitter_id", "id", "sample_type", "preservation_method")
-    + [
-        StructField(
-            "aliquots",
-            ArrayType(
-                StructType(_strings("submitter_id", "id", "analyte_type") + [StructField("annotations", _NOTES)])
-            ),
-        )
-    ]
-)
-PORTION_SAMPLE = StructType(
-    _strings("submitter_id", "id", "sample_type", "preservation_method")
-    + [
-        StructField(
-            "portions",
-            ArrayType(
-                StructType(
-                    [
-                        StructField(
-                            "analytes",
-                            ArrayType(
-                                StructType(
-                                    _strings("submitter_id", "id", "analyte_type")
-                                    + [
-                                        StructField(
-                                            "aliquots",
-                                            ArrayType(
-                                                StructType(
-                                                    _strings("submitter_id", "id")
-                                                    + [StructField("annotations", _NOTES)]
-                                                )
-                                            ),
-                                        )
-                                    ]
-                                )
-                            ),
-                        )
-                    ]
-                )
-            ),
-        )
-    ]
-)
-# A sample element holds either layout; one schema reads both.
-SAMPLE = StructType(DIRECT_SAMPLE.fields + [PORTION_SAMPLE["portions"]])
-READ_GROUP = StructType(
-    _strings("submitter_id", "library_strategy", "experiment_name", "target_capture_kit_target_region")
-)
-READS_FILE = StructType(_strings("experimental_strategy", "data_format", "id", "file_name", "file_size", "md5sum", "state"))
-METHYLATION_FILE = StructType(
-    _strings("submitter_id", "id", "channel", "file_name", "file_size", "data_format", "experimental_strategy", "md5sum", "state")
-)
-DEMOGRAPHIC = StructType(_strings("ethnicity", "gender", "race", "days_to_birth"))
+_ALIQUOTS = ArrayType(StructType(_strings("submitter_id", "id", "analyte_type") + [StructField("annotations", _NOTES)]))
+_ANALYTES = ArrayType(StructType(_strings("submitter_id", "id", "analyte_type") + [StructField("aliquots", _ALIQUOTS)]))
+_PORTIONS = ArrayType(StructType([StructField("analytes", _ANALYTES)]))
 
-ENTITY_ELEMENTS = {
-    "sample": SAMPLE,
-    "read_group": READ_GROUP,
-    "submitted_aligned_reads": READS_FILE,
-    "submitted_unaligned_reads": READS_FILE,
-    "aligned_reads": READS_FILE,
-    "raw_methylation_array": METHYLATION_FILE,
-    "demographic": DEMOGRAPHIC,
+# Fields of each entity; a sample holds its aliquots in either of two layouts.
+ENTITY_FIELDS = {
+    "sample": ["submitter_id", "id", "sample_type", "preservation_method", "aliquots", "portions"],
+    "read_group": ["submitter_id", "library_strategy", "experiment_name", "target_capture_kit_target_region"],
+    "submitted_aligned_reads": ["experimental_strategy", "data_format", "id", "file_name", "file_size", "md5sum", "state"],
+    "submitted_unaligned_reads": ["experimental_strategy", "data_format", "id", "file_name", "file_size", "md5sum", "state"],
+    "aligned_reads": ["experimental_strategy", "data_format", "id", "file_name", "file_size", "md5sum", "state"],
+    "raw_methylation_array": ["submitter_id", "id", "channel", "file_name", "file_size", "data_format", "experimental_strategy", "md5sum", "state"],
+    "demographic": ["ethnicity", "gender", "race", "days_to_birth"],
 }
+_NESTED = {"aliquots": _ALIQUOTS, "portions": _PORTIONS}
+# One type that reads the elements of every entity.
+LOOKUP_ELEMENT = StructType(
+    [StructField(name, _NESTED.get(name, StringType())) for name in dict.fromkeys(f for fields in ENTITY_FIELDS.values() for f in fields)]
+)

@@ -1,9 +1,9 @@
 """The metadata graph as two tables, ``nodes(id, type, submitter_id, case)``
 and ``edges(parent_id, child_id, type)`` (the child's type), built from saved lookups.
 
-Each entity's bodies are parsed once and exploded once into "graph rows"
+The decoded elements of each entity become "graph rows"
 ``(case, parent_id, parent_name, child_id, type, submitter_id)``: a sample
-body yields its whole subtree (sample, portions, analytes, aliquots) in one
+yields its whole subtree (sample, portions, analytes, aliquots) in one
 array built with higher-order functions. Entity ids come from the service
 where it gives them; a read group is known by its submitter id, and portions
 and demographic records, which carry no id, get one derived from their parent
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biocatalog import schemas
 from biocatalog.sources import responses as R
 
 # Types of node that may stand right above each type.
@@ -88,27 +89,24 @@ def _sample_subtree(case: Column, e: Column) -> Column:
     return F.concat(F.array(_row(case, sample_id, "sample", e["submitter_id"])), direct, portions, analytes, nested)
 
 
-def graph_rows(responses: DataFrame) -> DataFrame:
-    """One row per (parent, child) link of every ok lookup, plus case nodes."""
+def graph_rows(elements: DataFrame) -> DataFrame:
+    """One row per (parent, child) link of the decoded lookups, plus a node for
+    each case that has samples."""
     cols = ["case", "parent_id", "parent_name", "child_id", "type", "submitter_id"]
 
-    samples = R.ok_elements(responses, "sample", "case")
+    samples = R.elements_of(elements, "sample", "case")
     sample_rows = samples.select(F.col("anchor").alias("case"), F.explode(_sample_subtree(F.col("anchor"), F.col("e"))).alias("r"))
     sample_rows = sample_rows.select("case", "r.parent_id", F.lit(None).cast("string").alias("parent_name"), "r.child_id", "r.type", "r.submitter_id")
-    case_rows = (
-        responses.filter((F.col("anchor_type") == "case") & F.col("entity").isin("sample", "demographic"))
-        .select(
-            F.col("anchor").alias("case"),
-            F.lit(None).cast("string").alias("parent_id"),
-            F.lit(None).cast("string").alias("parent_name"),
-            F.col("anchor").alias("child_id"),
-            F.lit("case").alias("type"),
-            F.col("anchor").alias("submitter_id"),
-        )
-        .join(samples.select(F.col("anchor").alias("case")).distinct(), "case", "left_semi")
+    case_rows = samples.select(
+        F.col("anchor").alias("case"),
+        F.lit(None).cast("string").alias("parent_id"),
+        F.lit(None).cast("string").alias("parent_name"),
+        F.col("anchor").alias("child_id"),
+        F.lit("case").alias("type"),
+        F.col("anchor").alias("submitter_id"),
     )
 
-    read_groups = R.decode_read_groups(responses).select(
+    read_groups = R.decode_read_groups(elements).select(
         "case",
         F.lit(None).cast("string").alias("parent_id"),
         F.col("aliquot_submitter_id").alias("parent_name"),
@@ -118,7 +116,7 @@ def graph_rows(responses: DataFrame) -> DataFrame:
     )
     parts = [sample_rows, case_rows.select(*cols), read_groups]
     for entity in ("submitted_aligned_reads", "submitted_unaligned_reads", "aligned_reads"):
-        files = R.ok_elements(responses, entity)
+        files = R.elements_of(elements, entity)
         parts.append(
             files.select(
                 "case",
@@ -129,7 +127,7 @@ def graph_rows(responses: DataFrame) -> DataFrame:
                 F.col("e.file_name").alias("submitter_id"),
             )
         )
-    arrays = R.ok_elements(responses, "raw_methylation_array", "aliquot")
+    arrays = R.elements_of(elements, "raw_methylation_array", "aliquot")
     parts.append(
         arrays.select(
             "case",
@@ -140,13 +138,13 @@ def graph_rows(responses: DataFrame) -> DataFrame:
             F.col("e.submitter_id").alias("submitter_id"),
         )
     )
-    demographics = R.ok_elements(responses, "demographic", "case")
+    demographics = R.elements_of(elements, "demographic", "case")
     parts.append(
         demographics.select(
             F.col("anchor").alias("case"),
             F.col("anchor").alias("parent_id"),
             F.lit(None).cast("string").alias("parent_name"),
-            F.concat(F.col("anchor"), F.lit("/demographic/"), F.md5(F.to_json("e"))).alias("child_id"),
+            F.concat(F.col("anchor"), F.lit("/demographic/"), F.md5(F.to_json(F.struct(*[f"e.{f}" for f in schemas.ENTITY_FIELDS["demographic"]])))).alias("child_id"),
             F.lit("demographic").alias("type"),
             F.lit(None).cast("string").alias("submitter_id"),
         )
@@ -174,4 +172,4 @@ def nodes_and_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def graph_from_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of every ok lookup."""
-    return nodes_and_edges(graph_rows(responses))
+    return nodes_and_edges(graph_rows(R.decode_elements(responses)))

@@ -1,64 +1,87 @@
 """Saved lookups of the metadata service: triage and decoding.
 
 A saved response is one row ``(case, entity, anchor_type, anchor, attempt,
-fetched_at, body)``. Decoding filters on ``entity`` first (pushed into the
-parquet scan). The body is parsed once to judge it and to split it into
-elements, and each element with its entity's declared schema, numbers as text:
-a field of an unexpected type is read as text or null and costs no other field.
-Malformed bodies (HTML error pages, cut-off JSON) land in a corrupt-record
-column instead of failing the job.
+fetched_at, body)``. Its body is parsed once, into a variant value: any JSON is
+readable there, so a member of an unexpected type costs no other member.
+:func:`decode_elements` turns the bodies of all entities into narrow typed rows,
+one per listed element; every later step reads those.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from biocatalog import schemas
 
 LOOKUP_KEY = ["entity", "anchor_type", "anchor"]
 RESPONSE_KEY = ["case", "entity", "anchor_type", "anchor", "attempt", "fetched_at"]
 FATAL_ERROR = "Unauthorized query."
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
-# Generic body schema: element lists are kept as raw JSON text; only their
-# number is needed to triage.
-_GENERIC_BODY = StructType(
-    [
-        StructField("data", MapType(StringType(), ArrayType(StringType()))),
-        StructField("errors", ArrayType(StringType())),
-        StructField(_CORRUPT, StringType()),
-    ]
-)
+# A body is parsed as the first item of a list whose second item marks its end,
+# because the parser alone accepts any text after a complete value.
+_END = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def reported_time(name: str) -> Column:
-    """A fetch time as the lookup reports give it: saved responses store
+    """A fetch time as the stream's report gives it: saved responses store
     wall-clock time without a zone, which is read in the session's zone."""
     return F.col(name).cast("timestamp").alias(name)
 
 
-def status_of(parsed: Column, body: Column) -> Column:
-    """`ok`: a JSON object without an `errors` member; `fatal`: its only error
-    is `Unauthorized query.`; `retry`: anything else, including non-JSON."""
-    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    errors = parsed["errors"]
-    # `{"errors": null}` parses with errors = null; a second look at the keys,
-    # needed only when the text mentions the member, tells it apart.
-    has_errors = errors.isNotNull() | (
-        body.contains('"errors"') & F.coalesce(F.array_contains(F.json_object_keys(body), "errors"), F.lit(False))
-    )
-    fatal = (F.size(errors) == 1) & (F.try_element_at(errors, F.lit(1)) == FATAL_ERROR)
+def _status(is_object: Column, has_errors: Column, errors: Column) -> Column:
+    fatal = (F.size(errors) == 1) & (F.get(errors, F.lit(0)) == FATAL_ERROR)
     return (
-        F.when(~valid, F.lit("retry"))
+        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("retry"))
         .when(~has_errors, F.lit("ok"))
         .when(F.coalesce(fatal, F.lit(False)), F.lit("fatal"))
         .otherwise(F.lit("retry"))
     )
 
 
+def _judged_variant(items: Column, element: DataType | None) -> Column:
+    """Status and elements of a body parsed as a variant."""
+    kind = element.simpleString() if element else "boolean"
+    complete = (F.try_variant_get(items, "$[1]", "string") == _END) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    is_object = complete & F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
+    has_errors = F.try_variant_get(items, "$[0].errors", "variant").isNotNull()
+    status = _status(is_object, has_errors, F.try_variant_get(items, "$[0].errors", "array<string>"))
+    listed = F.try_variant_get(items, F.concat(F.lit("$[0].data['"), "entity", F.lit("']")), f"array<{kind}>")
+    return F.struct(status.alias("status"), F.when(status == "ok", listed).alias("elements"))
+
+
+def _judged_text(element: DataType | None) -> Column:
+    """The same for the few bodies that no variant can hold: those of over 128 MB
+    and those that name a member twice. Members are split as text."""
+    text = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":""}}]'))
+    items = F.from_json(text, "array<map<string,string>>", _STRICT_JSON)
+    members = F.get(items, F.lit(0))
+    is_object = members.isNotNull() & (F.size(items) == 2) & F.map_contains_key(F.get(items, F.lit(1)), _END)
+    status = _status(is_object, F.map_contains_key(members, "errors"), F.from_json(members["errors"], "array<string>"))
+    listed = F.from_json(members["data"], "map<string,string>")[F.col("entity")]
+    if element is None:
+        listed = F.transform(F.from_json(listed, "array<string>"), lambda e: F.lit(None).cast("boolean"))
+    else:
+        listed = F.from_json(listed, ArrayType(element))
+    return F.struct(status.alias("status"), F.when(status == "ok", listed).alias("elements"))
+
+
+def judged(responses: DataFrame, element: DataType | None = None) -> DataFrame:
+    """``responses`` with the column ``judged``: a ``status`` and, for ok
+    responses, the ``elements`` listed in ``data.<entity>`` (null if there is no
+    such list), read as ``element``; without it only their number counts.
+
+    `ok`: the whole body is one JSON object without an `errors` member; `fatal`:
+    its only error is `Unauthorized query.`; `retry`: anything else, such as HTML,
+    cut-off JSON, or JSON followed by other text."""
+    items = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END}"]')))
+    rows = responses.withColumn("_items", items)
+    found = F.when(F.col("_items").isNotNull(), _judged_variant(F.col("_items"), element)).otherwise(_judged_text(element))
+    return rows.withColumn("judged", found).drop("_items")
+
+
 def triage_responses(responses: DataFrame) -> DataFrame:
     """Every distinct saved response with its status and, for ok responses,
     the number of elements in ``data.<entity>``. Fetch times stay as stored,
@@ -67,44 +90,40 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     Copies are recognised by the key columns plus a digest of the body, so
     de-duplication shuffles 16 bytes per body instead of the body itself.
     """
-    parsed = F.from_json("body", _GENERIC_BODY, _PARSE_OPTIONS)
-    rows = responses.select(*RESPONSE_KEY, "body", F.md5("body").alias("_digest"))
-    rows = rows.withColumn("_parsed", parsed)
-    status = status_of(F.col("_parsed"), F.col("body"))
-    n_elements = F.size(F.try_element_at(F.col("_parsed.data"), F.col("entity")))
+    rows = judged(responses.select(*RESPONSE_KEY, "body", F.md5("body").alias("_digest")))
+    n_elements = F.size("judged.elements")
     return (
-        rows.select(
-            *RESPONSE_KEY,
-            "_digest",
-            status.alias("status"),
-            F.when(status == "ok", F.when(n_elements >= 0, n_elements)).cast("int").alias("n_elements"),
-        )
+        rows.select(*RESPONSE_KEY, "_digest", "judged.status", F.when(n_elements >= 0, n_elements).alias("n_elements"))
         .dropDuplicates([*RESPONSE_KEY, "_digest"])
         .drop("_digest")
     )
 
 
-def stage_by_entity(responses: DataFrame, path: str) -> DataFrame:
-    """Write the saved lookups once, partitioned by entity, and read them back.
+def decode_elements(responses: DataFrame) -> DataFrame:
+    """``(entity, anchor_type, case, anchor, e)``: one row per element of
+    ``data.<entity>`` of every ok response, all entities in one pass. ``e`` has
+    the fields of every entity; those of others are null. A filter on the entity
+    reaches the scan."""
+    rows = judged(responses.select("entity", "anchor_type", "case", "anchor", "body"), schemas.LOOKUP_ELEMENT)
+    rows = rows.select("entity", "anchor_type", "case", "anchor", F.explode(F.filter("judged.elements", lambda e: e.isNotNull())).alias("e"))
+    return rows
+
 
-    Every decoding step reads one entity. Rows of all entities share the
-    input's row groups, so over the input each step would read every body;
-    after this single pass an entity filter prunes to that entity's folder,
-    and the steps together read the bodies once more in total."""
-    responses.write.mode("overwrite").partitionBy("entity").parquet(path)
-    return responses.sparkSession.read.schema(schemas.API_RESPONSES).parquet(path).select(*responses.columns)
+def store_elements(responses: DataFrame, path: str) -> DataFrame:
+    """:func:`decode_elements`, written by entity and read back. Each body is
+    read and parsed once, however many steps follow, and no body is copied."""
+    decoded = decode_elements(responses)
+    decoded.write.partitionBy("entity").parquet(path)
+    return responses.sparkSession.read.schema(decoded.schema).parquet(path).select(*decoded.columns)
 
 
-def ok_elements(responses: DataFrame, entity: str, anchor_type: str | None = None) -> DataFrame:
-    """``(case, anchor, e)``: one row per element of ``data.<entity>`` of every
-    ok response of that entity (optionally only for one anchor type)."""
-    rows = responses.filter(F.col("entity") == entity)
+def elements_of(elements: DataFrame, entity: str, anchor_type: str | None = None) -> DataFrame:
+    """``(case, anchor, e)``: the decoded elements of one entity (optionally only
+    those looked up by one type of anchor)."""
+    rows = elements.filter(F.col("entity") == entity)
     if anchor_type is not None:
         rows = rows.filter(F.col("anchor_type") == anchor_type)
-    rows = rows.select("case", "anchor", "body", F.from_json("body", _GENERIC_BODY, _PARSE_OPTIONS).alias("_parsed"))
-    ok = rows.filter(status_of(F.col("_parsed"), F.col("body")) == "ok")
-    elements = ok.select("case", "anchor", F.explode(F.try_element_at("_parsed.data", F.lit(entity))).alias("_text"))
-    return elements.select("case", "anchor", F.from_json("_text", schemas.ENTITY_ELEMENTS[entity]).alias("e"))
+    return rows.select("case", "anchor", "e")
 
 
 def _annotation_text(annotations: Column) -> Column:
@@ -159,30 +178,30 @@ def _aliquot_rows(samples: DataFrame, aliquots_of: Column) -> DataFrame:
     ).distinct()
 
 
-def flatten_direct_aliquots(responses: DataFrame) -> DataFrame:
-    """Direct layout: one row per (sample, aliquot) of saved sample lookups
+def flatten_direct_aliquots(elements: DataFrame) -> DataFrame:
+    """Direct layout: one row per (sample, aliquot) of sample lookups
     anchored on a case; samples without aliquots give none."""
-    samples = ok_elements(responses, "sample", "case")
+    samples = elements_of(elements, "sample", "case")
     return _aliquot_rows(samples, direct_aliquots(F.col("e")))
 
 
-def flatten_portion_aliquots(responses: DataFrame) -> DataFrame:
+def flatten_portion_aliquots(elements: DataFrame) -> DataFrame:
     """Portion layout: one row per aliquot reached through a sample's portions
     and analytes."""
-    samples = ok_elements(responses, "sample", "case")
+    samples = elements_of(elements, "sample", "case")
     return _aliquot_rows(samples, portion_aliquots(F.col("e")))
 
 
-def decode_aliquots(responses: DataFrame) -> DataFrame:
-    """Both layouts at once: each sample body is parsed once and its direct
-    and portion aliquots are exploded together (distinct union)."""
-    samples = ok_elements(responses, "sample", "case")
+def decode_aliquots(elements: DataFrame) -> DataFrame:
+    """Both layouts at once: the direct and
+    portion aliquots of a sample are exploded together (distinct union)."""
+    samples = elements_of(elements, "sample", "case")
     return _aliquot_rows(samples, F.concat(direct_aliquots(F.col("e")), portion_aliquots(F.col("e"))))
 
 
-def decode_read_groups(responses: DataFrame) -> DataFrame:
+def decode_read_groups(elements: DataFrame) -> DataFrame:
     """Read groups from lookups anchored on an aliquot name."""
-    rows = ok_elements(responses, "read_group", "aliquot")
+    rows = elements_of(elements, "read_group", "aliquot")
     return rows.select(
         "case",
         F.col("anchor").alias("aliquot_submitter_id"),
@@ -193,9 +212,9 @@ def decode_read_groups(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def reads_elements(responses: DataFrame, entity: str) -> DataFrame:
+def reads_elements(elements: DataFrame, entity: str) -> DataFrame:
     """``(anchor, file columns...)`` of ok submitted/harmonized read lookups."""
-    rows = ok_elements(responses, entity)
+    rows = elements_of(elements, entity)
     return rows.select(
         "anchor",
         F.col("e.experimental_strategy").alias("experimental_strategy"),
@@ -208,8 +227,8 @@ def reads_elements(responses: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def methylation_elements(responses: DataFrame) -> DataFrame:
-    rows = ok_elements(responses, "raw_methylation_array", "aliquot")
+def methylation_elements(elements: DataFrame) -> DataFrame:
+    rows = elements_of(elements, "raw_methylation_array", "aliquot")
     return rows.select(
         "case",
         F.col("anchor").alias("aliquot_submitter_id"),
@@ -226,8 +245,8 @@ def methylation_elements(responses: DataFrame) -> DataFrame:
     )
 
 
-def demographic_elements(responses: DataFrame) -> DataFrame:
-    rows = ok_elements(responses, "demographic", "case")
+def demographic_elements(elements: DataFrame) -> DataFrame:
+    rows = elements_of(elements, "demographic", "case")
     return rows.select(
         F.col("anchor").alias("case"),
         F.col("e.ethnicity").alias("ethnicity"),

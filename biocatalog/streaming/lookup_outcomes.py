@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from biocatalog import schemas
 from biocatalog.session import fresh_output_path
-from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, _GENERIC_BODY, _PARSE_OPTIONS, reported_time, status_of
+from biocatalog.sources.responses import LOOKUP_KEY, RESPONSE_KEY, judged, reported_time
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -54,10 +54,9 @@ def response_stream(
 
 def lookup_outcome_updates(responses: DataFrame) -> DataFrame:
     """The streaming aggregation of outcomes per lookup."""
-    parsed = F.from_json("body", _GENERIC_BODY, _PARSE_OPTIONS)
     rows = responses.select(*RESPONSE_KEY, "body", F.md5("body").alias("_digest"))
     rows = rows.dropDuplicates([*RESPONSE_KEY, "_digest"])
-    rows = rows.select(*RESPONSE_KEY, status_of(parsed, F.col("body")).alias("status"))
+    rows = judged(rows).select(*RESPONSE_KEY, "judged.status")
     is_ok = F.col("status") == "ok"
     agg = rows.groupBy(*LOOKUP_KEY).agg(
         F.max(is_ok.cast("int")).alias("_any_ok"),

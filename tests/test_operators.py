@@ -132,11 +132,50 @@ def test_response_triage(spark):
         '{"data":{"sample":[]}}',
         '{"data":{"sample":[{"submitter_id":"a"},{"submitter_id":"b"}]}}',
         '{"errors":null,"data":{"sample":[]}}',
+        # An answer with a count beside the list, as the service gives on request.
+        '{"data":{"sample":[{"id":"1"}],"_sample_count":5}}',
+        '{"data":[]}',
+        # Text after a complete value, another quoting, and values that are no object.
+        '{"data":{"sample":[]}} <html>error</html>',
+        '{"data":{"sample":[]}}{"errors":["x"]}',
+        '{"data":{"sample":[]}},"end of body"',
+        "{'data':{'sample':[]}}",
+        "[1]",
+        "null",
+        '"{}"',
+        "",
+        # A member named twice, blanks around, and elements of any type.
+        '{"data":{"sample":[{"id":"1"}]},"x":1,"x":2}',
+        '{"errors":["Unauthorized query."],"x":1,"x":2}',
+        ' {"data":{"sample":[{"id":"1"},null,7]}}\n',
+        '{"data":{"sample":{"id":"1"}}}',
+        '{"errors":["Unauthorized query.","x"]}',
+        '{"errors":"Unauthorized query."}',
     ]
     ts = datetime.datetime(2026, 3, 1)
     df = spark.createDataFrame([("C", "sample", "case", "C", i, ts, b) for i, b in enumerate(bodies)], schemas.API_RESPONSES)
     got = {r.attempt: (r.status, r.n_elements) for r in R.triage_responses(df).collect()}
-    assert got == {0: ("retry", None), 1: ("retry", None), 2: ("fatal", None), 3: ("retry", None), 4: ("ok", 0), 5: ("ok", 2), 6: ("retry", None)}
+    assert got == {0: ("retry", None), 1: ("retry", None), 2: ("fatal", None), 3: ("retry", None), 4: ("ok", 0), 5: ("ok", 2), 6: ("retry", None)} | {
+        7: ("ok", 1), 8: ("ok", None), **dict.fromkeys(range(9, 17), ("retry", None)), 17: ("ok", 1), 18: ("fatal", None), 19: ("ok", 3),
+        20: ("ok", None), 21: ("retry", None), 22: ("retry", None),
+    }
+
+
+def test_a_very_large_body_is_decoded_whole(spark):
+    """A body of 20 million characters, in plain form and with a member named twice."""
+    item = ',{"id":"abcdefghijklmnopqrstuvwxyz","aliquots":[{"id":"1"}]}'
+    sizes = spark.createDataFrame([(300_000, ""), (30_000, '"x":1,"x":2,')], "n int, extra string").repartition(2)
+    body = F.concat(F.lit("{"), F.col("extra"), F.lit('"data":{"_sample_count":7,"sample":[{"id":"first"}'), F.repeat(F.lit(item), F.col("n")), F.lit("]}}"))
+    rows = sizes.select(F.lit("C").alias("case"), F.lit("sample").alias("entity"), F.lit("case").alias("anchor_type"), F.lit("C").alias("anchor"), body.alias("body"))
+    found = R.decode_elements(rows).groupBy("e.id").agg(F.count("e.aliquots").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+    assert {(r.id, r.n, r.rows) for r in found} == {("first", 0, 2), ("abcdefghijklmnopqrstuvwxyz", 330_000, 330_000)}
+
+
+def test_a_count_beside_the_list_costs_no_row(spark):
+    """A made-up response that also holds a count gives its aliquot."""
+    body = '{"data":{"_sample_count":1,"sample":[{"submitter_id":"S","id":"s","aliquots":[{"submitter_id":"A","id":"a"}]}]}}'
+    df = spark.createDataFrame([("C", "sample", "case", "C", 1, None, body)], schemas.API_RESPONSES)
+    assert [(r.case, r.sample_id, r.aliquot_id) for r in R.decode_aliquots(R.decode_elements(df)).collect()] == [("C", "s", "a")]
 
 
 def test_triage_keeps_the_stored_wall_clock_time(spark):
@@ -173,6 +212,7 @@ def test_portion_layout_with_three_samples(spark):
     empty = json.dumps({"data": {"sample": [dict(s, portions=None, aliquots=[]) for s in samples]}})
     ts = datetime.datetime(2026, 3, 1)
     df = spark.createDataFrame([("C", "sample", "case", "C", 1, ts, body), ("C", "sample", "case", "C", 2, ts, empty)], schemas.API_RESPONSES)
+    df = R.decode_elements(df)
     rows = R.flatten_portion_aliquots(df).collect()
     assert len(rows) == 10
     assert sum(r.analyte_type == "DNA" for r in rows) == 8

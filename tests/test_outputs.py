@@ -148,11 +148,12 @@ def test_one_odd_field_costs_no_other_value(spark):
     body = '{"data":{"%s":[{"id":"u1","file_size":"7","file_name":"a"},{"id":"u2","file_size":8,"state":{"x":1}},{"id":"u3","file_size":"big"}]}}'
     for entity in ("submitted_aligned_reads", "submitted_unaligned_reads", "aligned_reads", "raw_methylation_array"):
         rows = spark.createDataFrame([("c", entity, "aliquot", "a", body % entity)], "case string, entity string, anchor_type string, anchor string, body string")
+        rows = R.decode_elements(rows)
         found = R.methylation_elements(rows) if entity == "raw_methylation_array" else R.reads_elements(rows, entity)
         assert {r.uuid: r.file_size for r in found.collect()} == {"u1": 7, "u2": 8, "u3": None}
     people = '{"data":{"demographic":[{"gender":"female","days_to_birth":"-9000"},{"gender":"male","days_to_birth":-1}]}}'
     rows = spark.createDataFrame([("c", "demographic", "case", "c", people)], "case string, entity string, anchor_type string, anchor string, body string")
-    assert {r.gender: r.days_to_birth for r in R.demographic_elements(rows).collect()} == {"female": -9000, "male": -1}
+    assert {r.gender: r.days_to_birth for r in R.demographic_elements(R.decode_elements(rows)).collect()} == {"female": -9000, "male": -1}
 
 
 def test_every_file_is_in_both_catalogs_or_listed_as_a_problem(spark, data_dir):
