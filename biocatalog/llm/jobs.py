@@ -1,7 +1,8 @@
 """Jobs over the text corpus: one function of ``(spark, root)`` per product.
 
 ``root`` holds the tables ``documents`` (``doc_id, text, lang, source``),
-``labels`` (``doc_id, quality``) and ``pages`` (``page_id, url, html``).
+``labels`` (``doc_id, quality``), ``pages`` (``page_id, url, html``) and
+``embeddings`` (``vec_id, embedding``).
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from biocatalog.llm import (
     backoff_scoring,
+    block_search,
     exact_dedup,
     language_id,
+    middle_filling,
     mixing,
     packing,
     personal_data,
@@ -22,7 +25,9 @@ from biocatalog.llm import (
     quality_rules,
     simhash,
     warc,
+    whitening,
 )
+from biocatalog.llm.vectors import scaled
 from biocatalog.session import fresh_output_path
 from biocatalog.sources.tables import read_table
 
@@ -113,3 +118,20 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector, the ten with the greatest inner product, in
+    steps of 1/1024 a component."""
+    vectors = scaled(read_table(spark, root, "embeddings"), "vec_id", 1024)
+    return block_search.most_similar(vectors, F.col("vec_id") % 100 == 0)
+
+
+def middle_filled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-middle form and of the text restored from it."""
+    return middle_filling.digests(middle_filling.output_pieces(read_table(spark, root, "documents")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 16 leading principal components, in steps of 1/64 a component."""
+    return whitening.whiten(scaled(read_table(spark, root, "embeddings"), "vec_id", 64, 1_000_000), "vec_id")
