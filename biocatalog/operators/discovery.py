@@ -112,8 +112,9 @@ def discover(elements: DataFrame, cases: DataFrame, save=None) -> DiscoveredTabl
             return tables
         return run_concurrently({name: (lambda df=df, name=name: save(df, name)) for name, df in tables.items()})
 
-    # A case has few sample lookups, however many aliquots they hold.
-    listed = elements.filter(F.col("entity") == "sample").join(cases.select(F.col("case").alias("anchor")), "anchor", "left_semi")
+    samples = elements.filter(F.col("entity") == "sample")
+    hot = frequent_keys(samples, "anchor")
+    listed = join_facts(samples, cases.select(F.col("case").alias("anchor")), "anchor", "left_semi", hot=hot)
     first = wave(aliquots=R.decode_aliquots(listed), demographics=decode_demographics(elements, cases))
     aliquots = first["aliquots"]
     read_groups = wave(
@@ -121,7 +122,7 @@ def discover(elements: DataFrame, cases: DataFrame, save=None) -> DiscoveredTabl
             aliquots.select("case", "aliquot_submitter_id").distinct(), ["case", "aliquot_submitter_id"], "left_semi"
         )
     )["read_groups"]
-    in_use = join_facts(aliquots, read_groups.select("case").distinct(), "case", "left_semi", hot=frequent_keys(aliquots.select("case"), "case"))
+    in_use = join_facts(aliquots, read_groups.select("case").distinct(), "case", "left_semi", hot=hot)
     third = wave(
         submitted_reads=decode_submitted_reads(elements, read_groups),
         methylation_array=decode_methylation(elements, in_use),

@@ -1,14 +1,17 @@
 """Data-quality checks. Each returns every offending row instead of stopping
 at the first one, so a run over all cases reports all problems at once.
 
-Check tables are built from anti/semi joins and grouped counts; a pipeline in
-strict mode runs one action on them (see :func:`raise_on_errors`), because a
-check that no output column depends on would otherwise be optimised away.
+Check tables are built from anti/semi joins and grouped counts. A catalog that is
+to be published only without errors counts them while it is written
+(:func:`counted` and :func:`write_checked`), so its joins run once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from biocatalog.operators.files import is_rna_bam, rna_bam_label, route
@@ -20,11 +23,12 @@ from biocatalog.operators.specimens import (
     resolve_aliquots,
     sample_code_columns,
 )
+from biocatalog.session import publish_output, remove_output
 from biocatalog.vocab import UNKNOWN_ANNOTATION_CODE, UNKNOWN_SAMPLE_TYPE
 
 
 class DataQualityError(ValueError):
-    """Raised in strict mode when a check of severity `error` fires."""
+    """Raised instead of publishing a catalog whose rows have errors."""
 
 
 def _fires(check: str, severity: str, df: DataFrame, *cols: str | Column) -> DataFrame:
@@ -135,6 +139,9 @@ def check_aliquot_consistency(files: DataFrame, aliquots: DataFrame) -> DataFram
     return out
 
 
+FILE_PROBLEMS = ["fastq_without_read", "unclassified_rna_bam", "bad_methylation_strategy"]
+
+
 def file_problems() -> Column:
     """Legacy errors of a file row as an array of ``(check, detail)``: FASTQ
     without `_R1`/`_R2`, unclassifiable RNA-Seq BAM, methylation row with
@@ -215,9 +222,23 @@ def check_uuid_unique(catalog_rows: DataFrame) -> DataFrame:
     return counts.filter(F.col("uuid").isNull() | (F.col("n_rows") > 1))
 
 
-def raise_on_errors(checks: DataFrame, what: str) -> None:
-    """Strict mode: fail when a check of severity `error` has a row."""
-    first = checks.filter(F.col("severity") == "error").limit(5).collect()
-    if first:
-        shown = "; ".join(str(r.asDict()) for r in first)
-        raise DataQualityError(f"{what}: data-quality errors, e.g. {shown}")
+def counted(rows: DataFrame, checks: Observation, problems: dict[str, Column], example: Sequence[str]) -> DataFrame:
+    """``rows`` as they are; while they are computed, ``checks`` counts those with
+    each problem and notes the least of them by the columns ``example``."""
+    named = F.concat_ws(" ", *[F.col(c).cast("string") for c in example])
+    counts = [F.count_if(fires).alias(name) for name, fires in problems.items()]
+    return rows.observe(checks, *counts, *[F.min(F.when(fires, named)).alias(f"{name}: first") for name, fires in problems.items()])
+
+
+def write_checked(rows: DataFrame, checks: Observation, path: str) -> DataFrame:
+    """Write ``rows`` as parquet to the new folder ``path`` and read them back,
+    unless ``checks``, which observes them, counted a problem: then nothing is
+    published and :class:`DataQualityError` tells how many rows have which."""
+    spark, staged = rows.sparkSession, f"{path}-unchecked-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staged)
+    found = [f"{name}: {n} rows, such as {checks.get[f'{name}: first']}" for name, n in checks.get.items() if not name.endswith(": first") and n]
+    if found:
+        remove_output(spark, staged)
+        raise DataQualityError(f"not published: {'; '.join(found)}")
+    publish_output(spark, staged, path)
+    return spark.read.schema(rows.schema).parquet(path)

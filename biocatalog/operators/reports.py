@@ -9,13 +9,15 @@ from biocatalog.functions import clean_nulls
 from biocatalog.operators.joins import frequent_keys, join_facts
 
 
-def demographics_report(cases: DataFrame, demographics: DataFrame) -> DataFrame:
+def demographics_report(cases: DataFrame, demographics: DataFrame, own_disease: bool = False) -> DataFrame:
     """Demographic rows of listed cases (``cases``: case, disease, case_order),
-    with the case list's disease; rows are not de-duplicated. Sorted by
-    case_order; the column is kept so the order survives any later shuffle."""
-    records = clean_nulls(demographics.select("case", "ethnicity", "gender", "race", "days_to_birth"), ["ethnicity", "gender", "race"])
+    with the disease of the case list or, with ``own_disease``, of the record;
+    rows are not de-duplicated. Sorted by case_order; the column is kept so the
+    order survives any later shuffle."""
+    records = clean_nulls(demographics, ["ethnicity", "gender", "race"])
+    records, cases = (records, cases.drop("disease")) if own_disease else (records.drop("disease"), cases)
     return (
-        records.join(cases.select("case", "disease", "case_order"), "case")
+        records.join(cases.drop("first_line_no"), "case")
         .select("case_order", "case", "disease", "ethnicity", "gender", "race", "days_to_birth")
         .orderBy("case_order")
     )

@@ -15,7 +15,7 @@ a check or has an unknown sample type has no name there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from biocatalog.operators import files as FL
@@ -177,22 +177,19 @@ def catalog_v3(
     read_groups: DataFrame,
     files: DataFrame,
     project: str = DEFAULT_PROJECT,
-    strict: bool = True,
+    checks: Observation | None = None,
 ) -> DataFrame:
     """The 15-column v3 catalog.
 
     ``cases``: (case, disease) of the case list; ``aliquots``: cleaned aliquot
-    rows; ``files``: the unioned file table. With ``strict`` an unknown sample
-    type among catalogued aliquots raises :class:`DataQualityError`; otherwise
-    their files have no name (``catalog_problem_files`` lists them).
+    rows; ``files``: the unioned file table. A file of an aliquot with an
+    unknown sample type has no name (``catalog_problem_files`` lists them);
+    ``checks`` counts these rows while the catalog is computed.
     """
     facts = _of_live_cases(v3_aliquot_facts(aliquots), aliquots, cases, read_groups)
-    if strict:
-        bad = facts.filter(F.col("code").isNull()).select(
-            F.lit("unknown_sample_type_v3").alias("check"), F.lit("error").alias("severity"), "case", "sample_type"
-        )
-        Q.raise_on_errors(bad, "catalog v3")
     inputs = files.join(facts, ALIQUOT_KEY, "inner").select(*_V3_INPUTS)
+    if checks:
+        inputs = Q.counted(inputs, checks, {"unknown_sample_type": F.col("code").isNull()}, ["case", "aliquot_submitter_id", "sample_type"])
     rows = with_v3_derivations(inputs)
     name = dataset_name_v3(
         F.col("case"),
@@ -279,33 +276,42 @@ def sample_name_v2(case: Column, name_part: Column, part: Column, has_part: Colu
     return F.when(ok, F.concat(head, F.coalesce(suffix, F.lit(""))))
 
 
+def _counted_legacy_rows(files: DataFrame, facts: DataFrame, cases: DataFrame, read_groups: DataFrame, checks: Observation) -> DataFrame:
+    """Files joined to their aliquots' facts; ``checks`` counts the legacy errors,
+    among them files of catalogued cases that have no aliquot."""
+    live = cases.select("case").join(read_groups.select("case").distinct(), "case", "left_semi")
+    rows = join_facts(files, live, "case", "left_semi").join(facts.withColumn("_known", F.lit(True)), ALIQUOT_KEY, "left")
+    known = F.col("_known").isNotNull()
+    problems = {
+        "missing_aliquot": ~known,
+        "several_sample_types": F.col("n_sample_types") > 1,
+        "several_annotations": F.col("n_annotations") > 1,
+        "bad_cpt_name": F.col("bad_cpt_name"),
+        "unknown_sample_type": known & (F.col("n_sample_types") <= 1) & F.col("code").isNull(),
+        **{name: F.array_contains("file_problems", name) for name in Q.FILE_PROBLEMS},
+    }
+    return Q.counted(rows, checks, problems, ["case", "aliquot_submitter_id", "uuid"]).filter(known).drop("_known")
+
+
 def legacy_rows(
     cases: DataFrame,
     aliquots: DataFrame,
     read_groups: DataFrame,
     files: DataFrame,
     suffix_rules: DataFrame | None = None,
-    strict: bool = True,
     codes: DataFrame | None = None,
+    checks: Observation | None = None,
 ) -> DataFrame:
     """The rows of the legacy catalog, with the files' ``source`` and ``alignment``.
 
     ``suffix_rules``: parsed user suffix rules (``scan_suffix_rules``), or
     None; ``codes``: a user dictionary of annotation codes, or None for the
-    built-in one. With ``strict`` any legacy error (missing or conflicting
-    aliquot, unhashable name, unknown v2 sample type, unreadable file name,
-    wrong methylation strategy) raises; otherwise such files have no name.
+    built-in one. Files with a legacy error (conflicting aliquot, unhashable
+    name, unknown v2 sample type, unreadable file name, wrong methylation
+    strategy) have no name, and files without an aliquot have no row; ``checks``
+    counts both while the rows are computed.
     """
     facts = _of_live_cases(v2_aliquot_facts(aliquots, codes), aliquots, cases, read_groups)
-    if strict:
-        live = cases.select("case").join(read_groups.select("case").distinct(), "case", "left_semi")
-        live_files = join_facts(files, live, "case", "left_semi")
-        problems = Q.check_aliquot_consistency(live_files, aliquots).select("check", "severity", "case")
-        of_files = Q.file_check_problems(live_files).select("check", "severity", F.lit(None).cast("string").alias("case"))
-        unknown = facts.filter(F.col("code").isNull()).select(
-            F.lit("unknown_sample_type_v2").alias("check"), F.lit("error").alias("severity"), "case"
-        )
-        Q.raise_on_errors(problems.unionByName(of_files).unionByName(unknown), "catalog v2")
     sound = (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name")
     facts = facts.withColumn("sound_aliquot", sound)
     name = F.col("file_name")
@@ -317,9 +323,9 @@ def legacy_rows(
         rtype.alias("result_type"),
         F.when(fmt == "FASTQ", fastq_read(name)).when((fmt == "IDAT") | FL.is_rna_bam(strategy, fmt), rtype).alias("part"),
         ((fmt == "FASTQ") | (fmt == "IDAT") | FL.is_rna_bam(strategy, fmt)).alias("has_part"),
-        (F.size(Q.file_problems()) == 0).alias("sound_file"),
+        F.transform(Q.file_problems(), lambda p: p["check"]).alias("file_problems"),
     )
-    rows = rows.join(facts, ALIQUOT_KEY)
+    rows = _counted_legacy_rows(rows, facts, cases, read_groups, checks) if checks else rows.join(facts, ALIQUOT_KEY)
     if suffix_rules is not None:
         rows = FL.with_rule_suffix(rows, suffix_rules, "_suffix")
     else:
@@ -340,7 +346,7 @@ def legacy_rows(
         F.when(nonempty(F.col("_suffix")).isNotNull(), F.concat(F.lit("local_meta="), F.col("_suffix"))),
     )
     return rows.select(
-        F.when(F.col("sound_file") & F.col("sound_aliquot"), sample_name).alias("sample_name"),
+        F.when((F.size("file_problems") == 0) & F.col("sound_aliquot"), sample_name).alias("sample_name"),
         "case",
         "disease",
         "experimental_strategy",

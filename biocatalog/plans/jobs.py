@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from biocatalog import schemas
 from biocatalog.functions import clean_nulls
+from biocatalog.operators import analysis as AN
 from biocatalog.operators import changes as CH
 from biocatalog.operators import discovery as D
 from biocatalog.operators import graph as G
@@ -497,9 +499,9 @@ def _catalog_aliquots(spark: SparkSession, root: str) -> DataFrame:
     return SP.clean_aliquots(_raw_aliquots(spark, root), distinct=False)
 
 
-def catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAULT_PROJECT, strict: bool = False) -> DataFrame:
+def catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAULT_PROJECT, checks: Observation | None = None) -> DataFrame:
     return C.catalog_v3(
-        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), _files(spark, root), project, strict
+        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), _files(spark, root), project, checks
     )
 
 
@@ -511,17 +513,25 @@ def submitted_catalog_v3(spark: SparkSession, root: str, project: str = C.DEFAUL
         spark.createDataFrame([], read_optional_table(spark, root, "methylation_files").schema),
     )
     return C.catalog_v3(
-        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), files, project, strict=False
+        _cases(spark, root), _catalog_aliquots(spark, root), _table(spark, root, "read_group_rows"), files, project
     )
 
 
-def _legacy_rows(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def _legacy_rows(spark: SparkSession, root: str, checks: Observation | None = None) -> DataFrame:
     files, rules = _files(spark, root), _suffix_rules(spark, root)
-    return C.legacy_rows(_cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, rules, strict)
+    return C.legacy_rows(_cases(spark, root), _aliquots(spark, root), _table(spark, root, "read_group_rows"), files, rules, checks=checks)
 
 
-def catalog_v2(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    return _legacy_rows(spark, root, strict).select(*C.CATALOG_V2_COLUMNS).distinct()
+def catalog_v2(spark: SparkSession, root: str, checks: Observation | None = None) -> DataFrame:
+    return _legacy_rows(spark, root, checks).select(*C.CATALOG_V2_COLUMNS).distinct()
+
+
+def publish_catalog(spark: SparkSession, root: str, out: str | None = None, version: str = "v3") -> DataFrame:
+    """Write a catalog to the new folder ``out``, but only if every file of its
+    cases can be named; otherwise nothing is published and the error counts the
+    rows of each problem. The checks run while the catalog is written."""
+    build, checks = {"v3": catalog_v3, "v2": catalog_v2}[version], Observation()
+    return Q.write_checked(build(spark, root, checks=checks), checks, out or fresh_output_path(spark, "catalog"))
 
 
 def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None = None, project: str = C.DEFAULT_PROJECT) -> DataFrame:
@@ -532,7 +542,7 @@ def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None =
     tables = {n: spark.read.parquet(f"{out}/{n}") for n in ("aliquots", "read_groups", "submitted_reads", "harmonized_reads", "methylation_array")}
     files = FL.union_file_sources(tables["submitted_reads"], tables["harmonized_reads"], tables["methylation_array"])
     aliquots = SP.clean_aliquots(tables["aliquots"], distinct=False)
-    return C.catalog_v3(_cases(spark, root), aliquots, tables["read_groups"], files, project, strict=False)
+    return C.catalog_v3(_cases(spark, root), aliquots, tables["read_groups"], files, project)
 
 
 def catalog_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -541,6 +551,23 @@ def catalog_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return CH.name_crosswalk(catalog_v2(spark, root), catalog_v3(spark, root))
 
 
+def tumor_normal_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """For somatic variant calling: each tumor sequencing file with the normal file
+    of the same case to compare it with."""
+    return AN.tumor_normal_pairs(catalog_v3(spark, root))
+
+
+def realignment_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """For realignment: each read group that discovery finds with the submitted
+    files that hold its reads."""
+    out = fresh_output_path(spark, "realignment")
+    tables, elements = _discover(spark, root, out)
+    inputs = AN.realignment_inputs(tables.read_groups, D.submitted_by_read_group(elements, tables.read_groups))
+    inputs.write.parquet(f"{out}/inputs")
+    remove_output(spark, f"{out}/elements")
+    return spark.read.schema(inputs.schema).parquet(f"{out}/inputs")
+
+
 def exome_capture_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Capture target regions of the listed cases' exome and targeted files."""
     files = _files(spark, root).filter(F.col("source").isin("submitted", "harmonized"))
@@ -552,23 +579,18 @@ def catalogs_from_case_folders(spark: SparkSession, folder: str, project: str =
 
     ``folder`` holds the text files ``cases.txt``, ``suffix_rules.txt`` and
     ``annotation_codes.txt`` and, under ``cases/<case>/``, each case's
-    tab-separated tables. The many small files are read once and written as one
-    table each under the shared folder. The legacy catalog takes its annotation
+    tab-separated tables. The many small files are read in one pass and written as
+    one table under the shared folder. The legacy catalog takes its annotation
     codes from the given dictionary."""
     cases = CL.listed_cases(FF.read_lines(spark, f"{folder}/cases.txt", "line_no"))
     rules = CL.scan_suffix_rules(FF.read_lines(spark, f"{folder}/suffix_rules.txt", "rule_order"))
     codes = FF.scan_annotation_codes(spark, f"{folder}/annotation_codes.txt")
-    tables, out = f"{folder}/cases", fresh_output_path(spark, "case-tables")
-
-    def gathered(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{out}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{out}/{name}")
-
-    aliquots = gathered("aliquots", FF.scan_aliquots(spark, tables))
-    read_groups, submitted, harmonized = (gathered(n, FF.scan_reads(spark, tables, n)) for n in ("read_groups", "submitted_reads", "harmonized_reads"))
-    files = FL.union_file_sources(submitted, harmonized, gathered("methylation_array", FF.scan_methylation(spark, tables)))
-    v3 = C.catalog_v3(cases, aliquots, read_groups, files, project, strict=False)
-    v2 = C.catalog_v2(cases, aliquots, read_groups, files, rules, strict=False, codes=codes)
+    names = ["aliquots", "read_groups", "submitted_reads", "harmonized_reads", "methylation_array"]
+    tables = FF.gather_case_folders(spark, f"{folder}/cases", fresh_output_path(spark, "case-tables"), names)
+    aliquots, read_groups = tables["aliquots"], tables["read_groups"]
+    files = FL.union_file_sources(tables["submitted_reads"], tables["harmonized_reads"], tables["methylation_array"])
+    v3 = C.catalog_v3(cases, aliquots, read_groups, files, project)
+    v2 = C.catalog_v2(cases, aliquots, read_groups, files, rules, codes=codes)
     shared = ["case", "disease", "experimental_strategy"]
     file = ["filename", "filesize", "data_format", "uuid", "md5", "metadata"]
     v2 = v2.withColumnsRenamed({"UUID": "uuid", "MD5": "md5", "sample_metadata": "metadata"})
@@ -586,6 +608,28 @@ def catalogs_from_case_folders(spark: SparkSession, folder: str, project: str =
     )
 
 
+def demographics_from_case_folders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The demographics report of a stored discovery run: the records of the listed
+    cases' folders, in the order of ``<folder>/cases.txt``.
+
+    Written under ``out`` as tab-separated ``report`` with one header line, and as
+    ``missing_cases`` the listed cases without a record, of which a warning tells
+    the number. The disease is that of the record. Repeated records stay."""
+    out = out or fresh_output_path(spark, "demographics")
+    cases = CL.scan_case_list(FF.read_lines(spark, f"{folder}/cases.txt", "line_no"))
+    records = FF.gather_case_folders(spark, f"{folder}/cases", f"{out}/records", ["demographics"])["demographics"]
+    report = RP.demographics_report(cases, records, own_disease=True)
+    FF.write_tsv(report, f"{out}/report", order_by=["case_order"], columns=schemas.DEMOGRAPHICS.names)
+    _write_missing_cases(spark, cases, records, out)
+    return report
+
+
+def _write_missing_cases(spark: SparkSession, cases: DataFrame, records: DataFrame, out: str) -> None:
+    RP.cases_without_demographics(cases, records).orderBy("case_order").write.mode("overwrite").parquet(f"{out}/missing_cases")
+    if missing := spark.read.parquet(f"{out}/missing_cases").count():
+        log.warning("%d listed cases have no demographic record; see %s/missing_cases", missing, out)
+
+
 def export_catalog_tsv(spark: SparkSession, root: str, out: str | None = None, version: str = "v3") -> DataFrame:
     """Write a catalog as unquoted TSV, cases in list order and then rows by
     whole-line text, with the version's header line (v2's starts with `# `);
@@ -616,9 +660,7 @@ def demographics_report(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_output_path(spark, "demographics")
     cases, records = _ranked_cases(spark, root), _table(spark, root, "demographic_rows")
     RP.demographics_report(cases, records).write.mode("overwrite").parquet(f"{out}/report")
-    RP.cases_without_demographics(cases, records).orderBy("case_order").write.mode("overwrite").parquet(f"{out}/missing_cases")
-    if missing := spark.read.parquet(f"{out}/missing_cases").count():
-        log.warning("%d listed cases have no demographic record; see %s/missing_cases", missing, out)
+    _write_missing_cases(spark, cases, records, out)
     return spark.read.parquet(f"{out}/report").orderBy("case_order")
 
 

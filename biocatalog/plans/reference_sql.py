@@ -756,6 +756,25 @@ WHERE v3."case" IN (SELECT "case" FROM read_group_rows) {source_filter}"""
 
 CATALOG_V3_SQL = _catalog_v3("")
 SUBMITTED_CATALOG_V3_SQL = _catalog_v3("AND source = 'submitted'")
+TUMOR_NORMAL_PAIRS_SQL = f"""WITH catalog AS ({CATALOG_V3_SQL}), bams AS (
+    SELECT uuid, alignment, "case", experimental_strategy, min(specimen_name) AS aliquot,
+           bool_or(coalesce(sample_type IN ('tumor', 'recurrent_tumor', 'metastatic', 'additional_metastatic',
+                                            'tumor_bone_marrow', 'tumor_peripheral_blood'), false)) AS is_tumor,
+           min(sample_type) FILTER (sample_type IN ('blood_normal', 'buccal_normal', 'tissue_normal')) AS normal_type
+    FROM catalog
+    WHERE data_format = 'BAM' AND experimental_strategy IN ('WGS', 'WXS', 'Targeted_Sequencing')
+      AND alignment IN ('submitted_aligned', 'harmonized')
+    GROUP BY ALL
+), normals AS (
+    SELECT *, row_number() OVER (same ORDER BY normal_type, uuid) AS place, count(*) OVER same AS n_normals
+    FROM bams WHERE NOT is_tumor AND normal_type IS NOT NULL
+    WINDOW same AS (PARTITION BY "case", experimental_strategy, alignment)
+)
+SELECT t.uuid AS tumor_uuid, t.alignment, t."case", t.experimental_strategy, t.aliquot AS tumor_aliquot,
+       n.uuid AS normal_uuid, n.aliquot AS normal_aliquot, n.normal_type, coalesce(n.n_normals, 0)::BIGINT AS n_normals
+FROM bams t LEFT JOIN normals n ON n."case" = t."case" AND n.experimental_strategy = t.experimental_strategy
+                               AND n.alignment = t.alignment AND n.place = 1
+WHERE t.is_tumor AND t.normal_type IS NULL"""
 
 
 def all_reference_sql() -> dict[str, str]:

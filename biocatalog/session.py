@@ -86,6 +86,15 @@ def remove_output(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def publish_output(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a folder that the calling job itself wrote its final, unused name."""
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (staged, path))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        remove_output(spark, staged)
+        raise FileExistsError(f"{path} exists already")
+
+
 def run_concurrently(calls: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions (each writes one table) from driver
     threads at once, so their jobs share the free task slots instead of

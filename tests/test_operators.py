@@ -7,19 +7,22 @@ are the documented examples of the catalogs' formats and serve as golden values.
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from biocatalog import schemas
 from biocatalog.operators import files as FL
 from biocatalog.operators import logs as LG
 from biocatalog.operators import specimens as SP
+from biocatalog.operators.analysis import realignment_inputs
 from biocatalog.operators.changes import catalog_changes
-from biocatalog.operators.joins import join_facts
+from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.operators.ordering import number_by_integer_key, number_rows
 from biocatalog.plans import catalog as C
-from biocatalog.operators.quality import DataQualityError
+from biocatalog.operators.quality import DataQualityError, write_checked
 from biocatalog.sources import case_list as CL
 from biocatalog.sources import responses as R
 
@@ -286,7 +289,7 @@ def _catalog_inputs(spark):
 
 def test_catalog_v3_names_and_metadata(spark):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
-    rows = {r.uuid: r for r in C.catalog_v3(cases, SP.clean_aliquots(aliquots), read_groups, files, "P", strict=False).collect()}
+    rows = {r.uuid: r for r in C.catalog_v3(cases, SP.clean_aliquots(aliquots), read_groups, files, "P").collect()}
     assert set(rows) == {"u1", "u2", "u3", "u5", "u6"}
     assert rows["u1"].dataset_name == "C3N-00858.DUP_8a5bb92.WXS.N"
     assert rows["u2"].dataset_name == "C3N-00858.RNA-Seq.S1_L001_R1.T"
@@ -301,16 +304,26 @@ def test_catalog_v3_names_and_metadata(spark):
     )
 
 
-def test_catalog_v3_strict_mode_raises_on_unknown_sample_type(spark):
+def test_a_catalog_with_an_unknown_sample_type_is_not_published(spark, scratch):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
     odd = aliquots.withColumn("sample_type", F.when(F.col("aliquot_id") == "a3", "primary tumor").otherwise(F.col("sample_type")))
-    with pytest.raises(DataQualityError):
-        C.catalog_v3(cases, SP.clean_aliquots(odd), read_groups, files, "P", strict=True)
+    checks = Observation()
+    with pytest.raises(DataQualityError, match="unknown_sample_type: 1 rows, such as C3N-00858 CPT0000999999 primary tumor"):
+        write_checked(C.catalog_v3(cases, SP.clean_aliquots(odd), read_groups, files, "P", checks), checks, f"{scratch}/v3")
+    assert os.listdir(scratch) == []
+    checks = Observation()
+    rows = C.catalog_v3(cases, SP.clean_aliquots(aliquots), read_groups, files, "P", checks)
+    assert write_checked(rows, checks, f"{scratch}/v3").count() == 5
+    assert os.listdir(scratch) == ["v3"]
+    with pytest.raises(FileExistsError):
+        checks = Observation()
+        write_checked(C.catalog_v3(cases, SP.clean_aliquots(aliquots), read_groups, files, "P", checks), checks, f"{scratch}/v3")
+    assert os.listdir(scratch) == ["v3"]
 
 
 def test_catalog_v2_names(spark):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
-    rows = {r.UUID: r for r in C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None, strict=False).collect()}
+    rows = {r.UUID: r for r in C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None).collect()}
     # The orphan file has no aliquot. Metastatic is not a legacy sample type, so its file has no name.
     assert set(rows) == {"u1", "u2", "u3", "u5", "u6"}
     assert [uuid for uuid, r in rows.items() if r.sample_name is None] == ["u3"]
@@ -323,10 +336,38 @@ def test_catalog_v2_names(spark):
     assert rows["u6"].result_type == "Red"
 
 
-def test_catalog_v2_strict_mode_raises_on_orphan_file(spark):
+def test_a_legacy_catalog_with_errors_is_not_published(spark, scratch):
     cases, aliquots, read_groups, files = _catalog_inputs(spark)
-    with pytest.raises(DataQualityError):
-        C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files, None, strict=True)
+    other = files.withColumn("case", F.lit("unlisted"))  # not counted
+    checks = Observation()
+    rows = C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, files.union(other), None, checks=checks)
+    with pytest.raises(DataQualityError) as raised:
+        write_checked(rows, checks, f"{scratch}/v2")
+    assert str(raised.value) == "not published: missing_aliquot: 1 rows, such as C3N-00858 NOT-AN-ALIQUOT u4; unknown_sample_type: 1 rows, such as C3N-00858 CPT0000999999 u3"
+    sound = files.filter("uuid not in ('u3', 'u4')")
+    checks = Observation()
+    rows = C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, sound, None, checks=checks)
+    plain = C.catalog_v2(cases, SP.clean_aliquots(aliquots), read_groups, sound, None)
+    assert sorted(write_checked(rows, checks, f"{scratch}/v2").collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_a_key_with_half_of_all_rows_has_no_part_above_a_normal_partition(spark):
+    """Keys 0 and 1 hold a half and a tenth of 80,000 rows; others hold one each."""
+    row = F.col("id")
+    big = spark.range(0, 80_000, 1, 6).select(F.when(row % 2 == 0, F.lit(0)).when(row % 10 == 1, F.lit(1)).otherwise(row).alias("k"), row.alias("v"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        hot = frequent_keys(big, "k")
+        joined = join_facts(big, spark.range(80_000).select(row.alias("k"), F.lit("f").alias("f")), "k", hot=hot)
+        assert joined.count() == 80_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    hashes = {r.k: r.h for r in spark.range(2).select(row.alias("k"), F.xxhash64("id").alias("h")).collect()}
+    assert set(hot) == set(hashes.values())
+    parts = big.filter("k < 2").withColumn("part", F.when(F.col("k") == 0, F.pmod(F.xxhash64("k", "v"), F.lit(hot[hashes[0]]))).otherwise(F.pmod(F.xxhash64("k", "v"), F.lit(hot[hashes[1]]))))
+    assert parts.groupBy("k", "part").count().agg(F.max("count")).first()[0] <= 80_000 / 20
+    assert frequent_keys(big.limit(0), "k") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -380,3 +421,31 @@ def test_vocabulary_by_hand(spark):
     notes = {" PDA BIOTEXT RNA ": "BIOTEXT", "Original DNA Aliquot": "ODNA", "original DNA aliquot": "UNK"}
     rows = spark.createDataFrame([(n,) for n in notes], "n string")
     assert {r[0]: r[1] for r in rows.select("n", SP.annotation_code_v2(F.col("n"))).collect()} == notes
+
+
+def test_realignment_inputs_by_hand(spark):
+    """Made-up read groups: paired, one read missing, BAM only, mixed, and without files."""
+    groups = spark.createDataFrame([("C", "A", name, "RNA-Seq", None, None) for name in ("pair", "half", "both", "none")] + [("C", "A", "bam", "WGS", None, None)] * 2, schemas.READ_GROUPS)
+    files = [
+        ("pair", "submitted_unaligned", "FASTQ", "x_S1_L002_R1_001.fastq.gz", "u1"),
+        ("pair", "submitted_unaligned", "FASTQ", "x_S1_L001_R1_001.fastq.gz", "u2"),
+        ("pair", "submitted_unaligned", "FASTQ", "x_S1_L001_R2_001.fastq.gz", "u3"),
+        ("pair", "submitted_unaligned", "FASTQ", "x_S1_L002_R2_001.fastq.gz", "u4"),
+        ("pair", "submitted_unaligned", "FASTQ", "x_S1_L002_R2_001.fastq.gz", "u4"),
+        ("half", "submitted_unaligned", "FASTQ", "x_S1_L001_R1_001.fastq.gz", "u2"),
+        ("half", "submitted_unaligned", "FASTQ", "x_S1_L001_I1_001.fastq.gz", "u5"),
+        ("both", "submitted_unaligned", "BAM", "a.bam", "u6"),
+        ("both", "submitted_unaligned", "FASTQ", "x_S1_L001_R1_001.fastq.gz", "u7"),
+        ("bam", "submitted_aligned", "BAM", "b.bam", "u9"),
+        ("bam", "submitted_aligned", "BAM", "a.bam", "u8"),
+        ("bam", "submitted_unaligned", "BAM", "other kind.bam", "u0"),
+    ]
+    submitted = spark.createDataFrame([("C", "A", *f) for f in files], "case string, aliquot_submitter_id string, anchor string, alignment string, data_format string, file_name string, uuid string")
+    got = {r.read_group_submitter_id: tuple(r)[4:] for r in realignment_inputs(groups, submitted).collect()}
+    assert got == {
+        "pair": ("paired", [], ["u2", "u1"], ["u3", "u4"], []),
+        "half": ("incomplete", [], ["u2"], [], ["u5"]),
+        "both": ("incomplete", ["u6"], ["u7"], [], []),
+        "bam": ("bam", ["u8", "u9"], [], [], []),
+        "none": ("none", [], [], [], []),
+    }

@@ -77,13 +77,16 @@ def test_per_case_tsv_folders_read_back(spark, scratch):
     with open(os.path.join(case_dir, "submitted_reads.dat"), "w", encoding="utf-8") as fh:
         fh.write("C3L-00016\tCPT0000160003\t\tWGS\tBAM\tx.bam\t200000000000\tu1\tm1\treleased\n\n")
     root = os.path.join(scratch, "outputs")
-    aliquots = {r.sample_id: r for r in FF.scan_aliquots(spark, root).collect()}
+    tables = FF.gather_case_folders(spark, root, os.path.join(scratch, "gathered"))
+    aliquots = {r.sample_id: r for r in tables["aliquots"].collect()}
     assert aliquots["s1"].aliquot_annotation == 'note #4 "lot B" 50%'
     assert aliquots["s1"].preservation_method is None
     assert aliquots["s4"].sample_type is None and aliquots["s4"].aliquot_annotation is None
-    reads = FF.scan_reads(spark, root, "submitted_reads").collect()
+    reads = tables["submitted_reads"].collect()
     assert [(r.alignment, r.file_size) for r in reads] == [("NA", 200000000000)]
-    assert FF.scan_reads(spark, root, "harmonized_reads").count() == 0
+    assert tables["harmonized_reads"].count() == 0
+    nothing = FF.gather_case_folders(spark, os.path.join(scratch, "absent"), os.path.join(scratch, "empty"))
+    assert all(table.count() == 0 for table in nothing.values())
 
 
 def test_availability_summary_counts_every_catalog_file(spark, data_dir):
@@ -198,3 +201,24 @@ def test_both_catalogs_from_a_run_folder(spark, scratch):
     assert got["v3"].filename == got["v2"].filename == " é x.bam " and got["v3"].filesize == 12
     assert got["v2"].name.startswith("C1.WGS.T.LOT_") and got["v2"].name.endswith(".core")
     assert '\\"b\\" lot #2' in got["v3"].metadata and got["v3"].disease == "LUAD"
+
+
+def test_demographics_from_a_run_folder(spark, scratch):
+    """Made-up records: repeated, of an unlisted case, and of another disease than the list's."""
+    header = "\t".join(FF.schemas.DEMOGRAPHICS.names)
+    tables = {
+        "cases.txt": ["C2\tLUAD", "C1\tLUAD", "C2\tother", "C3"],
+        "cases/C1/demographics.dat": [header, "C1\tUCEC\tnull\t  é \tnot reported\t-9000", "C1\tUCEC\tnull\t  é \tnot reported\t-9000"],
+        "cases/C2/demographics.dat": [header, 'C2\tLUAD\t"a"\tNone\t\tnull'],
+        "cases/C9/demographics.dat": [header, "C9\tLUAD\ta\tb\tc\t1"],
+        "cases/C1/aliquots.dat": ["not read"],
+    }
+    for name, lines in tables.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    found = jobs.demographics_from_case_folders(spark, f"{scratch}/in", f"{scratch}/out")
+    repeated = (2, "C1", "UCEC", None, "  é ", "not reported", -9000)
+    assert [tuple(r) for r in found.collect()] == [(1, "C2", "LUAD", '"a"', None, None, None), repeated, repeated]
+    assert _lines(f"{scratch}/out/report") == [header, 'C2\tLUAD\t"a"\t\t\t', *["C1\tUCEC\t\t  é \tnot reported\t-9000"] * 2]
+    assert [r.case for r in spark.read.parquet(f"{scratch}/out/missing_cases").collect()] == ["C3"]

@@ -29,8 +29,8 @@ def test_catalog_does_not_depend_on_row_order(spark, data_dir):
     read_groups = jobs._table(spark, root, "read_group_rows")
     files = jobs._files(spark, root)
     shuffled = [df.repartition(7).orderBy(df.columns[-1]) for df in (cases, aliquots, read_groups, files)]
-    a = rows(C.catalog_v3(cases, aliquots, read_groups, files, strict=False).collect())
-    b = rows(C.catalog_v3(*shuffled, strict=False).collect())
+    a = rows(C.catalog_v3(cases, aliquots, read_groups, files).collect())
+    b = rows(C.catalog_v3(*shuffled).collect())
     assert a == b
 
 
@@ -57,7 +57,7 @@ def test_catalog_splits_one_aliquot_holding_most_files(spark, data_dir):
     aliquots = jobs._catalog_aliquots(spark, root)
     read_groups = jobs._table(spark, root, "read_group_rows")
     files = jobs._files(spark, root)
-    first = C.catalog_v3(cases, aliquots, read_groups, files, strict=False).orderBy("uuid").select("case", "specimen_name").first()
+    first = C.catalog_v3(cases, aliquots, read_groups, files).orderBy("uuid").select("case", "specimen_name").first()
     # Made-up files for the test, all on one existing aliquot, plus copies.
     hot = spark.range(0, 40000, 1, 8).select(
         F.lit("submitted").alias("source"),
@@ -75,7 +75,7 @@ def test_catalog_splits_one_aliquot_holding_most_files(spark, data_dir):
         F.lit("released").alias("state"),
     )
     skewed_files = files.unionByName(hot)
-    expected = rows(C.catalog_v3(cases, aliquots, read_groups, skewed_files, strict=False).collect())
+    expected = rows(C.catalog_v3(cases, aliquots, read_groups, skewed_files).collect())
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -87,7 +87,7 @@ def test_catalog_splits_one_aliquot_holding_most_files(spark, data_dir):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = C.catalog_v3(cases, aliquots, read_groups, skewed_files, strict=False)
+        df = C.catalog_v3(cases, aliquots, read_groups, skewed_files)
         got = rows(df.collect())
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
