@@ -7,6 +7,8 @@ finished stage.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +16,37 @@ from biocatalog.llm import exact_dedup, jobs, mixing, packing, quality_classifie
 from biocatalog.llm.storage import stored
 from biocatalog.sources.tables import read_table
 
+READ_COLUMNS = ("doc_id", "text", "source")
+
+
+def keeps_columns(stage):
+    """A stage that returns every column of its documents as it was, whatever its
+    name: those that no operator reads have other names meanwhile."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        names = {c: c if c in READ_COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)}
+        kept = stage(spark, docs.select(*[docs[f"`{c}`"].alias(name) for c, name in names.items()]), root)
+        return kept.select(*[kept[name].alias(c) for c, name in names.items()])
+
+    return run_stage
+
 
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = jobs.fit_quality(docs, read_table(spark, root, "labels"))
     return quality_classifier.score(docs, model, "_score").filter(F.col("_score") >= jobs.LEAST_QUALITY).drop("_score")
 
 
+@keeps_columns
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each text; of equal texts the one with the largest id."""
     kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id", "text_sha256").distinct()
     return _rows_of(docs.withColumn("text_sha256", exact_dedup.digest(F.col("text"))), kept, ["text_sha256"]).select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id (a
     null id only if there is no other). Different texts may share an id or have
@@ -38,6 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return _rows_of(hashed, kept, ["text_sha256"]).select(docs.columns)
 
 
+@keeps_columns
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sources repeated or thinned to their target shares."""
     return mixing.mix_sources(docs, jobs.SOURCE_TARGETS).select(docs.columns)
