@@ -1,11 +1,10 @@
-"""Log-probabilities of texts from a weighted backoff automaton.
+"""Log-probabilities of texts from smoothed counts of tokens, pairs and triples.
 
-Words and an end mark are the tokens. The automaton's states are the one or two
-tokens just read. An arc reads a token that has followed them in the training
-texts; a failure arc drops the oldest token at a weight that makes each state's
-probabilities sum to 1. Both follow from how often single tokens, pairs and
-triples occur, and every one that occurs counts, so the automaton grows with the
-texts and is never held in one place.
+Words and an end mark are the tokens. The probability of a token after the two
+before it mixes how often it followed them in the training texts with its
+probability after one of them, and that in turn with its probability alone. Every
+pair and triple that occurs counts, so the model grows with the texts; it is never
+held in one place.
 
 Texts are cut into slices of a few megabytes. A slice asks for each of its
 tokens, pairs and triples once, in buckets by hash; a bucket adds up what all
@@ -148,57 +147,38 @@ def _counts(slices: DataFrame, buckets: int) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, "slice bigint, bucket bigint, counts binary, tokens bigint, distinct bigint")
 
 
-def occurrences(codes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each code its entry of ``counts``, which follows the sorted distinct
-    codes, and how often the code's own text has it. ``owner`` is the text of
-    each code, ascending among equal codes."""
-    order = np.argsort(codes, kind="stable")
-    ordered, texts = codes[order], owner[order]
-    fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    apart = np.flatnonzero(fresh | np.concatenate([[True], texts[1:] != texts[:-1]]))
-    lengths = np.diff(np.append(apart, len(codes)))
-    total, own = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
-    total[order] = counts[np.cumsum(fresh) - 1]
-    own[order] = np.repeat(lengths, lengths)
-    return total, own
-
-
 def score(docs: DataFrame, trained: Column) -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (each token on its own) and ``score`` (by the
-    automaton), both log10. A null text is empty and has the end mark only.
+    ``train_tokens``, ``base_score`` (each token on its own) and ``score`` (after
+    the tokens before it), both log10. A null text is empty and has the end mark only.
 
-    The documents where ``trained`` is true are the training texts. The automaton
-    that scores one of them has learnt from the others only: it would know each
-    of the text's own triples otherwise."""
+    The documents where ``trained`` is true (null: not) are the training texts.
+    One model, learnt from all of them, scores every document. Repeated rows count
+    as often as they occur; other columns are ignored."""
     slices = stored(_slices(docs, trained), "scoring-slices")
     size = slices.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     counts = stored(_counts(slices, max(LEAST_BUCKETS, size // BUCKET_TOKENS)), "scoring-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        found, cuts, learnt = _read(texts.drop_columns("doc_ids").to_pylist()[0])
-        sizes = np.diff(cuts)
-        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        found, cuts, _ = _read(texts.drop_columns("doc_ids").to_pylist()[0])
         codes, at = grams(found, cuts)
-        owners = np.concatenate([owner, owner, owner[at]])
-        seen, own = occurrences(codes, owners, np.concatenate([unpacked(c, np.int64) for c in answers.sort_by("bucket")["counts"].to_pylist()]))
-        others = seen - own * learnt[owners]
+        _, place = np.unique(codes, return_inverse=True)
+        counts = np.concatenate([unpacked(c, np.int64) for c in answers.sort_by("bucket")["counts"].to_pylist()])[place]
         n = len(found)
-        alone, pair, triple = others[:n], others[n : 2 * n], others[2 * n :]
+        alone, pair, triple = counts[:n], counts[n : 2 * n], counts[2 * n :]
         before = np.concatenate([[0], alone[:-1]])
         before[cuts[:-1]] = alone[cuts[1:] - 1]  # texts start after an end mark
-        chance = (alone + 1) / (total - sizes * learnt + distinct + 1)[owner]
-        chance = (pair + PAIR_PRIOR * chance) / (before + PAIR_PRIOR)
+        single = (alone + 1) / (total + distinct + 1)
+        chance = (pair + PAIR_PRIOR * single) / (before + PAIR_PRIOR)
         chance[at] = (triple + TRIPLE_PRIOR * chance[at]) / (pair[at - 1] + TRIPLE_PRIOR)
-        base = np.log10((seen[:n] + 1) / (total + distinct + 1))
         return pa.table(
             {
                 "doc_id": texts["doc_ids"].combine_chunks().flatten(),
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat((seen[:n] > 0).astype(np.int64), cuts[:-1]),
-                "train_tokens": np.full(len(sizes), total, np.int64),
-                "base_score": np.add.reduceat(base, cuts[:-1]),
+                "n_tokens": np.diff(cuts),
+                "n_known": np.add.reduceat((alone > 0).astype(np.int64), cuts[:-1]),
+                "train_tokens": np.full(len(cuts) - 1, total, np.int64),
+                "base_score": np.add.reduceat(np.log10(single), cuts[:-1]),
                 "score": np.add.reduceat(np.log10(chance), cuts[:-1]),
             }
         )

@@ -104,8 +104,8 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log10 probability of every document under a model of the other documents
-    in six of seven folds."""
+    """Log10 probability of every document under one model of the documents in six
+    of seven folds."""
     scored = backoff_scoring.score(read_table(spark, root, "documents"), fold(7) != 2)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

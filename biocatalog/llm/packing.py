@@ -27,6 +27,8 @@ from biocatalog.llm.storage import stored
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = (0).to_bytes(4, "little")
+# Text that the vocabulary's tokenizer reads as one token, numbered after all others.
+SPECIAL = "<|endoftext|>"
 # Words whose tokens a task remembers.
 REMEMBERED = 100_000
 _BLANKS = re.compile(r"\s\s|^\s")
@@ -43,6 +45,7 @@ class Encoder(dict):
     def __init__(self, ranks: bytes):
         super().__init__()
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.special = len(table).to_bytes(4, "little")
         self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
     def ids(self, text: str) -> bytes:
@@ -60,6 +63,9 @@ class Encoder(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        return self.special.join(map(self._encode, text.split(SPECIAL)))
+
+    def _encode(self, text: str) -> bytes:
         if not text or _BLANKS.search(text):
             return self.ids(text)
         first, *words = text.replace("\n", " \n").split(" ")

@@ -123,9 +123,8 @@ def test_token_scores_match_brute_force(spark):
         base = sum(math.log10((counts[(t,)] + 1) / (total + distinct + 1)) for t in own)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(counts[(t,)] > 0 for t in own), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
-        others, left = (counts - each[i], total - len(own)) if i % 4 != 1 else (counts, total)
         marked = [None, *own]
-        full = sum(math.log10(chance(others, left, distinct, tuple(marked[max(0, k - 2) : k]), marked[k])) for k in range(1, len(marked)))
+        full = sum(math.log10(chance(counts, total, distinct, tuple(marked[max(0, k - 2) : k]), marked[k])) for k in range(1, len(marked)))
         assert math.isclose(got[i].score, full, rel_tol=1e-9)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from biocatalog.llm import jobs
@@ -44,3 +45,22 @@ def test_near_copies_keep_different_texts_without_an_id_of_their_own(spark):
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert sorted(" ".join(r.text.split()) for r in kept) == sorted(texts)
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 7, 7, 8, 9]
+
+
+def test_columns_of_any_name_come_through_unchanged(spark, data_dir):
+    """Columns named like those that stages add, and one with a dot and a blank."""
+    root = os.path.join(data_dir, "sf0.001")
+    names = ["text_sha256", "copy", "_score", "kept", "a.b c"]
+    docs = read_table(spark, root, "documents")
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        got = stage(spark, docs, root)
+        assert got.schema.simpleString() == docs.schema.simpleString()
+        rows = got.collect()
+        assert rows and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
+
+
+def test_empty_tables_give_no_sequences(spark, data_dir, scratch):
+    for name in ("documents", "labels"):
+        read_table(spark, os.path.join(data_dir, "sf0.001"), name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
