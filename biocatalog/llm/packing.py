@@ -143,7 +143,9 @@ def place_pieces(found: DataFrame, length: int = 2048) -> DataFrame:
             placed = np.array([sequences.place(size) for size in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
             yield pa.record_batch([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])], [*batch.schema.names, "sequence_id", "offset"])
 
-    dealt = found.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+    # By row number, so that rows without an id or with the same one are spread too.
+    numbered = found.withColumn("_row", F.monotonically_increasing_id())
+    dealt = numbered.repartition("_row").sortWithinPartitions(F.desc("length"), "_row").drop("_row")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields)
     return dealt.mapInArrow(pack, f"{fields}, sequence_id bigint, offset bigint")
 

@@ -75,3 +75,14 @@ def test_mixing_odd_and_empty_tables(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), jobs.read_vocabulary()).count() == 0
     with pytest.raises(ValueError):
         mixing.mix_sources(table(spark, ODD), {"src0": 1.5})
+
+
+def test_pieces_without_an_id_are_packed_by_several_tasks(spark):
+    found = spark.range(0, 4000, 1, 4).selectExpr("cast(null as bigint) as doc_id", "0 as piece", "cast(id % 60 + 1 as bigint) as length")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = packing.place_pieces(found, 64).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(placed) == 4000
+    assert len({r.sequence_id >> 40 for r in placed}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
