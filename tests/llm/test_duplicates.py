@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from biocatalog.llm import exact_dedup, jobs, simhash
 from biocatalog.llm.components import components
@@ -46,11 +47,27 @@ def test_exact_copies_match_brute_force(spark, capacity):
 
 def test_buckets_hold_few_entries_and_every_hash_has_one(spark):
     docs = table(spark, [f"text {i}" for i in range(500)])
-    index = exact_dedup.build_index(docs, capacity=20)
+    index, _ = exact_dedup.build_index(docs, capacity=20)
     sizes = {r["bucket"]: r["count"] for r in index.groupBy("bucket").count().collect()}
     assert None not in sizes and sum(sizes.values()) == 500 and max(sizes.values()) <= 20
 
 
+@pytest.mark.parametrize("capacity", [None, 3])
+def test_different_texts_with_one_hash_are_told_apart(spark, capacity):
+    texts = ["aa", "ab", "AA", "b", None, "ab", "ba", "c", "aa"]
+    docs = table(spark, texts)
+    got = exact_dedup.exact_duplicates(docs, capacity, hashed=lambda text: F.length(text).cast("bigint")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == {0: (8, 3), 1: (5, 2), 2: (8, 3), 3: (3, 1), 4: (4, 1), 5: (5, 2), 6: (6, 1), 7: (7, 1), 8: (8, 3)}
+
+
+def test_the_owner_of_a_bucket_gets_all_its_texts(spark):
+    docs = table(spark, [f"text {i % 90}" for i in range(400)] + ["often"] * 200)
+    index, own = exact_dedup.build_index(docs, capacity=20)
+    files = index.select("bucket", F.input_file_name().alias("file")).distinct().groupBy("bucket").count()
+    assert files.filter("count > 1").count() == 0
+    assert own.join(index, ["bucket", "key", "text_sha256"]).count() == 600
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(docs).count() == 0
