@@ -1,10 +1,14 @@
-"""Log-probabilities of texts from smoothed counts of tokens, pairs and triples.
+"""Log-probabilities of texts from a weighted automaton with failure arcs.
 
-Words and an end mark are the tokens. The probability of a token after the two
-before it mixes how often it followed them in the training texts with its
-probability after one of them, and that in turn with its probability alone. Every
-pair and triple that occurs counts, so the model grows with the texts; it is never
-held in one place.
+Words and an end mark are the tokens. The automaton's states are the histories of
+two tokens, one token and none that occur in the training texts. An arc leaves a
+state for each token that followed it there. Its weight mixes how often that
+happened with the token's weight after the shorter history. For all other tokens a
+failure arc leads to the state of the shorter history, at a cost. A text is read
+from left to right and its score is the sum of the weights on its way.
+
+Every pair and triple that occurs counts, so the automaton grows with the texts. It
+is never held in one place: a task builds the states and arcs that its texts use.
 
 Texts are cut into slices of a few megabytes. A slice asks for each of its
 tokens, pairs and triples once, in buckets by hash; a bucket adds up what all
@@ -15,6 +19,7 @@ gets it once from each slice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +78,62 @@ def grams(found: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, at
 
 
+@dataclass
+class Automaton:
+    """States and arcs by the number of their token, pair or triple. ``arcs`` are
+    log10 weights; ``failures`` those of the arcs to the shorter history. What does
+    not occur in training has no arc, and as a state costs nothing to leave."""
+
+    occurs: np.ndarray
+    arcs: np.ndarray
+    failures: np.ndarray
+
+    def follow(self, state: np.ndarray, arc: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Weight of each step from a state: that of its arc, or that of the failure
+        arc and the step from the ``shorter`` history."""
+        return np.where(self.occurs[arc], self.arcs[arc], self.failures[state] + shorter)
+
+
+@dataclass
+class Way:
+    """Numbers of the token, pair and triple that end at each place of the texts.
+    The states on the way through the automaton: the token ``before`` each place, and
+    the pair before each triple. Triples end ``at`` all but the texts' first places."""
+
+    token: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+    before: np.ndarray
+    at: np.ndarray
+
+    @classmethod
+    def through(cls, found: np.ndarray, cuts: np.ndarray) -> Way:
+        codes, at = grams(found, cuts)
+        numbers, n = np.unique(codes, return_inverse=True)[1], len(found)
+        before = np.concatenate([numbers[:1], numbers[: n - 1]])
+        before[cuts[:-1]] = numbers[cuts[1:] - 1]  # texts start after an end mark
+        return cls(numbers[:n], numbers[n : 2 * n], numbers[2 * n :], before, at)
+
+    def automaton(self, counts: np.ndarray, total: int, distinct: int) -> Automaton:
+        """The states and arcs on the way, from their counts in the training texts
+        with ``total`` tokens, ``distinct`` ones among them."""
+        chance = np.zeros(len(counts))
+        chance[self.token] = (counts[self.token] + 1) / (total + distinct + 1)
+        chance[self.pair] = (counts[self.pair] + PAIR_PRIOR * chance[self.token]) / (counts[self.before] + PAIR_PRIOR)
+        history = self.pair[self.at - 1]
+        chance[self.triple] = (counts[self.triple] + TRIPLE_PRIOR * chance[self.pair[self.at]]) / (counts[history] + TRIPLE_PRIOR)
+        prior = np.full(len(counts), TRIPLE_PRIOR)
+        prior[self.token] = PAIR_PRIOR
+        return Automaton(counts > 0, np.log10(chance), np.log10(prior / (counts + prior)))
+
+    def weights(self, model: Automaton) -> np.ndarray:
+        """Log10 probability of each token. A state knows two tokens at most, so the
+        steps of all places are taken together."""
+        steps = model.follow(self.before, self.pair, model.arcs[self.token])
+        steps[self.at] = model.follow(self.pair[self.at - 1], self.triple, steps[self.at])
+        return steps
+
+
 def _slices(docs: DataFrame, trained: Column) -> DataFrame:
     """One row per slice of texts: its documents and their tokens."""
 
@@ -162,24 +223,17 @@ def score(docs: DataFrame, trained: Column) -> DataFrame:
 
     def work(texts: pa.Table, answers: pa.Table) -> pa.Table:
         found, cuts, _ = _read(texts.drop_columns("doc_ids").to_pylist()[0])
-        codes, at = grams(found, cuts)
-        _, place = np.unique(codes, return_inverse=True)
-        counts = np.concatenate([unpacked(c, np.int64) for c in answers.sort_by("bucket")["counts"].to_pylist()])[place]
-        n = len(found)
-        alone, pair, triple = counts[:n], counts[n : 2 * n], counts[2 * n :]
-        before = np.concatenate([[0], alone[:-1]])
-        before[cuts[:-1]] = alone[cuts[1:] - 1]  # texts start after an end mark
-        single = (alone + 1) / (total + distinct + 1)
-        chance = (pair + PAIR_PRIOR * single) / (before + PAIR_PRIOR)
-        chance[at] = (triple + TRIPLE_PRIOR * chance[at]) / (pair[at - 1] + TRIPLE_PRIOR)
+        way = Way.through(found, cuts)
+        counts = np.concatenate([unpacked(c, np.int64) for c in answers.sort_by("bucket")["counts"].to_pylist()])
+        model = way.automaton(counts, total, distinct)
         return pa.table(
             {
                 "doc_id": texts["doc_ids"].combine_chunks().flatten(),
                 "n_tokens": np.diff(cuts),
-                "n_known": np.add.reduceat((alone > 0).astype(np.int64), cuts[:-1]),
+                "n_known": np.add.reduceat(model.occurs[way.token].astype(np.int64), cuts[:-1]),
                 "train_tokens": np.full(len(cuts) - 1, total, np.int64),
-                "base_score": np.add.reduceat(np.log10(single), cuts[:-1]),
-                "score": np.add.reduceat(np.log10(chance), cuts[:-1]),
+                "base_score": np.add.reduceat(model.arcs[way.token], cuts[:-1]),
+                "score": np.add.reduceat(way.weights(model), cuts[:-1]),
             }
         )
 

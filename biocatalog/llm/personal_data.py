@@ -2,8 +2,10 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers that
 stand alone. They miss those that run into other figures, such as a phone number
-followed by a card number. The random field labels words by their shape and that
-of their neighbours, so it tells such neighbours apart.
+followed by a card number, phone numbers in national forms, and secrets such as
+access tokens. The random field labels words by their shape and that of their
+neighbours, so it tells all these apart. It learns from passages that the patterns
+label and from a small table of further forms.
 
 Only words with a digit or an @ can be labelled. The chain is therefore cut at
 all other words without any loss, and what is left is decoded by Viterbi's
@@ -13,9 +15,12 @@ algorithm for thousands of short runs of words at once.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,13 +31,56 @@ from pyspark.sql import functions as F
 
 from biocatalog.llm.batches import by_slices
 
-KINDS = ["email", "ip", "card", "phone"]
+# The last kind has no pattern.
+KINDS = ["email", "ip", "card", "phone", "secret"]
+PATTERN_KINDS = KINDS[:4]
+SECRET = 4
 Span = tuple[int, int, int]  # number of the kind, start, end
 
 # Documents from which labelled passages are taken, about.
 SAMPLE_DOCUMENTS = 20_000
 # Labelled passages that a model is fitted to, at most.
 PASSAGES = 3_000
+# Words of a labelled passage have so many characters at most.
+TAUGHT_CHARACTERS = 200
+
+# Forms to learn from besides, # being any digit: phone numbers as written within a
+# country, and other figures that look like them.
+PHONE_FORMS = [
+    "(###) ###-####",
+    "###-###-####",
+    "###.###.####",
+    "(0##) #### ####",
+    "0## #### ####",
+    "0#### ######",
+    "0###/#######",
+    "0# ## ## ## ##",
+    "00## ## ########",
+    "00## ### ### ####",
+]
+OTHER_FORMS = [
+    "#",
+    "###",
+    "####",
+    "##%",
+    "#.#.#",
+    "#.#####",
+    "##:##:##",
+    "####-####",
+    "####-##-##",
+    "####-##-## ##:##:##",
+    "##.##.####",
+    "###,###.##",
+    "#,###,###",
+    "# ### ###",
+    "### ### ###",
+    "#########",
+    "############",
+    "978-#-##-######-#",
+    "www.example.org/####/##/##/some-page-with-a-long-name",
+]
+# Secrets are random words of these characters and lengths, bare or in quotes.
+SECRET_FORMS = [("0123456789abcdef", (32, 40, 64)), (string.ascii_letters + string.digits, (24, 32, 40))]
 
 _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -41,6 +89,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A word with a digit or an @. It starts after a blank, so each is tried once.
 _WORD = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+")
+# Where a secret can stand.
+_TOKEN = re.compile(r"[A-Za-z0-9_]{20,}+")
 _DIGITS, _LETTERS, _NO_DIGIT = re.compile("[0-9]+"), re.compile(r"[^\W\d_]+"), re.compile("[^0-9]+")
 
 
@@ -96,20 +146,42 @@ FEATURE_BITS = 14
 LABELS = 1 + 2 * len(KINDS)
 
 
-@lru_cache(100_000)
-def shapes(word: str) -> tuple[str, str]:
-    """A word with its letters as ``a`` and its digits as their number, and the
-    same without the numbers."""
-    plain = _LETTERS.sub("a", word[:100].strip(".,;:!?"))
-    return _DIGITS.sub(lambda m: f"<{len(m[0])}>", plain), _DIGITS.sub("9", plain)
+def shapes(word: str) -> tuple[str, str, str]:
+    """A word with its letters as ``a`` and its digits as their number (and whether
+    they start with 0); the same without the numbers; and how long its longest part
+    without signs is and how often digits and letters take turns there."""
+    return _short_shapes(word) if len(word) <= 100 else _shapes(word)
+
+
+def _shapes(word: str) -> tuple[str, str, str]:
+    plain = _LETTERS.sub("a", word.strip(".,;:!?"))
+    digits = _DIGITS.search(plain)
+    zero = "0" if digits and len(digits[0]) > 1 and digits[0][0] == "0" else ""
+    token = longest_token(word)
+    turns = len(_DIGITS.findall(word, *token)) if token else 0
+    length = token[1] - token[0] if token else 0
+    return zero + _DIGITS.sub(lambda m: f"<{len(m[0])}>", plain), _DIGITS.sub("9", plain), f"{min(length // 10, 7)} {min(turns // 3, 3)}"
+
+
+# Short words recur; long ones would fill the memory.
+_short_shapes = lru_cache(100_000)(_shapes)
+
+
+def longest_token(text: str) -> tuple[int, int] | None:
+    """Start and end of the longest part in which a secret can stand."""
+    return max((m.span() for m in _TOKEN.finditer(text)), key=lambda part: part[1] - part[0], default=None)
 
 
 def features(words: list[str]) -> list[list[int]]:
-    """Numbers of the features of each word of a run: its own shapes, and its
-    rough shape with those of the words beside it."""
+    """Numbers of the features of each word of a run: its own shapes, and with
+    them those of the words beside it."""
     own = [shapes(w) for w in words]
-    rough = ["", *(r for _, r in own), ""]
-    names = [(f"0{o}", f"1{r}", f"2{rough[i]}", f"3{rough[i + 2]}", f"4{rough[i]} {r}") for i, (o, r) in enumerate(own)]
+    exact = ["", *(o for o, _, _ in own), ""]
+    rough = ["", *(r for _, r, _ in own), ""]
+    names = [
+        (f"0{o}", f"1{r}", f"2{rough[i]}", f"3{rough[i + 2]}", f"4{rough[i]} {r}", f"5{t}", f"6{exact[i]} {o}", f"7{o} {exact[i + 2]}")
+        for i, (o, r, t) in enumerate(own)
+    ]
     return [[zlib.crc32(n.encode()) & ((1 << FEATURE_BITS) - 1) for n in name] for name in names]
 
 
@@ -118,6 +190,12 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
 
 
+def _inside(found: list[list[list[int]]]) -> np.ndarray:
+    """Which places hold a word of each run, with one more place than the longest has."""
+    lengths = np.array([len(f) for f in found])
+    return np.arange(lengths.max() + 1) < lengths[:, None]
+
+
 @dataclass
 class RandomField:
     """Weights of features by label, and of a label after another."""
@@ -125,19 +203,19 @@ class RandomField:
     own: np.ndarray
     step: np.ndarray
 
-    def scores(self, found: list[list[list[int]]]) -> np.ndarray:
-        """Scores by run, word and label. Behind a run stand words without a label."""
-        longest = max(map(len, found)) + 1
-        out = np.full((len(found), longest, LABELS), -1e9)
+    @staticmethod
+    def scores(inside: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Scores by run, word and label, from those of all words that are ``inside``
+        a run. Behind a run stand words without a label."""
+        out = np.full((*inside.shape, LABELS), -1e9)
         out[:, :, 0] = 0
-        lengths = np.array([len(f) for f in found])
-        inside = np.arange(longest) < lengths[:, None]
-        out[inside] = self.own[np.array([word for f in found for word in f])].sum(axis=1)
+        out[inside] = own
         return out
 
     def decode(self, found: list[list[list[int]]]) -> list[list[int]]:
         """Best labels of each run's words, by Viterbi's algorithm."""
-        scores = self.scores(found)
+        words = np.array([word for f in found for word in f])
+        scores = self.scores(_inside(found), self.own[words].sum(axis=1))
         best, back = self.step[0] + scores[:, 0], []
         for at in range(1, scores.shape[1]):
             ways = best[:, :, None] + self.step
@@ -150,15 +228,23 @@ class RandomField:
         return [row[: len(f)] for row, f in zip(table, found)]
 
     def fit(self, found: list[list[list[int]]], labels: list[list[int]], passes: int = 120, rate: float = 0.15, decay: float = 1e-4) -> None:
-        """Raise the labels' likelihood by gradient steps over all runs."""
+        """Raise the labels' likelihood by gradient steps over all runs. Runs with
+        the same features and labels are worked out once."""
+        same = Counter((tuple(map(tuple, f)), tuple(own)) for f, own in zip(found, labels))
+        share = np.array(list(same.values())) / len(found)
+        found, labels = [f for f, _ in same], [list(own) for _, own in same]
         longest = max(map(len, found)) + 1
         gold = np.array([own + [0] * (longest - len(own)) for own in labels])
+        inside, one = _inside(found), np.eye(LABELS)
+        # Only features that occur have weights to learn.
         words = np.array([word for f in found for word in f])
-        inside = np.arange(longest) < np.array([len(f) for f in found])[:, None]
-        one = np.eye(LABELS)
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in (self.own, self.step)]
+        used, at_used = np.unique(words, return_inverse=True)
+        own, at_used = self.own[used], at_used.reshape(words.shape)
+        order = np.argsort(at_used, axis=None, kind="stable")
+        firsts = np.searchsorted(at_used.ravel()[order], np.arange(len(used)))
+        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in (own, self.step)]
         for count in range(1, passes + 1):
-            scores = self.scores(found)
+            scores = self.scores(inside, own[at_used].sum(axis=1))
             ahead = [self.step[0] + scores[:, 0]]
             for at in range(1, longest):
                 ahead.append(_log_sum(ahead[-1][:, :, None] + self.step, 1) + scores[:, at])
@@ -168,19 +254,19 @@ class RandomField:
             behind.reverse()
             total = _log_sum(ahead[-1], 1)
             each = np.exp(np.stack(ahead, 1) + np.stack(behind, 1) - total[:, None, None])
-            slope = np.zeros_like(self.own)
-            np.add.at(slope, words, (one[gold] - each)[inside][:, None])
+            slope = np.add.reduceat(((one[gold] - each) * share[:, None, None])[inside][order // words.shape[1]], firsts, axis=0)
             steps = np.zeros_like(self.step)
-            steps[0] = (one[gold[:, 0]] - each[:, 0]).sum(axis=0)
+            steps[0] = share @ (one[gold[:, 0]] - each[:, 0])
             for at in range(1, longest):
                 both = ahead[at - 1][:, :, None] + self.step + (scores[:, at] + behind[at])[:, None] - total[:, None, None]
-                np.add.at(steps, (gold[:, at - 1], gold[:, at]), 1)
-                steps -= np.exp(both).sum(axis=0)
-            for weights, gradient, (mean, square) in zip((self.own, self.step), (slope, steps), moments):
-                gradient = gradient / len(found) - decay * weights
+                np.add.at(steps, (gold[:, at - 1], gold[:, at]), share)
+                steps -= np.tensordot(share, np.exp(both), 1)
+            for weights, gradient, (mean, square) in zip((own, self.step), (slope, steps), moments):
+                gradient = gradient - decay * weights
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 weights += rate * (mean / (1 - 0.9**count)) / (np.sqrt(square / (1 - 0.99**count)) + 1e-8)
+        self.own[used] = own
 
 
 class Covered:
@@ -211,7 +297,8 @@ def labelled_passages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, passag
     or an @ from about ``documents`` documents, labelled by the fixed patterns.
 
     Runs in which patterns see nothing count as clean if they are no longer than
-    two words; longer ones may hold what the patterns miss and teach nothing."""
+    two words and have fewer than nine digits; others may hold what the patterns
+    miss and teach nothing. Nor do runs with a word of over ``TAUGHT_CHARACTERS``."""
     share = min(1.0, documents / max(1, docs.count()))
     picked = docs.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(1_000_000 * share))
 
@@ -220,9 +307,11 @@ def labelled_passages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, passag
         for text in rows.column("text").to_pylist():
             covered = Covered(pattern_spans(text or ""))
             for run in runs(text or ""):
-                labels = labels_of(run, covered)
-                if len(run) <= 2 or len(run) <= 20 and all(labels):
-                    found[" ".join(text[a : min(b, a + 100)] for a, b in run)] = labels
+                if len(run) > 20 or max(b - a for a, b in run) > TAUGHT_CHARACTERS:
+                    continue
+                labels, words = labels_of(run, covered), " ".join(text[a:b] for a, b in run)
+                if all(labels) or len(run) <= 2 and (any(labels) or len(_NO_DIGIT.sub("", words)) < 9):
+                    found[words] = labels
         return pa.record_batch([pa.array(found, pa.string()), pa.array(found.values(), pa.list_(pa.int32()))], ["text", "labels"])
 
     table = picked.select("text").mapInArrow(by_slices("text", work), "text string, labels array<int>")
@@ -232,6 +321,22 @@ def labelled_passages(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, passag
     return table.filter(marked).orderBy(*order).limit(passages // 2).union(table.filter(~marked).orderBy(*order).limit(passages // 2))
 
 
+def further_forms(copies: int = 12, seed: int = 42) -> list[tuple[list[str], list[int]]]:
+    """Passages and their words' labels for the forms that the patterns miss or that
+    resemble those. All figures and secrets are random, none are real."""
+    rng = random.Random(seed)
+    rows = []
+    for forms, first in ((PHONE_FORMS, 1 + 2 * KINDS.index("phone")), (OTHER_FORMS, 0)):
+        for form in forms * copies:
+            words = "".join(rng.choice(string.digits) if c == "#" else c for c in form).split(" ")
+            rows.append((words, [first and first + (i > 0) for i in range(len(words))]))
+    for characters, lengths in SECRET_FORMS:
+        for length in lengths * (4 * copies):
+            secret = "".join(rng.choices(characters, k=length))
+            rows.append(([rng.choice(["{}", '"{}"', "'{}'", "key={}", 'key="{}",']).format(secret)], [1 + 2 * SECRET]))
+    return rows
+
+
 def unlearnt() -> RandomField:
     """A random field that labels no word."""
     steps = np.zeros((LABELS, LABELS))
@@ -240,25 +345,22 @@ def unlearnt() -> RandomField:
 
 
 def fit(labelled: DataFrame, seed: int = 42) -> RandomField:
-    """A random field from a small table of passages and their words' labels.
+    """A random field from a small table of passages and their words' labels, and
+    from :func:`further_forms`.
 
     Passages are also learnt in pairs, one right behind the other, as the
-    patterns that label them cannot tell such neighbours apart. Without
-    passages, no word is ever labelled."""
+    patterns that label them cannot tell such neighbours apart."""
     field = unlearnt()
     rows = sorted((r.text.split(" "), list(r.labels)) for r in labelled.collect())
-    rows = [(words, labels) for words, labels in rows if len(words) == len(labels) > 0]
-    if not any(any(labels) for _, labels in rows):
-        return field
+    rows = [(words, labels) for words, labels in rows if len(words) == len(labels) > 0] + further_forms(seed=seed)
     marked = [r for r in rows if all(r[1])]
-    if marked:
-        mates = np.random.default_rng(seed).integers(0, len(marked), (len(marked), 2))
-        rows += [(marked[a][0] + marked[b][0], marked[a][1] + marked[b][1]) for a, b in mates.tolist()]
+    mates = np.random.default_rng(seed).integers(0, len(marked), (len(marked), 2))
+    rows += [(marked[a][0] + marked[b][0], marked[a][1] + marked[b][1]) for a, b in mates.tolist()]
     field.fit([features(words) for words, _ in rows], [labels for _, labels in rows])
     return field
 
 
-_VALID = [lambda t: pattern_spans(t)[:1] == [(0, 0, len(t))], lambda t: bool(_IP.fullmatch(t)) and _small_parts(t), _luhn, _phone_digits]
+_VALID = [lambda t: pattern_spans(t)[:1] == [(0, 0, len(t))], lambda t: bool(_IP.fullmatch(t)) and _small_parts(t), _luhn, _phone_digits, lambda t: bool(_TOKEN.fullmatch(t))]
 
 
 def added_spans(texts: list[str], base: list[list[Span]], field: RandomField, words_at_once: int = 50_000) -> list[list[Span]]:
@@ -275,7 +377,7 @@ def added_spans(texts: list[str], base: list[list[Span]], field: RandomField, wo
         while last < len(jobs) and (last - first) * len(jobs[last][1]) < words_at_once:
             last += 1
         part = jobs[first:last]
-        labels = field.decode([features([texts[row][a : min(b, a + 100)] for a, b in run]) for row, run in part])
+        labels = field.decode([features([texts[row][a:b] for a, b in run]) for row, run in part])
         for (row, run), own in zip(part, labels):
             at = 0
             while at < len(run):
@@ -289,6 +391,8 @@ def added_spans(texts: list[str], base: list[list[Span]], field: RandomField, wo
                 text = texts[row][start:end]
                 start += len(text) - len(text.lstrip(".,;:!?'\"<>[]{}="))
                 end -= len(text) - len(text.rstrip(".,;:!?'\"<>[]{}=)"))
+                if kind == SECRET and (token := longest_token(text)):
+                    start, end = run[at][0] + token[0], run[at][0] + token[1]
                 if start < end and _VALID[kind](texts[row][start:end]) and not covered[row].at(start, end):
                     found[row].append((kind, start, end))
                 at = to
@@ -313,11 +417,11 @@ def find_personal_data(docs: DataFrame, field: RandomField) -> DataFrame:
         texts = [text or "" for text in rows.column("text").to_pylist()]
         base = [pattern_spans(text) for text in texts]
         more = added_spans(texts, base, field)
-        counts = [pa.array([sum(s[0] == kind for s in spans) for spans in base], pa.int64()) for kind in range(len(KINDS))]
+        counts = [pa.array([sum(s[0] == kind for s in spans) for spans in base], pa.int64()) for kind in range(len(PATTERN_KINDS))]
         digests = pa.array([hashlib.sha256(listed(spans).encode()).hexdigest() for spans in base], pa.string())
         every = pa.array([listed(own + extra) for own, extra in zip(base, more)], pa.string())
-        return pa.record_batch([rows.column("doc_id"), *counts, digests, every], ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+        return pa.record_batch([rows.column("doc_id"), *counts, digests, every], ["doc_id", *(f"n_{k}" for k in PATTERN_KINDS), "base_sha256", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    fields = ", ".join(f"n_{k} bigint" for k in KINDS)
+    fields = ", ".join(f"n_{k} bigint" for k in PATTERN_KINDS)
     return docs.select("doc_id", "text").mapInArrow(by_slices("text", work), f"doc_id {kind}, {fields}, base_sha256 string, spans string")

@@ -80,6 +80,26 @@ def test_random_field_separates_neighbours_that_patterns_miss(spark):
     assert got[1].spans == got[2].spans == ""
 
 
+def test_random_field_finds_forms_without_a_pattern(spark):
+    field = pd.fit(pd.labelled_passages(corpus(spark, 600)))
+    secret = "".join(random.Random(11).choices("0123456789abcdef", k=40))  # made up, like all numbers here
+    found = {
+        "call (212) 555-0142 now": "phone:5:19",
+        "or 030 5550 0142, ask": "phone:3:16",
+        f'token = "{secret}"### end': "secret:9:49",
+        "on 2024-05-17 12:30:45 we sold 1,250,300 of 978-3-16-148410-0": "",
+        "order 123456789012 of page example.org/2024/05/17/a-page-with-a-very-long-name": "",
+        f"{'x' * 150}9 is long": "",
+    }
+    texts = list(found)
+    got = pd.added_spans(texts, [pd.pattern_spans(t) for t in texts], field)
+    assert {t: pd.listed(spans) for t, spans in zip(texts, got)} == found
+
+
+def test_long_words_are_judged_whole():
+    assert pd.shapes("x" * 150 + "4539148803436467") != pd.shapes("x" * 150 + "4539")
+
+
 def test_odd_and_empty_tables(spark):
     docs = table(spark, ODD)
     field = pd.fit(pd.labelled_passages(docs))
