@@ -89,6 +89,30 @@ def test_per_case_tsv_folders_read_back(spark, scratch):
     assert all(table.count() == 0 for table in nothing.values())
 
 
+def test_case_files_are_opened_by_name(spark, scratch):
+    """With the cases given, the number of tasks does not grow with that of the files,
+    and the rows are those found by listing the folders. The files are made up: one
+    begins with a byte order mark, one has no last line end, one holds bytes that are
+    no text."""
+    header = "\t".join(FF.schemas.ALIQUOTS.names).encode()
+    root = os.path.join(scratch, "cases")
+    for n in range(60):
+        os.makedirs(f"{root}/C {n}")
+        with open(f"{root}/C {n}/aliquots.dat", "wb") as file:
+            file.write((b"\xef\xbb\xbf" if n == 1 else b"") + header + f"\nC {n}\té\r\n\n# no row\n".encode() + b"C\tlast \xff")
+    cases = spark.createDataFrame([(f"C {n}",) for n in range(60)] + [("no folder",), (None,)], "case string")
+    spark.sparkContext.setJobGroup("listed", "all folders")
+    listed = FF.gather_case_folders(spark, root, os.path.join(scratch, "listed"))["aliquots"]
+    spark.sparkContext.setJobGroup("named", "given cases")
+    named = FF.gather_case_folders(spark, root, os.path.join(scratch, "named"), cases=cases)["aliquots"]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("named") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert named.count() == listed.count() == 120
+    assert named.exceptAll(listed).count() == 0
+    assert stages and max(s.numTasks for s in stages if s) < 20
+
+
 def test_availability_summary_counts_every_catalog_file(spark, data_dir):
     """The summary over a whole data folder equals a plain count of the legacy
     catalog's rows: per case, tumor (T), blood normal (N) and tissue normal
