@@ -13,25 +13,31 @@ def catalog_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
 
     One row per uuid whose distinct rows differ: ``change``; for changed files
     the columns whose sets of values differ (null is a value), else none; and the
-    file's names in either catalog. Repeated rows and their order do not matter."""
+    file's names in either catalog. Repeated rows and their order do not matter.
+
+    Each row is shuffled once, as it is. Equal rows then become one that knows its
+    catalogs, and a file's rows are only collected where they are compared."""
     columns = current.columns
-    both = earlier.select(F.lit(0).alias("_side"), *columns).unionByName(current.select(F.lit(1).alias("_side"), *columns))
+    old, new = 1, 2
+    both = earlier.select(F.lit(old).alias("_in"), *columns).unionByName(current.select(F.lit(new).alias("_in"), *columns))
+    rows = both.repartition("uuid").groupBy(*columns).agg(F.bit_or("_in").alias("_in"))
+    others = [c for c in columns if c != "uuid"]
+    files = rows.groupBy("uuid").agg(F.min("_in").alias("_least"), F.bit_or("_in").alias("_any"), F.collect_list(F.struct("_in", *others)).alias("_rows"))
 
-    def values(side: int, *of: str) -> Column:
-        return F.array_sort(F.collect_set(F.when(F.col("_side") == side, F.struct(*of))))
+    def values(side: int, column: str) -> Column:
+        return F.filter("_rows", lambda row: row["_in"].bitwiseAND(side) != 0)[column]
 
-    others = [c for c in columns if c != "uuid"]
-    sets = [values(side, c).alias(f"{side}_{c}") for c in others for side in (0, 1)]
-    files = both.groupBy("uuid").agg(
-        values(0, *columns).alias("_old"), values(1, *columns).alias("_new"), F.array_sort(F.collect_set("dataset_name")).alias("dataset_names"), *sets
-    )
-    changed = F.array_sort(F.array_compact(F.array(*[F.when(F.col(f"0_{c}") != F.col(f"1_{c}"), F.lit(c)) for c in others])))
-    change = F.when(F.size("_old") == 0, "added").when(F.size("_new") == 0, "removed").otherwise("changed")
-    return files.filter(F.col("_old") != F.col("_new")).select(
+    def differs(column: str) -> Column:
+        a, b = values(old, column), values(new, column)
+        return (F.size(F.array_except(a, b)) > 0) | (F.size(F.array_except(b, a)) > 0)
+
+    change = F.when(F.col("_any") == new, "added").when(F.col("_any") == old, "removed").otherwise("changed")
+    changed = F.array_sort(F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in others])))
+    return files.filter(F.col("_least") != old + new).select(
         "uuid",
         change.alias("change"),
         F.when(change == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
-        "dataset_names",
+        F.array_sort(F.array_distinct(F.array_compact(F.col("_rows")["dataset_name"]))).alias("dataset_names"),
     )
 
 

@@ -412,6 +412,22 @@ def test_catalog_changes(spark):
     assert got == {"gone": ("removed", [], ["g"]), "added": ("added", [], ["g"]), "new size": ("changed", ["filesize"], ["s"]), "renamed": ("changed", ["dataset_name"], ["r"])}
 
 
+def test_catalog_changes_shuffle_each_row_once(spark):
+    """What is shuffled are the catalogs' rows as they are, not sets of their values."""
+    rows = spark.createDataFrame([("u", "n", 1, "m")], CATALOG)
+    plan = catalog_changes(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    _, *below = plan.split("Exchange ")
+    assert len(below) == 1 and "collect" not in below[0]
+
+
+def test_catalog_changes_of_files_with_several_rows(spark):
+    """Sets of values are compared, null among them, also where single rows differ."""
+    earlier = spark.createDataFrame([("swapped", "a", 1, "m"), ("swapped", "b", 2, "m"), ("fewer", "a", 1, None), ("fewer", "a", 1, "m"), (None, "x", 1, "m")], CATALOG)
+    current = spark.createDataFrame([("swapped", "a", 2, "m"), ("swapped", "b", 1, "m"), ("fewer", "a", 1, "m"), ("fewer", "a", 1, "m"), (None, "y", 1, "m")], CATALOG)
+    got = {r.uuid: tuple(r)[1:] for r in catalog_changes(earlier, current).collect()}
+    assert got == {"swapped": ("changed", [], ["a", "b"]), "fewer": ("changed", ["md5"], ["a"]), None: ("changed", ["dataset_name"], ["x", "y"])}
+
+
 def test_vocabulary_by_hand(spark):
     """Some entries of the dictionaries, written out independently of them."""
     types = {"Primary Tumor": ("T", "T"), "Solid Tissue Normal": ("A", "A"), "Saliva": ("V", None), "Slides": ("S", None), "unknown": ("X", None), "primary tumor": (None, None)}
