catalog_name_crosswalk: work out both catalogs' names once

Symptom: catalog_name_crosswalk shuffled about 14 times what it read; each catalog was worked out three times.
Evidence: On 0.07 GB it shuffled 958 MB and took 1323 CPU seconds a GB; the file table alone was shuffled six times, for the names, for their counts and for finding common names.
Fix: One job makes both catalogs' names from one shuffle of the files and saves them, a row for each file and name; counts and joins read only these. The legacy catalog derives its columns after the join with aliquots, so both catalogs can share that shuffle, and looks for large cases in the aliquots' keys instead of whole rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1604 -> 786 s, shuffle 10.02 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.72 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 390 -> 340 MB; at 6 GB of input CPU 5676 -> 2823 s, shuffle 60.99 -> 24.96 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 10.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 659 -> 524 MB; with hot keys, at 1 GB of input CPU 1470 -> 668 s, shuffle 8.40 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.34 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 390 -> 340 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +43,21 @@ def catalog_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def name_crosswalk(legacy: DataFrame, current: DataFrame) -> DataFrame:
+def name_crosswalk(legacy: DataFrame, current: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Each file's names in the legacy and the current catalog, and how many
     files have them there. A null name has no count; a count above 1 means that
-    the name alone does not identify a file."""
-    old = legacy.select(F.col("UUID").alias("uuid"), "case", "sample_name").distinct()
-    new = current.select("uuid", "dataset_name").distinct()
-    rows = old.join(new, "uuid")
-    for names, column, count in ((old, "sample_name", "n_files_v2"), (new, "dataset_name", "n_files_v3")):
-        shared = names.select("uuid", column).distinct().groupBy(column).agg(F.count(F.lit(1)).alias(count))
-        rows = join_facts(rows, shared, column, "left", hot=hot_keys(shared, [column], count))
-    return rows.select("uuid", "case", "sample_name", "dataset_name", "n_files_v2", "n_files_v3").distinct()
+    the name alone does not identify a file.
+
+    ``save`` writes a table under a name and returns it as read back. One job works
+    out both catalogs' names, a row for each file and name, so that later steps
+    read only these and counting rows counts files."""
+    key, file = ["version", "name"], F.col("UUID").alias("uuid")
+    old = legacy.groupBy(file, F.col("sample_name").alias("name")).agg(F.collect_set(F.struct("case")).alias("cases"))
+    new = current.select("uuid", F.col("dataset_name").alias("name")).distinct()
+    both = old.withColumn("version", F.lit("v2")).unionByName(new.withColumn("version", F.lit("v3")), allowMissingColumns=True)
+    names = save(both, "names")
+    counts = save(names.groupBy(*key).agg(F.count(F.lit(1)).alias("n_files")), "counts")
+    counted = join_facts(names, counts, key, "left", hot=hot_keys(counts, key, "n_files"), spread_by=["uuid"])
+    old = counted.filter(F.col("version") == "v2").select("uuid", F.inline("cases"), F.col("name").alias("sample_name"), F.col("n_files").alias("n_files_v2"))
+    new = counted.filter(F.col("version") == "v3").select("uuid", F.col("name").alias("dataset_name"), F.col("n_files").alias("n_files_v3"))
+    return old.join(new, "uuid").select("uuid", "case", "sample_name", "dataset_name", "n_files_v2", "n_files_v3")

@@ -276,6 +276,20 @@ def sample_name_v2(case: Column, name_part: Column, part: Column, has_part: Colu
     return F.when(ok, F.concat(head, F.coalesce(suffix, F.lit(""))))
 
 
+def with_v2_derivations(rows: DataFrame) -> DataFrame:
+    """Add the result type, the name's part (and whether it needs one) and the
+    legacy errors of each file row."""
+    name, fmt, strategy = F.col("file_name"), F.col("data_format"), F.col("experimental_strategy")
+    rtype = FL.result_type(F.col("source"), F.col("channel"), name, fmt, strategy)
+    return rows.select(
+        "*",
+        rtype.alias("result_type"),
+        F.when(fmt == "FASTQ", fastq_read(name)).when((fmt == "IDAT") | FL.is_rna_bam(strategy, fmt), rtype).alias("part"),
+        ((fmt == "FASTQ") | (fmt == "IDAT") | FL.is_rna_bam(strategy, fmt)).alias("has_part"),
+        F.transform(Q.file_problems(), lambda p: p["check"]).alias("file_problems"),
+    )
+
+
 def _counted_legacy_rows(files: DataFrame, facts: DataFrame, cases: DataFrame, read_groups: DataFrame, checks: Observation) -> DataFrame:
     """Files joined to their aliquots' facts; ``checks`` counts the legacy errors,
     among them files of catalogued cases that have no aliquot."""
@@ -311,28 +325,22 @@ def legacy_rows(
     strategy) have no name, and files without an aliquot have no row; ``checks``
     counts both while the rows are computed.
     """
-    facts = _of_live_cases(v2_aliquot_facts(aliquots, codes), aliquots, cases, read_groups)
+    # The facts have a row for each aliquot, so repeats and further samples don't make a case larger.
+    facts = _of_live_cases(v2_aliquot_facts(aliquots, codes), aliquots.select(*ALIQUOT_KEY).distinct(), cases, read_groups)
     sound = (F.col("n_sample_types") == 1) & (F.col("n_annotations") <= 1) & ~F.col("bad_cpt_name")
     facts = facts.withColumn("sound_aliquot", sound)
-    name = F.col("file_name")
-    fmt = F.col("data_format")
-    strategy = F.col("experimental_strategy")
-    rtype = FL.result_type(F.col("source"), F.col("channel"), name, fmt, strategy)
-    rows = files.select(
-        "*",
-        rtype.alias("result_type"),
-        F.when(fmt == "FASTQ", fastq_read(name)).when((fmt == "IDAT") | FL.is_rna_bam(strategy, fmt), rtype).alias("part"),
-        ((fmt == "FASTQ") | (fmt == "IDAT") | FL.is_rna_bam(strategy, fmt)).alias("has_part"),
-        F.transform(Q.file_problems(), lambda p: p["check"]).alias("file_problems"),
-    )
-    rows = _counted_legacy_rows(rows, facts, cases, read_groups, checks) if checks else rows.join(facts, ALIQUOT_KEY)
+    if checks:
+        rows = _counted_legacy_rows(with_v2_derivations(files), facts, cases, read_groups, checks)
+    else:
+        # Derived after the join, which then moves the files' own columns only.
+        rows = with_v2_derivations(files.join(facts, ALIQUOT_KEY))
     if suffix_rules is not None:
         rows = FL.with_rule_suffix(rows, suffix_rules, "_suffix")
     else:
         rows = rows.withColumn("_suffix", F.lit(None).cast("string"))
     sample_name = sample_name_v2(
         F.col("case"),
-        FL.strategy_name_part(strategy),
+        FL.strategy_name_part(F.col("experimental_strategy")),
         F.col("part"),
         F.col("has_part"),
         F.col("code"),

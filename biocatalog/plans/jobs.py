@@ -548,7 +548,13 @@ def catalog_v3_from_responses(spark: SparkSession, root: str, out: str | None =
 def catalog_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """For the move from the legacy to the current catalog: each file's name in
     both, and how many files share it."""
-    return CH.name_crosswalk(catalog_v2(spark, root), catalog_v3(spark, root))
+    out = fresh_output_path(spark, "name-crosswalk")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    return CH.name_crosswalk(catalog_v2(spark, root), catalog_v3(spark, root), save)
 
 
 def tumor_normal_pairs(spark: SparkSession, root: str) -> DataFrame:

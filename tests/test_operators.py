@@ -18,7 +18,7 @@ from biocatalog.operators import files as FL
 from biocatalog.operators import logs as LG
 from biocatalog.operators import specimens as SP
 from biocatalog.operators.analysis import realignment_inputs
-from biocatalog.operators.changes import catalog_changes
+from biocatalog.operators.changes import catalog_changes, name_crosswalk
 from biocatalog.operators.joins import frequent_keys, join_facts
 from biocatalog.operators.ordering import number_by_integer_key, number_rows
 from biocatalog.plans import catalog as C
@@ -465,3 +465,28 @@ def test_realignment_inputs_by_hand(spark):
         "bam": ("bam", ["u8", "u9"], [], [], []),
         "none": ("none", [], [], [], []),
     }
+
+
+def test_name_crosswalk_of_odd_rows(spark):
+    """Repeated rows, files without a uuid or a name, a file in two cases and a file
+    of one catalog only: counts are of distinct uuids over a whole catalog."""
+    legacy = [("f1", "a", "n1")] * 2 + [("f1", "b", "n1"), ("f2", "a", "n1"), (None, "a", "n1"), (None, "b", "n1"), ("f3", "a", None), ("f4", "a", "n2"), ("f5", None, "n3")]
+    current = [("f1", "m1"), ("f1", "m2"), ("f2", "m1"), ("f2", "m1"), ("f3", "m3"), (None, "m3"), ("f5", None), ("f6", "m2")]
+    got = name_crosswalk(
+        spark.createDataFrame(legacy, "UUID string, case string, sample_name string"),
+        spark.createDataFrame(current, "uuid string, dataset_name string"),
+        lambda table, name: table,
+    )
+    assert got.columns == ["uuid", "case", "sample_name", "dataset_name", "n_files_v2", "n_files_v3"]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [
+            ("f1", "a", "n1", "m1", 3, 2),
+            ("f1", "a", "n1", "m2", 3, 2),
+            ("f1", "b", "n1", "m1", 3, 2),
+            ("f1", "b", "n1", "m2", 3, 2),
+            ("f2", "a", "n1", "m1", 3, 2),
+            ("f3", "a", None, "m3", None, 2),
+            ("f5", None, "n3", None, 1, None),
+        ],
+        key=repr,
+    )

@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from biocatalog.operators.changes import name_crosswalk
 from biocatalog.plans import jobs
 from biocatalog.plans.reference_sql import all_reference_sql
 from tests.helpers import rows
@@ -46,6 +47,41 @@ def test_job_without_reference_sql_runs_on_odd_rows(spark, data_dir, name):
     assert df.count() > 0, name
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins as for tables too large to broadcast."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def final_plan(df) -> str:
+    """The plan that ran, after the last change that was made while running it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def test_crosswalk_works_out_both_catalogs_once(spark, data_dir, no_broadcasts):
+    root = os.path.join(data_dir, "sf0.01")
+    plans = {}
+
+    def save(table, name):
+        plans[name] = final_plan(table)
+        return table
+
+    name_crosswalk(jobs.catalog_v2(spark, root), jobs.catalog_v3(spark, root), save)
+    # Both catalogs read the files as one shuffle left them.
+    assert re.search(r"ReusedExchange \[.*file_name#", plans["names"])
+    assert all("name-crosswalk" in path for path in jobs.catalog_name_crosswalk(spark, root).inputFiles())
+
+
 CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files", "order_files_by_case_list", "check_vocabulary"]
 
 
