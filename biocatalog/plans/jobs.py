@@ -9,6 +9,7 @@ its written result back so the returned plan starts from durable files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -344,16 +345,17 @@ def preview_first_case(spark: SparkSession, root: str) -> DataFrame:
 # --- files joined to aliquots ---
 
 
-def _joined_rows(spark: SparkSession, root: str) -> DataFrame:
+def _joined_rows(spark: SparkSession, root: str, derive: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
     """Distinct file rows, as stored, joined to (cleaned) aliquot rows on case
-    and aliquot."""
+    and aliquot. ``derive`` adds columns to the file rows before the join, so that
+    long texts used only there need not move with them."""
     files = FL.union_file_sources(
         read_optional_table(spark, root, "submitted_files"),
         read_optional_table(spark, root, "harmonized_files"),
         read_optional_table(spark, root, "methylation_files"),
         na_alignment=False,
     )
-    return FL.join_files_to_aliquots(files.distinct(), _aliquots(spark, root))
+    return FL.join_files_to_aliquots(derive(files.distinct()), _aliquots(spark, root))
 
 
 def join_files_to_aliquots(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +423,7 @@ def build_metadata_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _v2_named_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = _joined_rows(spark, root)
+    rows = _joined_rows(spark, root, C.with_v2_derivations)
     rows = FL.with_rule_suffix(rows, _suffix_rules(spark, root), "_suffix")
     _, code = SP.sample_code_columns(F.col("sample_type"), "v2")
     annotated = ~SP.is_blank(F.col("aliquot_annotation"))
@@ -431,14 +433,15 @@ def _v2_named_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def name_samples_v2(spark: SparkSession, root: str) -> DataFrame:
     rows = _v2_named_rows(spark, root)
-    name = F.col("file_name")
-    fmt = F.col("data_format")
-    strategy = F.col("experimental_strategy")
-    rtype = FL.result_type(F.col("source"), F.col("channel"), name, fmt, strategy)
-    has_part = (fmt == "FASTQ") | (fmt == "IDAT") | FL.is_rna_bam(strategy, fmt)
-    part = F.when(fmt == "FASTQ", C.fastq_read(name)).when(has_part, rtype)
     sample_name = C.sample_name_v2(
-        F.col("case"), FL.strategy_name_part(strategy), part, has_part, F.col("code"), F.col("aliquot_tag"), F.col("alignment"), F.col("_suffix")
+        F.col("case"),
+        FL.strategy_name_part(F.col("experimental_strategy")),
+        F.col("part"),
+        F.col("has_part"),
+        F.col("code"),
+        F.col("aliquot_tag"),
+        F.col("alignment"),
+        F.col("_suffix"),
     )
     return rows.select("source", "case", "aliquot_submitter_id", "sample_submitter_id", "uuid", sample_name.alias("sample_name"))
 

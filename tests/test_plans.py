@@ -82,6 +82,20 @@ def test_crosswalk_works_out_both_catalogs_once(spark, data_dir, no_broadcasts):
     assert all("name-crosswalk" in path for path in jobs.catalog_name_crosswalk(spark, root).inputFiles())
 
 
+def shuffled_columns(df, capsys, keys: str) -> list[str]:
+    """The columns of each shuffle by ``keys`` in the plan made before running."""
+    df.explain("formatted")
+    by = "".join(rf"{key}#\d+, " for key in keys.split())
+    return re.findall(rf"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\({by}\d+\)", capsys.readouterr().out)
+
+
+def test_sample_names_move_no_file_names(spark, data_dir, no_broadcasts, capsys):
+    """What a name takes from the file name is found before files meet aliquots."""
+    df = jobs.name_samples_v2(spark, os.path.join(data_dir, "sf0.001"))
+    moved = shuffled_columns(df, capsys, "case aliquot_submitter_id")
+    assert len(moved) == 2 and not any("file_name#" in columns for columns in moved)
+
+
 CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files", "order_files_by_case_list", "check_vocabulary"]
 
 
