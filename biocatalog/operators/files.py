orphan_files: find orphans first, then remove repeats

Symptom: orphan_files shuffled one and a half times what it read, to return few rows.
Evidence: On 0.06 GB it shuffled 90 MB: 42 MB to make all files distinct, then 41 MB of the same files to look up their aliquots.
Fix: All files are shuffled once, for the lookup, and only the orphans are made distinct. The lookup is an outer join, because Spark takes an anti-join apart into one for each file table, which needs more memory in a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 237 -> 183 s, shuffle 0.94 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 612 -> 419 s, shuffle 5.75 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 255 -> 235 s, shuffle 1.07 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -225,9 +225,12 @@ def join_files_to_aliquots(files: DataFrame, aliquots: DataFrame) -> DataFrame:
 def orphan_files(files: DataFrame, aliquots: DataFrame) -> DataFrame:
     """Files whose aliquot is not among their case's aliquots, with the least
     other case that does hold an aliquot of that name."""
-    keys = files.select("source", "uuid", "case", "aliquot_submitter_id").distinct()
+    rows = files.select("source", "uuid", "case", "aliquot_submitter_id")
     known = aliquots.select("case", "aliquot_submitter_id").distinct()
-    orphans = keys.join(known, ["case", "aliquot_submitter_id"], "left_anti")
+    # An outer join sorts all files once; Spark would take an anti-join apart into one for each file table.
+    found = rows.join(known.withColumn("_known", F.lit(True)), ["case", "aliquot_submitter_id"], "left")
+    # Only orphans are made distinct. Dealt by uuid for it, they leave the first join free to split a common aliquot.
+    orphans = found.filter(F.col("_known").isNull()).drop("_known").repartition("uuid").distinct()
     holder = known.groupBy("aliquot_submitter_id").agg(F.min("case").alias("other_case"))
     return orphans.join(holder, "aliquot_submitter_id", "left").select(
         "source", "uuid", "case", "aliquot_submitter_id", "other_case"

@@ -490,3 +490,17 @@ def test_name_crosswalk_of_odd_rows(spark):
         ],
         key=repr,
     )
+
+
+def test_orphan_files_of_odd_rows(spark):
+    """Repeated files count once, an empty or missing key belongs to no case's aliquots
+    unless it is listed so, and the least other case is told."""
+    columns = "source string, uuid string, case string, aliquot_submitter_id string"
+    known = [("submitted", "f1", "a", "x")] * 2
+    orphans = [("submitted", "f2", "a", "y"), ("harmonized", "f2", "a", "y"), ("submitted", "f3", "a", "z"), (None, None, None, "x"), ("submitted", "f4", "a", None)]
+    aliquots = [("a", "x"), ("a", "x"), ("c", "y"), ("b", "y"), ("a", None), ("", "")]
+    got = FL.orphan_files(
+        spark.createDataFrame(known + orphans * 3 + [("submitted", "f5", "", "")], columns), spark.createDataFrame(aliquots, "case string, aliquot_submitter_id string")
+    )
+    others = ["b", "b", None, "a", None]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([(*row, other) for row, other in zip(orphans, others)], key=repr)

@@ -96,6 +96,13 @@ def test_sample_names_move_no_file_names(spark, data_dir, no_broadcasts, capsys)
     assert len(moved) == 2 and not any("file_name#" in columns for columns in moved)
 
 
+def test_orphans_are_found_before_repeats_go(spark, data_dir, no_broadcasts, capsys):
+    """All files are shuffled once, to find orphans; only these are made distinct."""
+    df = jobs.orphan_files(spark, os.path.join(data_dir, "sf0.001"))
+    assert not shuffled_columns(df, capsys, "source uuid case aliquot_submitter_id")
+    assert len(shuffled_columns(df, capsys, "case aliquot_submitter_id")) == 2
+
+
 CASE_KEYED = ["catalog_v3", "catalog_v2", "storage_by_strategy", "rebuild_case_tables_from_flat_files", "order_files_by_case_list", "check_vocabulary"]
 
 
