catalog_name_crosswalk: gather no cases of files without uuid

Symptom: Files without uuid and name share one row of the saved names, which held the cases of them all.
Evidence: Read from the code: that list grows with the data in a single row, though the crosswalk never lists such files.
Fix: Cases are gathered only for files with a uuid; the others still count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1604 -> 786 s, shuffle 10.02 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.72 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 390 -> 340 MB; at 6 GB of input CPU 5676 -> 2823 s, shuffle 60.99 -> 24.96 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 10.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 659 -> 524 MB; with hot keys, at 1 GB of input CPU 1470 -> 668 s, shuffle 8.40 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.34 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 390 -> 340 MB.

@@ -52,7 +52,9 @@ def name_crosswalk(legacy: DataFrame, current: DataFrame, save: Callable[[DataFr
     out both catalogs' names, a row for each file and name, so that later steps
     read only these and counting rows counts files."""
     key, file = ["version", "name"], F.col("UUID").alias("uuid")
-    old = legacy.groupBy(file, F.col("sample_name").alias("name")).agg(F.collect_set(F.struct("case")).alias("cases"))
+    # Files without a uuid count, but are not listed: any number of them may share a row, so their cases are not gathered.
+    cases = F.collect_set(F.when(file.isNotNull(), F.struct("case")))
+    old = legacy.groupBy(file, F.col("sample_name").alias("name")).agg(cases.alias("cases"))
     new = current.select("uuid", F.col("dataset_name").alias("name")).distinct()
     both = old.withColumn("version", F.lit("v2")).unionByName(new.withColumn("version", F.lit("v3")), allowMissingColumns=True)
     names = save(both, "names")

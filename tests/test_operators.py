@@ -504,3 +504,14 @@ def test_orphan_files_of_odd_rows(spark):
     )
     others = ["b", "b", None, "a", None]
     assert sorted(map(tuple, got.collect()), key=repr) == sorted([(*row, other) for row, other in zip(orphans, others)], key=repr)
+
+
+def test_name_crosswalk_gathers_no_cases_of_files_without_uuid(spark):
+    saved = {}
+    name_crosswalk(
+        spark.createDataFrame([(None, "a", None), (None, "b", None), ("f1", "a", "n1")], "UUID string, case string, sample_name string"),
+        spark.createDataFrame([("f1", "m1")], "uuid string, dataset_name string"),
+        lambda table, name: saved.setdefault(name, table),
+    )
+    legacy = saved["names"].filter("version = 'v2'").collect()
+    assert {r.uuid: len(r.cases) for r in legacy} == {None: 0, "f1": 1}
